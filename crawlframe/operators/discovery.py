@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import canonical_url
+from crawlframe.operators.ranking import rank_within
 
 DEFAULT_MAX_PAGES = 3
 CHAIN = ["site_id", "start_ord"]
@@ -238,8 +239,8 @@ def dedupe_links_canonical(link_rows: DataFrame) -> DataFrame:
 
 def rank_by_discovery(frontier: DataFrame) -> DataFrame:
     """Rank each site's links by (start_ord, depth, pos), never by URL text."""
-    w = Window.partitionBy("site_id").orderBy(*ORDER)
-    return frontier.select("site_id", "url", F.row_number().over(w).cast("bigint").alias("rank"))
+    ranked = rank_within(frontier.select("site_id", "url", *ORDER), ["site_id"], list(ORDER))
+    return ranked.select("site_id", "url", "rank")
 
 
 def first_start_page(start_pages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import host_of
+from crawlframe.operators.ranking import previous_within, rank_within
 
 DEFAULT_MIN_GAP_S = 0.5
 RETRY_GAP_S = 1.0
@@ -117,17 +118,16 @@ def responses_to_pages(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
 def audit_request_gaps(responses: DataFrame, sites: DataFrame, retry_gap_s: float = RETRY_GAP_S) -> DataFrame:
     """Flag requests that came too soon after the host's previous request, or
     retries too soon after the URL's previous attempt."""
-    attempts = with_host(distinct_attempts(responses), sites)
-    micros = F.unix_micros("requested_at")
-    by_host = Window.partitionBy("host").orderBy("requested_at", "url", "attempt")
+    attempts = with_host(distinct_attempts(responses), sites).withColumn("_us", F.unix_micros("requested_at"))
     by_url = Window.partitionBy("url").orderBy("attempt")
-    gaps = attempts.select(
+    gaps = previous_within(attempts, ["host"], ["requested_at", "url", "attempt"], "_us", "_prev_host_us")
+    gaps = gaps.select(
         "url",
         "attempt",
         "requested_at",
         "min_gap_s",
-        ((micros - F.lag(micros).over(by_host)) / 1e6).alias("host_gap_s"),
-        ((micros - F.lag(micros).over(by_url)) / 1e6).alias("retry_gap_s"),
+        ((F.col("_us") - F.col("_prev_host_us")) / 1e6).alias("host_gap_s"),
+        ((F.col("_us") - F.lag("_us").over(by_url)) / 1e6).alias("retry_gap_s"),
     )
     return gaps.select(
         "url",
@@ -176,20 +176,13 @@ def space_requests(pending: DataFrame, sites: DataFrame, start: Column) -> DataF
     """A not-before time for every pending URL so that requests to one host are
     the site's minimum gap apart ('listing' URLs first, then code-point order)."""
     hosted = with_host(pending, sites)
-    by_host = Window.partitionBy("host").orderBy(F.when(F.col("kind") == "listing", 0).otherwise(1), "url", "site_id")
-    slot = F.row_number().over(by_host)
-    return hosted.select(
+    order = [F.when(F.col("kind") == "listing", 0).otherwise(1), F.col("url"), F.col("site_id")]
+    slotted = rank_within(hosted, ["host"], order, name="slot")
+    offset_us = F.round((F.col("slot") - 1) * F.col("min_gap_s") * 1e6).cast("bigint")
+    return slotted.select(
         "site_id",
         "url",
         "host",
-        slot.cast("int").alias("slot"),
-        "min_gap_s",
-    ).select(
-        "site_id",
-        "url",
-        "host",
-        "slot",
-        F.timestamp_micros(
-            F.unix_micros(start) + F.round((F.col("slot") - 1) * F.col("min_gap_s") * 1e6).cast("bigint")
-        ).alias("not_before"),
+        F.col("slot").cast("int").alias("slot"),
+        F.timestamp_micros(F.unix_micros(start) + offset_us).alias("not_before"),
     )

@@ -23,9 +23,10 @@ class Discovery:
     extraction and the detail lookups all read them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, store: DataFrame | None = None):
         self.t: CrawlTables = tables(spark, data_dir)
-        self.pages = parsed_pages(self.t.page_store).persist()
+        self.store = self.t.page_store if store is None else store
+        self.pages = parsed_pages(self.store).persist()
         self._walk = None
         self._listings = None
 

@@ -1,11 +1,10 @@
 """Discovery: listing pages, item links, URL dedup and the frontier.
 
-Listing chains are walked by *pointer doubling*: each round joins the walked
-prefix of every chain with a jump table that skips 2^k pages, so a chain of N
-listing pages needs about log2(N) rounds instead of N, and every round is one
-shuffle join over all chains at once. Each round's state is checkpointed to
-the shared checkpoint folder, which cuts the lineage and survives lost
-executors.
+Listing chains are walked by *pointer doubling*: jump tables that skip 2^k
+pages are built by joining the previous table with itself, so a chain of N
+listing pages needs about log2(N) joins instead of N rounds, and every join
+serves all chains of all sites at once. Jump tables are written to the shared
+checkpoint folder, which cuts their lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import canonical_url
 from crawlframe.operators.ranking import rank_within
+from crawlframe.session import stash
 
 DEFAULT_MAX_PAGES = 3
 CHAIN = ["site_id", "start_ord"]
@@ -37,9 +37,28 @@ def distinct_start_pages(start_pages: DataFrame, sites: DataFrame, profiles: tup
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+def jump_tables(edges: DataFrame, bound: int | None) -> list[DataFrame]:
+    """``J[k]``: ``u, v`` where ``v`` is 2^k next links after ``u``.
+
+    ``J[k+1]`` joins ``J[k]`` with itself. Levels stop once a jump of 2^k
+    exceeds ``bound`` (the longest walk that can matter) or no node has a
+    path that long.
+    """
+    levels = [stash(edges.select(F.col("url").alias("u"), F.col("next_url").alias("v")), "jump0")]
+    n_edges = levels[0].count()
+    limit = n_edges + 1 if bound is None else min(bound, n_edges + 1)
+    while (1 << len(levels)) < limit:
+        last = levels[-1]
+        doubled = (
+            last.alias("a")
+            .join(last.alias("b"), F.col("a.v") == F.col("b.u"))
+            .select(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
+        )
+        doubled = stash(doubled, f"jump{len(levels)}")
+        if doubled.isEmpty():
+            break
+        levels.append(doubled)
+    return levels
 
 
 def walk_chains(starts: DataFrame, edges: DataFrame, stored: DataFrame, capped: bool = True) -> DataFrame:
@@ -51,51 +70,41 @@ def walk_chains(starts: DataFrame, edges: DataFrame, stored: DataFrame, capped:
     while the depth is below ``cap`` (ignored when ``capped`` is false) and
     the next URL was not visited in the same chain.
 
+    Positions are enumerated from the largest jump down: each level adds, to
+    every position found so far, the position 2^k further on. Because the walk
+    is deterministic, everything after the first revisited URL only repeats,
+    so each level cuts a chain just before its first repeat; this keeps every
+    chain's rows proportional to its real length.
+
     Returns ``site_id, start_ord, depth, url, stored``.
     """
-    jump = _materialize(edges.select(F.col("url").alias("u"), F.col("next_url").alias("v")))
     cap = F.col("cap") if capped else F.lit(None).cast("int")
-    walked = _materialize(
-        starts.select(*CHAIN, F.lit(1).alias("depth"), "url", cap.alias("cap"))
-    )
-    finished: list[DataFrame] = []
-    step = 1
-    while True:
-        ahead = (
-            walked.join(jump, walked["url"] == jump["u"])
-            .select(*CHAIN, (F.col("depth") + step).alias("depth"), F.col("v").alias("url"), "cap")
-        )
-        grown = walked.unionByName(ahead).where(F.col("cap").isNull() | (F.col("depth") <= F.col("cap")))
-        # The walk is deterministic, so after the first revisit it only repeats:
-        # cut each chain just before the first position whose URL came earlier.
-        by_url = Window.partitionBy(*CHAIN, "url").orderBy("depth")
-        grown = grown.withColumn("_seen", F.row_number().over(by_url) > 1)
-        cut = grown.groupBy(*CHAIN).agg(
-            F.min(F.when(F.col("_seen"), F.col("depth"))).alias("_repeat"),
-            F.max("depth").alias("_deepest"),
-            F.first("cap").alias("_cap"),
+    rows = starts.select(*CHAIN, F.lit(1).alias("depth"), "url", cap.alias("cap"))
+    bound = rows.agg(F.max("cap")).first()[0] if capped else None
+    levels = jump_tables(edges, bound)
+    # Both windows partition by chain only, so one shuffle serves every level:
+    # the joins with the (small) jump tables keep that partitioning.
+    by_url = Window.partitionBy(*CHAIN).orderBy("url", "depth")
+    by_chain = Window.partitionBy(*CHAIN)
+    for level in reversed(range(len(levels))):
+        step = 1 << level
+        jump = levels[level]
+        here = F.struct(F.col("depth").alias("depth"), F.col("url").alias("url"))
+        ahead = F.when(F.col("v").isNotNull(), F.struct((F.col("depth") + step).alias("depth"), F.col("v").alias("url")))
+        rows = (
+            rows.join(jump, rows["url"] == jump["u"], "left")
+            .select(*CHAIN, "cap", F.explode(F.array(here, ahead)).alias("p"))
+            .where(F.col("p").isNotNull())
+            .select(*CHAIN, F.col("p.depth").alias("depth"), F.col("p.url").alias("url"), "cap")
+            .where(F.col("cap").isNull() | (F.col("depth") <= F.col("cap")))
         )
-        step *= 2
-        state = grown.join(cut, CHAIN).where(F.col("_repeat").isNull() | (F.col("depth") < F.col("_repeat")))
-        state = state.withColumn(
-            "_open",
-            F.col("_repeat").isNull()
-            & (F.col("_deepest") == step)
-            & (F.col("_cap").isNull() | (F.col("_cap") > step)),
-        ).select(*CHAIN, "depth", "url", "cap", "_open")
-        state = _materialize(state)
-        finished.append(state.where(~F.col("_open")).select(*CHAIN, "depth", "url"))
-        walked = state.where(F.col("_open")).drop("_open")
-        if walked.isEmpty():
-            break
-        jump = _materialize(
-            jump.alias("a")
-            .join(jump.alias("b"), F.col("a.v") == F.col("b.u"))
-            .select(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
+        seen = F.lag("url").over(by_url) == F.col("url")
+        rows = (
+            rows.withColumn("_seen", F.coalesce(seen, F.lit(False)))
+            .withColumn("_repeat", F.min(F.when(F.col("_seen"), F.col("depth"))).over(by_chain))
+            .where(F.col("_repeat").isNull() | (F.col("depth") < F.col("_repeat")))
+            .drop("_seen", "_repeat")
         )
-    rows = finished[0]
-    for more in finished[1:]:
-        rows = rows.unionByName(more)
     marks = stored.select("url", F.lit(True).alias("stored"))
     return rows.join(marks, "url", "left").select(
         *CHAIN, "depth", "url", F.coalesce("stored", F.lit(False)).alias("stored")

@@ -36,7 +36,7 @@ def parsed_pages(store: DataFrame, source: str | None = None) -> DataFrame:
     ``source`` is given, a literal ``source`` column.
     """
     parsed = (
-        store.where(F.length("html") > 0)
+        spread_for_parsing(store.where(F.length("html") > 0))
         .select(
             "url",
             "fetched_at",
@@ -52,6 +52,18 @@ def parsed_pages(store: DataFrame, source: str | None = None) -> DataFrame:
     return parsed
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores before the Python parse when the scan is too coarse.
+
+    A large store arrives in many file splits and is left as it is. A small
+    store in one file split would otherwise be parsed by a single task.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def stored_urls(store: DataFrame) -> DataFrame:
     """Distinct URLs that have a non-empty stored page."""
     return store.where(F.length("html") > 0).select("url").distinct()

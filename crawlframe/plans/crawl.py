@@ -26,7 +26,7 @@ from crawlframe.operators import fetchlog, records
 from crawlframe.operators.pages import parsed_pages
 from crawlframe.plans.discovery import Discovery
 from crawlframe.profiles import PROFILES
-from crawlframe.session import new_output_dir
+from crawlframe.session import new_output_dir, stash
 from crawlframe.sources import sinks
 
 RUN_START = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc)
@@ -46,6 +46,7 @@ class CrawlRun:
         self.outcomes = fetchlog.resolve_attempts(self.t.responses, self.t.sites)
         self._detail = None
         self._checked = None
+        self._failures = None
 
     # --- pages -----------------------------------------------------------
 
@@ -70,10 +71,8 @@ class CrawlRun:
         """Every frontier URL with its profile and its page (null when there is none)."""
         if self._detail is None:
             profiles = self.t.sites.select("site_id", "profile")
-            self._detail = (
-                self.frontier.join(profiles, "site_id")
-                .join(self.all_pages, "url", "left")
-                .persist()
+            self._detail = stash(
+                self.frontier.join(profiles, "site_id").join(self.all_pages, "url", "left"), "detail"
             )
         return self._detail
 
@@ -88,7 +87,11 @@ class CrawlRun:
         """Records of every frontier URL with a page and no parse failure, with violations."""
         if self._checked is None:
             rows = self.detail.where(F.col("f").isNotNull() & ~self.parse_failed)
-            self._checked = records.records_for_profiles(rows.select("site_id", "profile", "url", "source_page", "fetched_at", "f"))
+            built = records.records_for_profiles(
+                rows.select("site_id", "profile", "url", "source_page", "fetched_at", "f")
+            )
+            # Records are small next to the pages they come from; every sink reads them.
+            self._checked = stash(built.drop("has_container"), "checked_records")
         return self._checked
 
     @property
@@ -106,12 +109,16 @@ class CrawlRun:
     @property
     def failures(self) -> DataFrame:
         """Listing, link, fetch and parse failures; a URL failing twice appears twice."""
+        if self._failures is None:
+            self._failures = stash(self._build_failures(), "failures")
+        return self._failures
+
+    def _build_failures(self) -> DataFrame:
         listing = self.disc.unstored_listings.select(
             "site_id", "url", F.lit("listing").alias("stage"), F.lit("not_stored").alias("reason")
         )
         link = (
-            d.item_link_rows(self.disc.listings, self.disc.pages)
-            .where(F.col("url").isNull())
+            self.disc.item_rows.where(F.col("url").isNull())
             .select("site_id", F.col("href").alias("url"), F.lit("link").alias("stage"), F.lit("bad_href").alias("reason"))
         )
         outcome = self.outcomes.select("url", F.col("outcome").alias("_outcome"))
@@ -224,7 +231,7 @@ class CrawlRun:
             sinks.write_records_csv(self.valid, paths["csv"])
         sinks.write_json(self.rejects, paths["rejects"])
         sinks.write_json(self.failures, paths["failures"])
-        counters = self.counters().checkpoint(eager=True)
+        counters = stash(self.counters(), "run_counters")
         finished = started + dt.timedelta(seconds=time.monotonic() - wall)
         sinks.write_json(self.report(counters, started, finished).coalesce(1), paths["report"])
         return paths

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crawlframe.operators import discovery as d
 from crawlframe.operators import fetchlog
 from crawlframe.operators.pages import parsed_pages
+from crawlframe.session import stash
 from crawlframe.sources.tables import CrawlTables, tables
 
 LOOKUP_RUN_START = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
@@ -26,14 +27,16 @@ class Discovery:
     def __init__(self, spark: SparkSession, data_dir: str, store: DataFrame | None = None):
         self.t: CrawlTables = tables(spark, data_dir)
         self.store = self.t.page_store if store is None else store
-        self.pages = parsed_pages(self.store).persist()
+        self.pages = stash(parsed_pages(self.store), "parsed_pages")
         self._walk = None
         self._listings = None
+        self._items = None
+        self._frontier = None
 
     @property
     def walk(self) -> DataFrame:
         if self._walk is None:
-            self._walk = d.follow_pagination(self.t.start_pages, self.t.sites, self.pages)
+            self._walk = stash(d.follow_pagination(self.t.start_pages, self.t.sites, self.pages), "walk")
         return self._walk
 
     @property
@@ -46,13 +49,20 @@ class Discovery:
             fixed = self.fixed.select(
                 "site_id", "start_ord", F.lit(1).alias("depth"), "url", F.col("found").alias("stored")
             )
-            self._listings = self.walk.unionByName(fixed)
+            self._listings = stash(self.walk.unionByName(fixed), "listings")
         return self._listings
 
+    @property
+    def item_rows(self) -> DataFrame:
+        """Every item anchor of every stored listing page, resolved or not."""
+        if self._items is None:
+            self._items = stash(d.item_link_rows(self.listings, self.pages), "item_links")
+        return self._items
+
     @property
     def link_rows(self) -> DataFrame:
         """Resolved item links of every stored listing page."""
-        return d.links(self.listings, self.pages)
+        return self.item_rows.where(F.col("url").isNotNull()).drop("href")
 
     @property
     def frontier_exact(self) -> DataFrame:
@@ -60,7 +70,10 @@ class Discovery:
 
     @property
     def crawl_frontier(self) -> DataFrame:
-        return d.crawl_frontier(self.link_rows, self.t.url_additions, self.t.start_pages, self.t.sites)
+        if self._frontier is None:
+            frontier = d.crawl_frontier(self.link_rows, self.t.url_additions, self.t.start_pages, self.t.sites)
+            self._frontier = stash(frontier, "frontier")
+        return self._frontier
 
     @property
     def unstored_listings(self) -> DataFrame:

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC times (ISO rendering), AQE for runtime
 # re-planning of joins and skewed partitions, and modest Arrow batches because
@@ -98,3 +98,15 @@ def ship_package(spark: SparkSession) -> None:
         fh.write(buf.getvalue())
     sc.addPyFile(zip_path)
     setattr(sc, _SHIPPED_FLAG, True)
+
+
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared checkpoint folder and read it back.
+
+    The returned DataFrame starts from files: later plans built on it stay
+    small, and a lost executor re-reads the table instead of recomputing it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -32,10 +32,18 @@ WINDOW = "10 minutes"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A crawl table read as a file stream with its stored schema."""
+    """A crawl table read as a file stream with its stored schema.
+
+    The file stream source lists a folder, and a table may be one parquet file
+    or a folder of part files; a one-name glob (``{name.parquet}``) covers both.
+    """
     t = tables(spark, data_dir)
     schema = t.read(name).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(t.path(name))
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{t.folder}/{{{name}.parquet}}")
+    )
 
 
 def _run(stream_writer, checkpoint: str) -> None:

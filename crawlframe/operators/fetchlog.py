@@ -52,10 +52,15 @@ def host_policies(sites: DataFrame) -> DataFrame:
     """``host, policy, min_gap_s`` per site: the site's retry policy (null means
     ``any`` for profile a and ``transient`` otherwise) and its request gap."""
     policy = F.coalesce(F.col("retry_on"), F.when(F.col("profile") == "a", "any").otherwise("transient"))
-    return sites.select(
-        "host",
-        policy.alias("policy"),
-        F.coalesce("min_gap_s", F.lit(DEFAULT_MIN_GAP_S)).alias("min_gap_s"),
+    settings = F.struct(
+        policy.alias("policy"), F.coalesce("min_gap_s", F.lit(DEFAULT_MIN_GAP_S)).alias("min_gap_s")
+    )
+    # One row per host (the site with the smallest id), so that a host named by
+    # two sites cannot duplicate the log rows joined to it.
+    return (
+        sites.groupBy("host")
+        .agg(F.min_by(settings, "site_id").alias("s"))
+        .select("host", "s.policy", "s.min_gap_s")
     )
 
 

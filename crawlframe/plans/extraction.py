@@ -297,3 +297,31 @@ def profile_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 def _double_text(v):
     """Shortest round-trip decimal text of a double (``1299.0``, ``0.5``, ``5.999``)."""
     return F.when(v.isNotNull(), v.cast("string"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# for the page-store jobs that need no HTML parsing; the tests compare with it.
+
+CANONICAL_URLS_SQL = """
+WITH urls AS (
+    SELECT url FROM page_store UNION SELECT url FROM url_additions UNION SELECT url FROM responses
+),
+cut AS (SELECT url, split_part(url, '#', 1) AS c FROM urls)
+SELECT url, CASE WHEN rtrim(c, '/') = '' THEN c ELSE rtrim(c, '/') END AS canonical_url FROM cut
+"""
+
+STAMPED_FETCH_TIMES_SQL = """
+SELECT DISTINCT url, fetched_at,
+       strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') || 'Z' AS stamped_z,
+       strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS stamped_offset
+FROM page_store
+"""
+
+STORE_DUPLICATE_CONFLICTS_SQL = """
+SELECT url, count(*) AS copies, count(DISTINCT html) AS distinct_contents,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+       count(DISTINCT html) > 1 AS conflict
+FROM page_store
+GROUP BY url
+HAVING count(*) >= 2
+"""

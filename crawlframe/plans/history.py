@@ -38,3 +38,60 @@ def price_range_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_iso_fetched_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each history row's fetched_at text is an ISO-8601 date-time."""
     return history.iso_check(tables(spark, data_dir).record_history, is_iso_datetime)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the history jobs return; the tests compare the jobs with it.
+
+PRICE_CHANGES_SQL = """
+WITH runs AS (
+    SELECT DISTINCT ON (product_url, run_started_at) product_url, run_started_at, price_gbp
+    FROM record_history
+),
+seq AS (
+    SELECT product_url, run_started_at,
+           lag(run_started_at) OVER (PARTITION BY product_url ORDER BY run_started_at) AS previous_run,
+           lag(price_gbp) OVER (PARTITION BY product_url ORDER BY run_started_at) AS old_price,
+           price_gbp AS new_price
+    FROM runs
+)
+SELECT product_url, run_started_at, previous_run, old_price, new_price, new_price - old_price AS change
+FROM seq
+WHERE previous_run IS NOT NULL AND old_price IS DISTINCT FROM new_price
+"""
+
+PRICE_RANGE_PER_PRODUCT_SQL = """
+WITH runs AS (
+    SELECT DISTINCT ON (product_url, run_started_at) product_url, run_started_at, price_gbp
+    FROM record_history
+)
+SELECT product_url, min(price_gbp) AS min_price, max(price_gbp) AS max_price,
+       arg_max(price_gbp, run_started_at) AS latest_price, count(*) AS runs,
+       min(run_started_at) AS first_run, max(run_started_at) AS last_run
+FROM runs
+GROUP BY product_url
+"""
+
+LATEST_RECORDS_SQL = """
+WITH runs AS (
+    SELECT DISTINCT ON (product_url, run_started_at) * FROM record_history
+)
+SELECT product_url,
+       arg_max_null(title, run_started_at) AS title,
+       arg_max_null(price_text, run_started_at) AS price_text,
+       arg_max_null(price_gbp, run_started_at) AS price_gbp,
+       arg_max_null(availability_text, run_started_at) AS availability_text,
+       arg_max_null(rating_text, run_started_at) AS rating_text,
+       arg_max_null(description, run_started_at) AS description,
+       arg_max_null(source_page, run_started_at) AS source_page,
+       arg_max_null(fetched_at, run_started_at) AS fetched_at,
+       min(run_started_at) AS first_run,
+       count(*) AS runs
+FROM runs
+GROUP BY product_url
+"""
+
+RECORDS_BY_URL_RANK_SQL = """
+SELECT product_url, row_number() OVER (ORDER BY product_url) AS rank
+FROM (SELECT DISTINCT product_url FROM record_history)
+"""

@@ -244,5 +244,4 @@ def page_features(url: str | None, html: str | None) -> dict:
         "next_href": next_href,
         "next_url": resolve_href(url, next_href),
         "anchor_hrefs": anchor_hrefs,
-        "anchor_urls": [resolve_href(url, h) for h in anchor_hrefs],
     }

@@ -22,6 +22,7 @@ from crawlframe.functions.columns import (
     price_strip,
     price_two_decimals,
 )
+from crawlframe.functions.udfs import resolve_url
 from crawlframe.operators import discovery, records
 from crawlframe.operators.pages import parsed_pages
 from crawlframe.profiles import PROFILES
@@ -117,18 +118,17 @@ def split_malformed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every anchor href made absolute against the URL of its page."""
+    """Every anchor href made absolute against the URL of its page.
+
+    The shared page parse lists raw hrefs only; resolution runs here, once
+    per distinct (page, href), so the other jobs do not pay for it.
+    """
     pages = _pages(spark, data_dir)
-    return (
-        pages.select(
-            F.col("url").alias("base"),
-            F.explode(F.arrays_zip(F.col("f.anchor_hrefs").alias("href"), F.col("f.anchor_urls").alias("url"))).alias(
-                "a"
-            ),
-        )
-        .select("base", F.col("a.href").alias("href"), F.col("a.url").alias("url"))
+    anchors = (
+        pages.select(F.col("url").alias("base"), F.explode("f.anchor_hrefs").alias("href"))
         .dropDuplicates(["base", "href"])
     )
+    return anchors.select("base", "href", resolve_url("base", "href").alias("url"))
 
 
 def canonicalize_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -295,8 +295,16 @@ def profile_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _double_text(v):
-    """Shortest round-trip decimal text of a double (``1299.0``, ``0.5``, ``5.999``)."""
-    return F.when(v.isNotNull(), v.cast("string"))
+    """Shortest round-trip decimal text of a double (``1299.0``, ``0.5``, ``5.999``).
+
+    Spark's own text switches to exponent form below 1e-3 and from 1e7 on;
+    plain decimal text is kept up to 1e16 and down to 1e-4. In between, the
+    exact decimal of the shortest form is printed with trailing zeros cut.
+    """
+    size = F.abs(v)
+    plain = F.regexp_replace(F.regexp_replace(v.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    exponent_free = ((size >= 1e7) & (size < 1e16)) | ((size >= 1e-4) & (size < 1e-3))
+    return F.when(v.isNull(), F.lit(None)).when(exponent_free, plain).otherwise(v.cast("string"))
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names)

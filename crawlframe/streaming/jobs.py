@@ -57,7 +57,10 @@ def _batch_writer(folder: str):
     """foreachBatch body writing each micro-batch to ``folder/batch_id=N`` (replays overwrite)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        # Column metadata is dropped: an event-time watermark mark written into
+        # the files would make later batch reads treat the column as event time.
+        plain = batch.select(*[F.col(c).alias(c, metadata={}) for c in batch.columns])
+        plain.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{folder}/batch_id={batch_id}"
         )
 
@@ -306,3 +309,21 @@ def stream_extract_records(spark: SparkSession, data_dir: str, out_dir: str | No
     except AnalysisException:
         pass
     return latest.select("url", "r.outcome", "r.reason", "r.title", "r.price_text")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# for the host windows: the stream's final result equals this batch query.
+
+HOST_REQUEST_WINDOWS_SQL = """
+WITH attempts AS (
+    SELECT DISTINCT ON (url, attempt) url, attempt, requested_at, status FROM responses
+)
+SELECT lower(regexp_extract(url, '//([^/?#]*)', 1)) AS host,
+       to_timestamp(floor(epoch(requested_at) / 600) * 600) AS window_start,
+       count(*) AS requests,
+       count(*) FILTER (WHERE status = 200) AS ok,
+       count(*) FILTER (WHERE status IS NULL OR status >= 500) AS failures,
+       count(*) FILTER (WHERE status = 429) AS throttled
+FROM attempts
+GROUP BY 1, 2
+"""

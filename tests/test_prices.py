@@ -62,3 +62,18 @@ def test_price_rules(spark, cases, rule):
             assert row.got is None, row
         else:
             assert row.got == pytest.approx(row.expected), row
+
+
+def test_price_text_form_matches_shortest_round_trip(spark):
+    from crawlframe.plans.extraction import _double_text
+
+    values = [1299.0, 0.5, 5.999, -5.0, 10000000.0, 12345678.5, 0.0005, 1e-05, 1e16, 0.0, 56.48]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
+    got = [r.t for r in df.select(_double_text(F.col("v")).alias("t")).collect()]
+    want = [repr(v) for v in values] + [None]
+    # Exponent forms differ in spelling between the two languages; compare their values.
+    for g, w in zip(got, want):
+        if w is not None and "e" in w:
+            assert float(g) == float(w)
+        else:
+            assert g == w

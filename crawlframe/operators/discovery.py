@@ -2,9 +2,9 @@
 
 Listing chains are walked by *pointer doubling*: jump tables that skip 2^k
 pages are built by joining the previous table with itself, so a chain of N
-listing pages needs about log2(N) joins instead of N rounds, and every join
-serves all chains of all sites at once. Jump tables are written to the shared
-checkpoint folder, which cuts their lineage and survives lost executors.
+listing pages needs about log2(N) rounds instead of N, and every join serves
+all chains of all sites at once. Each round's tables are written to the
+shared checkpoint folder, which cuts their lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -37,28 +37,31 @@ def distinct_start_pages(start_pages: DataFrame, sites: DataFrame, profiles: tup
     )
 
 
-def jump_tables(edges: DataFrame, bound: int | None) -> list[DataFrame]:
-    """``J[k]``: ``u, v`` where ``v`` is 2^k next links after ``u``.
+def _compose(jump: DataFrame) -> DataFrame:
+    """The jump table of twice the distance: ``u -> v -> w`` becomes ``u -> w``."""
+    return (
+        jump.alias("a")
+        .join(jump.alias("b"), F.col("a.v") == F.col("b.u"))
+        .select(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
+    )
+
+
+def _cut_at_first_repeat(rows: DataFrame) -> DataFrame:
+    """Drops every position from a chain's first revisited URL on.
 
-    ``J[k+1]`` joins ``J[k]`` with itself. Levels stop once a jump of 2^k
-    exceeds ``bound`` (the longest walk that can matter) or no node has a
-    path that long.
+    The walk is deterministic, so everything after the first revisit only
+    repeats what came before; the chain stops just before it.
     """
-    levels = [stash(edges.select(F.col("url").alias("u"), F.col("next_url").alias("v")), "jump0")]
-    n_edges = levels[0].count()
-    limit = n_edges + 1 if bound is None else min(bound, n_edges + 1)
-    while (1 << len(levels)) < limit:
-        last = levels[-1]
-        doubled = (
-            last.alias("a")
-            .join(last.alias("b"), F.col("a.v") == F.col("b.u"))
-            .select(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
-        )
-        doubled = stash(doubled, f"jump{len(levels)}")
-        if doubled.isEmpty():
-            break
-        levels.append(doubled)
-    return levels
+    by_url = Window.partitionBy(*CHAIN).orderBy("url", "depth")
+    by_chain = Window.partitionBy(*CHAIN)
+    seen = F.coalesce(F.lag("url").over(by_url) == F.col("url"), F.lit(False))
+    first_repeat = F.min(F.when(F.col("_seen"), F.col("depth"))).over(by_chain)
+    return (
+        rows.withColumn("_seen", seen)
+        .withColumn("_repeat", first_repeat)
+        .where(F.col("_repeat").isNull() | (F.col("depth") < F.col("_repeat")))
+        .drop("_seen", "_repeat")
+    )
 
 
 def walk_chains(starts: DataFrame, edges: DataFrame, stored: DataFrame, capped: bool = True) -> DataFrame:
@@ -70,41 +73,32 @@ def walk_chains(starts: DataFrame, edges: DataFrame, stored: DataFrame, capped:
     while the depth is below ``cap`` (ignored when ``capped`` is false) and
     the next URL was not visited in the same chain.
 
-    Positions are enumerated from the largest jump down: each level adds, to
-    every position found so far, the position 2^k further on. Because the walk
-    is deterministic, everything after the first revisited URL only repeats,
-    so each level cuts a chain just before its first repeat; this keeps every
-    chain's rows proportional to its real length.
+    Forward pointer doubling: after round k every chain holds its positions
+    1 .. 2^k, and the jump table maps a page to the page 2^k links further on.
+    Joining the positions with the table gives positions 2^k + 1 .. 2^(k+1),
+    and the table joined with itself gives the next table. The rounds stop as
+    soon as no chain fills all 2^(k+1) positions, so the work grows with the
+    log of the longest real chain, whatever the number of pages. Positions
+    and tables are written to the shared checkpoint folder each round, which
+    keeps every plan short and survives lost executors.
 
     Returns ``site_id, start_ord, depth, url, stored``.
     """
     cap = F.col("cap") if capped else F.lit(None).cast("int")
-    rows = starts.select(*CHAIN, F.lit(1).alias("depth"), "url", cap.alias("cap"))
+    rows = stash(starts.select(*CHAIN, F.lit(1).alias("depth"), "url", cap.alias("cap")), "walk")
     bound = rows.agg(F.max("cap")).first()[0] if capped else None
-    levels = jump_tables(edges, bound)
-    # Both windows partition by chain only, so one shuffle serves every level:
-    # the joins with the (small) jump tables keep that partitioning.
-    by_url = Window.partitionBy(*CHAIN).orderBy("url", "depth")
-    by_chain = Window.partitionBy(*CHAIN)
-    for level in reversed(range(len(levels))):
-        step = 1 << level
-        jump = levels[level]
-        here = F.struct(F.col("depth").alias("depth"), F.col("url").alias("url"))
-        ahead = F.when(F.col("v").isNotNull(), F.struct((F.col("depth") + step).alias("depth"), F.col("v").alias("url")))
-        rows = (
-            rows.join(jump, rows["url"] == jump["u"], "left")
-            .select(*CHAIN, "cap", F.explode(F.array(here, ahead)).alias("p"))
-            .where(F.col("p").isNotNull())
-            .select(*CHAIN, F.col("p.depth").alias("depth"), F.col("p.url").alias("url"), "cap")
-            .where(F.col("cap").isNull() | (F.col("depth") <= F.col("cap")))
-        )
-        seen = F.lag("url").over(by_url) == F.col("url")
-        rows = (
-            rows.withColumn("_seen", F.coalesce(seen, F.lit(False)))
-            .withColumn("_repeat", F.min(F.when(F.col("_seen"), F.col("depth"))).over(by_chain))
-            .where(F.col("_repeat").isNull() | (F.col("depth") < F.col("_repeat")))
-            .drop("_seen", "_repeat")
+    jump = stash(edges.select(F.col("url").alias("u"), F.col("next_url").alias("v")), "jump")
+    step = 1
+    while bound is None or step < bound:
+        ahead = rows.join(jump, rows["url"] == jump["u"]).select(
+            *CHAIN, (F.col("depth") + step).alias("depth"), F.col("v").alias("url"), "cap"
         )
+        grown = rows.unionByName(ahead).where(F.col("cap").isNull() | (F.col("depth") <= F.col("cap")))
+        rows = stash(_cut_at_first_repeat(grown), "walk")
+        step *= 2
+        if rows.where(F.col("depth") == step).isEmpty():
+            break
+        jump = stash(_compose(jump), "jump")
     marks = stored.select("url", F.lit(True).alias("stored"))
     return rows.join(marks, "url", "left").select(
         *CHAIN, "depth", "url", F.coalesce("stored", F.lit(False)).alias("stored")

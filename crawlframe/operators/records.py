@@ -14,6 +14,23 @@ from pyspark.sql import functions as F
 from crawlframe.functions.columns import PRICE_RULES, is_iso_datetime, iso_utc_offset, iso_utc_z
 from crawlframe.profiles import PROFILES, Profile
 
+# Fields of the page parse that record building reads; the rest (links and
+# pagination) can be dropped before pages are joined to the frontier.
+PARSE_FIELDS_FOR_RECORDS = [
+    "has_container",
+    "title",
+    "price_text",
+    "availability_text",
+    "availability_compact",
+    "rating_tokens",
+    "description_div",
+    "description_any",
+    "page_title",
+    "page_price_text",
+    "page_availability_text",
+    "page_rating_tokens",
+]
+
 RECORD_FIELDS = [
     "title",
     "product_url",
@@ -34,6 +51,11 @@ def _first_other_token(tokens: Column, marker: str = "star-rating") -> Column:
     return F.get(F.array_remove(tokens, F.lit(marker)), 0)
 
 
+def record_parse(f: Column) -> Column:
+    """The parse struct narrowed to the fields records are built from."""
+    return F.struct(*[f[name].alias(name) for name in PARSE_FIELDS_FOR_RECORDS])
+
+
 def record_fields(f: Column, profile: Profile) -> dict[str, Column]:
     """The five extracted fields of one page under ``profile`` (``f`` is the parse struct)."""
     if profile.scope == "container":

@@ -59,8 +59,13 @@ class CrawlRun:
 
     @property
     def all_pages(self) -> DataFrame:
-        """A page per URL: the stored page, else the page from the fetch log."""
-        return self.disc.pages.withColumn("source", F.lit("store")).unionByName(self.response_pages)
+        """A page per URL: the stored page, else the page from the fetch log.
+
+        Only the parse fields that records need are kept, so the join with the
+        frontier shuffles and stores no link lists.
+        """
+        both = self.disc.pages.withColumn("source", F.lit("store")).unionByName(self.response_pages)
+        return both.select("url", "fetched_at", "source", records.record_parse(F.col("f")).alias("f"))
 
     @property
     def frontier(self) -> DataFrame:

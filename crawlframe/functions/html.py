@@ -52,12 +52,21 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
+    """Builds the element tree; one text node per run of text between markup.
+
+    The standard parser may hand over one run of text in pieces (a bare
+    ``<`` in text, or text held back at the end of input); pieces are merged
+    so that a text node is stripped as a whole.
+    """
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Element("[document]", {}, None)
         self.stack = [self.root]
+        self._in_text = False
 
     def _new(self, tag: str, attrs) -> Element:
+        self._in_text = False
         parent = self.stack[-1]
         el = Element(tag, {k: ("" if v is None else v) for k, v in attrs}, parent)
         parent.children.append(el)
@@ -72,6 +81,7 @@ class _TreeBuilder(HTMLParser):
         self._new(tag, attrs)
 
     def handle_endtag(self, tag):
+        self._in_text = False
         stack = self.stack
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag == tag:
@@ -80,8 +90,25 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         top = self.stack[-1]
-        if top.tag not in SKIPPED_TEXT_ELEMENTS:
+        if top.tag in SKIPPED_TEXT_ELEMENTS:
+            return
+        if self._in_text and top.children and isinstance(top.children[-1], str):
+            top.children[-1] += data
+        else:
             top.children.append(data)
+        self._in_text = True
+
+    def handle_comment(self, data):
+        self._in_text = False
+
+    def handle_decl(self, decl):
+        self._in_text = False
+
+    def handle_pi(self, data):
+        self._in_text = False
+
+    def unknown_decl(self, data):
+        self._in_text = False
 
 
 def parse_html(html: str) -> Element:

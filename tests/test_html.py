@@ -98,3 +98,14 @@ PIECES = list("<>/=\"' abcdhpi1&;#x-") + ["<p>", "</p>", '<div class="product_ma
 @given(st.lists(st.sampled_from(PIECES), max_size=80).map("".join))
 def test_parse_never_raises(text):
     page_features("https://s.example/p", text)
+
+
+def test_text_run_split_by_parser_is_one_node():
+    # A bare '<' makes the standard parser deliver the run in three pieces.
+    page = '<div class="product_main"><h1> 3 < 4 apples </h1></div>'
+    assert page_features("https://s.example/p", page)["title"] == "3 < 4 apples"
+
+
+def test_comment_separates_text_nodes():
+    page = '<div class="product_main"><h1> Red <!-- x --> Bolt </h1></div>'
+    assert page_features("https://s.example/p", page)["title"] == "RedBolt"

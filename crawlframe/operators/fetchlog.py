@@ -18,9 +18,15 @@ RETRY_BUDGET = 1  # retries after the first attempt
 
 
 def distinct_attempts(responses: DataFrame, with_body: bool = False) -> DataFrame:
-    """One row per (url, attempt); repeated log rows are copies."""
+    """One row per (url, attempt); repeated log rows are copies.
+
+    Rows are hash-partitioned by URL, which also serves the per-URL
+    aggregations and joins that follow, so the log is shuffled once. A URL
+    has only a few attempts, so this partitioning cannot be skewed by a
+    large host.
+    """
     cols = ["url", "attempt", "requested_at", "status"] + (["body"] if with_body else [])
-    return responses.select(*cols).dropDuplicates(["url", "attempt"])
+    return responses.select(*cols).repartition("url").dropDuplicates(["url", "attempt"])
 
 
 def label_attempt(status: Column, policy: Column) -> Column:

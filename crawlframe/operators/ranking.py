@@ -5,6 +5,10 @@ whole group in one task; one shop may hold a third of all rows. These
 operators range-partition the rows on ``(group, order)`` instead, so a large
 group spreads over many tasks, number the rows inside each range, and fix up
 the range boundaries with small per-range summaries.
+
+The numbered rows are written once to the shared checkpoint folder: both the
+summaries and the final rows read that table, so the input is range-shuffled
+once rather than once per use.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.session import stash
+
 
 def _ranges(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
@@ -27,7 +33,9 @@ def rank_within(df: DataFrame, group: list[str], order: list[str | Column], name
     keyed = df.select("*", *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
     okeys = [f"_o{i}" for i in range(len(order_cols))]
     parted = _ranges(keyed, group + okeys)
-    local = parted.withColumn("_i", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*okeys)))
+    local = stash(
+        parted.withColumn("_i", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*okeys))), "ranked"
+    )
     sizes = local.groupBy("_part", *group).agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -52,7 +60,9 @@ def previous_within(
     """
     parted = _ranges(df, group + order)
     w = Window.partitionBy("_part", *group).orderBy(*order)
-    local = parted.withColumn(name, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    local = stash(
+        parted.withColumn(name, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1), "previous"
+    )
     lasts = local.groupBy("_part", *group).agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
     carried = lasts.select(
         "_part",

@@ -9,7 +9,7 @@ shared checkpoint folder, which cuts their lineage and survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import canonical_url
@@ -85,18 +85,20 @@ def walk_chains(starts: DataFrame, edges: DataFrame, stored: DataFrame, capped:
     Returns ``site_id, start_ord, depth, url, stored``.
     """
     cap = F.col("cap") if capped else F.lit(None).cast("int")
-    rows = stash(starts.select(*CHAIN, F.lit(1).alias("depth"), "url", cap.alias("cap")), "walk")
-    bound = rows.agg(F.max("cap")).first()[0] if capped else None
+    rows = starts.select(*CHAIN, F.lit(1).alias("depth"), "url", cap.alias("cap"))
     jump = stash(edges.select(F.col("url").alias("u"), F.col("next_url").alias("v")), "jump")
     step = 1
-    while bound is None or step < bound:
+    while True:
         ahead = rows.join(jump, rows["url"] == jump["u"]).select(
             *CHAIN, (F.col("depth") + step).alias("depth"), F.col("v").alias("url"), "cap"
         )
         grown = rows.unionByName(ahead).where(F.col("cap").isNull() | (F.col("depth") <= F.col("cap")))
-        rows = stash(_cut_at_first_repeat(grown), "walk")
         step *= 2
-        if rows.where(F.col("depth") == step).isEmpty():
+        # Counted while the round is written, so the stop test costs no extra job.
+        filled = Observation()
+        counted = _cut_at_first_repeat(grown).observe(filled, F.count_if(F.col("depth") == step).alias("n"))
+        rows = stash(counted, "walk")
+        if filled.get["n"] == 0:
             break
         jump = stash(_compose(jump), "jump")
     marks = stored.select("url", F.lit(True).alias("stored"))

@@ -202,7 +202,7 @@ def approx_unique_urls_per_site(spark: SparkSession, data_dir: str) -> DataFrame
     recounted exactly.
     """
     run = Discovery(spark, data_dir)
-    rows = run.link_rows.persist()
+    rows = run.link_rows  # read from the written link table; both passes re-read it
     sketch = rows.groupBy("site_id").agg(
         F.count("*").alias("links"), F.approx_count_distinct("url", SKETCH_RSD).alias("approx")
     )
@@ -220,3 +220,48 @@ def approx_unique_urls_per_site(spark: SparkSession, data_dir: str) -> DataFrame
             F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
         )
     )
+
+
+def listing_yield_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and listing depth: stored listing pages read, links found and URLs first found there.
+
+    A URL is new at the depth of its first link, the same link that exact
+    deduplication keeps, so a site's new URLs over all depths add up to its
+    unique URLs. A depth that keeps adding links but no new URLs is a sign
+    that the site's page cap can come down.
+    """
+    run = Discovery(spark, data_dir)
+    keys = ["site_id", "depth"]
+    pages_at = run.listings.where("stored").groupBy(*keys).agg(F.count("*").alias("listing_pages"))
+    links_at = run.link_rows.groupBy(*keys).agg(F.count("*").alias("links"))
+    new_at = run.frontier_exact.groupBy(*keys).agg(F.count("*").alias("new_urls"))
+    joined = pages_at.join(links_at, keys, "full").join(new_at, keys, "full")
+    return joined.select(
+        "site_id",
+        F.col("depth").cast("int").alias("depth"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("listing_pages", "links", "new_urls")],
+    )
+
+
+def host_schedule_span(spark: SparkSession, data_dir: str, start: dt.datetime = SCHEDULE_START) -> DataFrame:
+    """Per host: how many requests are pending and when the last may go out under the host's gap.
+
+    The same schedule as ``space_requests``: slot n of a host goes out at
+    ``start + (n - 1) * gap``. Here only the count per host is needed, so the
+    rows aggregate map-side and no host's URLs are ever ranked in one place.
+    """
+    run = Discovery(spark, data_dir)
+    hosted = fetchlog.with_host(pending(run), run.t.sites)
+    per_host = hosted.groupBy("host").agg(
+        F.count("*").alias("pending"), F.max("min_gap_s").alias("min_gap_s")
+    )
+    span_us = F.round((F.col("pending") - 1) * F.col("min_gap_s") * 1e6).cast("bigint")
+    begin = F.lit(start).cast("timestamp")
+    return per_host.select(
+        "host",
+        "pending",
+        "min_gap_s",
+        begin.alias("first_request"),
+        F.timestamp_micros(F.unix_micros(begin) + span_us).alias("last_request"),
+        (span_us / 1e6).alias("span_s"),
+    )

@@ -320,8 +320,8 @@ SELECT url, CASE WHEN rtrim(c, '/') = '' THEN c ELSE rtrim(c, '/') END AS canoni
 
 STAMPED_FETCH_TIMES_SQL = """
 SELECT DISTINCT url, fetched_at,
-       strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') || 'Z' AS stamped_z,
-       strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS stamped_offset
+       strftime(timezone('UTC', fetched_at), '%Y-%m-%dT%H:%M:%S.%f') || 'Z' AS stamped_z,
+       strftime(timezone('UTC', fetched_at), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS stamped_offset
 FROM page_store
 """
 

@@ -82,3 +82,11 @@ def test_history_merge_is_idempotent(spark, sf_small, out_dir):
     twice = storage.merge_record_history(spark, sf_small, out_dir)
     assert twice.count() == n
     assert twice.groupBy("product_url", "run_started_at").count().where("count > 1").isEmpty()
+
+
+def test_until_settled_ends_with_empty_log_pages(spark, odd_dir, out_dir):
+    # The odd-rows log has 200 responses with empty bodies: they are stored once.
+    rounds = storage.crawl_until_settled(spark, odd_dir, out_dir)
+    last = rounds.agg(F.max("round")).first()[0]
+    assert last <= 10
+    assert rounds.where(F.col("round") == last).agg(F.sum("ingested")).first()[0] in (0, None)

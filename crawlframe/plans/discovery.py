@@ -24,10 +24,13 @@ class Discovery:
     extraction and the detail lookups all read them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, store: DataFrame | None = None, pages: DataFrame | None = None
+    ):
+        """``pages``, when given, are the already parsed pages of ``store``."""
         self.t: CrawlTables = tables(spark, data_dir)
         self.store = self.t.page_store if store is None else store
-        self.pages = stash(parsed_pages(self.store), "parsed_pages")
+        self.pages = stash(parsed_pages(self.store), "parsed_pages") if pages is None else pages
         self._walk = None
         self._listings = None
         self._items = None

@@ -84,13 +84,13 @@ def _cuts(drawn: DataFrame, needs: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 17) -> DataFrame:
     """How often each document of ``docs`` (doc_id, text, source) enters the mix.
 
-    Returns doc_id, source, size (words), source_size, target and copies (0 to 3). Null texts have no
+    Returns doc_id, text_hash, source, size (words), source_size, target and copies (0 to 3). Null texts have no
     words; a document without words is taken as often as is certain. Draws depend on the seed, the id
     and the text alone, so reruns agree and rows that repeat in full are taken alike.
     """
     text = F.coalesce("text", F.lit(""))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), text), 11) + 0.5) / float(2**53)
-    sized = stash(docs.select("doc_id", "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), draw.alias("_draw")), "mix-sizes")
+    sized = stash(docs.select("doc_id", F.xxhash64(text).alias("text_hash"), "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), draw.alias("_draw")), "mix-sizes")
     sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     sources = stash(source_targets(sums, weights), "mix-targets")
 
@@ -128,7 +128,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: i
     taken = decided.join(extra, F.col("source").eqNullSafe(F.col("_s")), "left")
     sampled = F.coalesce((F.col("_place") < F.col("_cut")) | F.array_contains("_places", F.col("_place")), F.lit(False))
     copies = F.least(F.col("_certain") + sampled.cast("int"), F.lit(MOST_COPIES)).cast("int")
-    return taken.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return taken.select("doc_id", "text_hash", "source", "size", "source_size", "target", copies.alias("copies"))
+
+
+def repeat_to_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 17) -> DataFrame:
+    """``docs`` as the mix holds them: each row as often as it is taken, untaken rows gone."""
+    plan = mix_sources(docs, weights, seed).filter("copies > 0")
+    plan = plan.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "source", "copies")
+    plan = plan.dropDuplicates(["_id", "_hash", "source"]).withColumnRenamed("source", "_source").withColumnRenamed("copies", "_copies")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
+    met = docs.join(plan, same & F.col("source").eqNullSafe(F.col("_source")))
+    return met.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,11 +11,16 @@ from crawlframe.session import prepare
 ROWS_PER_BATCH = "256"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, with the session made ready for Python stages."""
+def ready(spark: SparkSession) -> SparkSession:
+    """The session, set up for stages that send whole texts to Python."""
     prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``."""
+    return ready(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def id_remainder(divisor: int) -> Column:

@@ -55,15 +55,15 @@ def fingerprint(tree: Column) -> Column:
     return F.concat(F.sha2(F.array_join(section_hashes(tree), ""), 256), F.lit(":"), leaves)
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Share of leaves that two fingerprints have in common, from 0 to 1 (each distinct leaf counts once)."""
+def leaf_set(print_: Column) -> Column:
+    """The distinct leaf hashes in a fingerprint."""
+    return F.array_distinct(F.regexp_extract_all(F.substring_index(print_, ":", -1), F.lit(f".{{{LEAF_DIGITS}}}"), F.lit(0)))
 
-    def leaves(print_: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(F.substring_index(print_, ":", -1), F.lit(f".{{{LEAF_DIGITS}}}"), F.lit(0)))
 
-    a, b = leaves(one), leaves(other)
-    shared = F.size(F.array_intersect(a, b)) * 2.0 / (F.size(a) + F.size(b))
-    return F.when(one == other, 1.0).when(F.size(a) + F.size(b) == 0, 0.0).otherwise(shared)
+def likeness(one: Column, other: Column) -> Column:
+    """Share of leaves that two leaf sets have in common, from 0 to 1; two empty sets are alike."""
+    both = F.size(one) + F.size(other)
+    return F.when(both == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) * 2.0 / both)
 
 
 def edited_paragraphs(before: Column, after: Column) -> Column:
@@ -111,6 +111,11 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     return dealt.withColumns(following).filter("_guest = 0").drop("_key", "_range", "_in", "_guest")
 
 
+def add_fingerprints(docs: DataFrame, text: str, name: str) -> DataFrame:
+    """``docs`` with the fingerprint of the column ``text`` as ``name``; the tree is built once for each row."""
+    return docs.withColumn("_tree", merkle_tree(F.col(text))).withColumn(name, fingerprint(F.col("_tree"))).drop("_tree")
+
+
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of the same documents with their second half replaced.
 
@@ -118,19 +123,19 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     how far the fingerprints tell an edited copy from an unrelated neighbour.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = with_next_document(docs.withColumn("fingerprint", fingerprint(merkle_tree(F.col("text")))), ["text", "fingerprint"])
-    kept = F.col("n_chars") - F.floor(F.col("n_chars") / 2)
-    edited = (
-        marked.withColumn("n_chars", F.length("text").cast("long"))
-        .withColumn("edited", F.concat(F.substring("text", F.lit(1), kept.cast("int")), F.substring("next_text", F.lit(1), F.floor(F.col("n_chars") / 2).cast("int"))))
-        .select("doc_id", "n_chars", "fingerprint", "next_fingerprint", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(merkle_tree(F.col("edited"))).alias("edited_fingerprint"))
-    )
-    return edited.select(
+    marked = with_next_document(add_fingerprints(docs, "text", "fingerprint"), ["text", "fingerprint"])
+    marked = marked.withColumn("n_chars", F.length("text").cast("long"))
+    replaced = F.floor(F.col("n_chars") / 2).cast("int")
+    kept = F.substring("text", F.lit(1), F.col("n_chars").cast("int") - replaced)
+    edited = marked.withColumn("edited", F.concat(kept, F.substring("next_text", F.lit(1), replaced)))
+    printed = add_fingerprints(edited, "edited", "edited_fingerprint").withColumn("edited_sha256", F.sha2("edited", 256))
+    leaves = printed.withColumns({f"_{c}": leaf_set(F.col(c)) for c in ("fingerprint", "edited_fingerprint", "next_fingerprint")})
+    return leaves.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         "fingerprint",
         "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        likeness(F.col("_fingerprint"), F.col("_edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("_fingerprint"), F.col("_next_fingerprint")).alias("near_next"),
     )

@@ -30,7 +30,7 @@ A_LETTER = re.compile(r"[^\W\d_]")
 
 def ngram_profile(text: str) -> np.ndarray:
     """Square roots of the shares of each hashed three-byte sequence in the whole text."""
-    raw = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
+    raw = np.frombuffer(f"  {text.lower()} ".encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
     grams = raw[:-2] | raw[1:-1] << 8 | raw[2:] << 16
     slots = grams * np.uint32(2654435761) >> np.uint32(32 - FEATURES.bit_length() + 1)
     return np.sqrt(np.bincount(slots, minlength=FEATURES) / len(slots)).astype(np.float32)
@@ -55,6 +55,8 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], profiles: np.ndarray, labels: np.ndarray, steps: int = 200):
         self.languages = languages
+        if not languages:
+            return
         self.code = codewords(len(languages))
         bits = self.code[labels].astype(np.float32)
         self.centre = profiles.mean(0)

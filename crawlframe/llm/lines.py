@@ -110,7 +110,8 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     both = links.union(links.select("b", "a")).toDF("line", "other")
     earlier = both.join(firsts.select(F.col("line").alias("other"), "first"), "other").groupBy("line").agg(F.min("first").alias("near_first"))
     sources = firsts.join(earlier, "line", "left").filter("times > 1 or near_first < first")
-    sources = sources.select("line", F.least("first", "near_first").alias("source"))
+    # Written down, so that the join below stands alone and Spark can split the rows of a very common line.
+    sources = stash(sources.select("line", F.least("first", "near_first").alias("source")), "line-sources")
     late = lines.select("line", "doc_id", "copy", "place").join(sources, "line").filter(here != F.col("source"))
     return late.groupBy("doc_id", "copy").agg(
         F.sort_array(F.collect_set("place")).alias("removed"), F.sort_array(F.collect_set("source.doc_id")).alias("copied_from")

@@ -45,8 +45,8 @@ def page_cache_key(url: Column | str, host: Column | str, profile: Column | str)
     """
     url, host, profile = _c(url), _c(host), _c(profile)
     digest = sha256_hex(url)
-    listing_n = F.regexp_extract(url, r"^https://([^/]*)/catalogue/page-([0-9]+)\.html$", 2)
-    listing_host = F.regexp_extract(url, r"^https://([^/]*)/catalogue/page-([0-9]+)\.html$", 1)
+    listing_n = F.regexp_extract(url, r"^https://([^/]*)/catalogue/page-([0-9]+)\.html\z", 2)
+    listing_host = F.regexp_extract(url, r"^https://([^/]*)/catalogue/page-([0-9]+)\.html\z", 1)
     key = (
         F.when(
             profile == "a",
@@ -113,7 +113,7 @@ def iso_utc_offset(ts: Column | str) -> Column:
 # ISO-8601 calendar date, optional 'T' or ' ' and hh:mm[:ss[.fraction]], optional zone.
 _ISO_SHAPE = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"([T ]([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9])(\.[0-9]+)?)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?$"
+    r"([T ]([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9])(\.[0-9]+)?)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
 )
 
 
@@ -128,5 +128,5 @@ def is_iso_datetime(text: Column | str) -> Column:
 def parse_iso_timestamp(text: Column | str) -> Column:
     """Timestamp of an ISO-8601 text that carries a zone; null otherwise."""
     t = _c(text)
-    zoned = t.rlike(_ISO_SHAPE) & t.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$") & t.rlike("T| [0-9]")
+    zoned = t.rlike(_ISO_SHAPE) & t.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z") & t.rlike("T| [0-9]")
     return F.when(zoned, F.try_to_timestamp(F.regexp_replace(t, " ", "T")))

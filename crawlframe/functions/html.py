@@ -17,6 +17,7 @@ Markup rules (chosen to match how shops' broken pages are usually read):
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -31,7 +32,9 @@ SKIPPED_TEXT_ELEMENTS = frozenset(("script", "style"))
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent", "_classes")
+    """A tag, its children, and which of the places that fields depend on it lies in."""
+
+    __slots__ = ("tag", "attrs", "children", "parent", "_classes", "in_next", "in_product", "in_item", "in_item_heading")
 
     def __init__(self, tag: str, attrs: dict, parent: "Element | None"):
         self.tag = tag
@@ -39,6 +42,13 @@ class Element:
         self.children: list = []
         self.parent = parent
         self._classes = None
+        self.in_next = self.in_product = self.in_item = self.in_item_heading = False
+        if parent is not None:
+            self.in_next = parent.in_next or (parent.tag == "li" and parent.has_classes("next"))
+            self.in_product = parent.in_product or (parent.tag == "div" and parent.has_classes("product_main"))
+            self.in_item = parent.in_item or (parent.tag == "article" and parent.has_classes("product_pod"))
+            # The nearest heading counts: one outside an item hides an outer one inside.
+            self.in_item_heading = parent.in_item if parent.tag == "h3" else parent.in_item_heading
 
     @property
     def classes(self) -> list[str]:
@@ -63,6 +73,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("[document]", {}, None)
         self.stack = [self.root]
+        self.open_tags = Counter()
         self._in_text = False
 
     def _new(self, tag: str, attrs) -> Element:
@@ -76,16 +87,17 @@ class _TreeBuilder(HTMLParser):
         el = self._new(tag, attrs)
         if tag not in VOID_ELEMENTS:
             self.stack.append(el)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self._new(tag, attrs)
 
     def handle_endtag(self, tag):
         self._in_text = False
-        stack = self.stack
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag == tag:
-                del stack[i:]
+        while self.open_tags[tag]:
+            closed = self.stack.pop().tag
+            self.open_tags[closed] -= 1
+            if closed == tag:
                 return
 
     def handle_data(self, data):
@@ -110,15 +122,25 @@ class _TreeBuilder(HTMLParser):
     def unknown_decl(self, data):
         self._in_text = False
 
+    def parse_marked_section(self, i, report=1):
+        """A broken ``<![`` section is read as a comment, so the page goes on after it."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
 
 def parse_html(html: str) -> Element:
-    """Build the lenient element tree of one page. Never raises."""
+    """Build the lenient element tree of one page.
+
+    A page that cannot be read to its end has an empty tree, never half of one, so it counts as failed.
+    """
     builder = _TreeBuilder()
     try:
         builder.feed(html or "")
         builder.close()
-    except Exception:  # malformed input: keep what was built so far
-        pass
+    except (AssertionError, ValueError):
+        return Element("[document]", {}, None)
     return builder.root
 
 
@@ -135,15 +157,6 @@ def iter_elements(root: Element):
             stack.pop()
 
 
-def first(root: Element | None, pred) -> Element | None:
-    if root is None:
-        return None
-    for el in iter_elements(root):
-        if pred(el):
-            return el
-    return None
-
-
 def text_of(el: Element | None, sep: str = "") -> str | None:
     """Stripped, non-empty descendant text nodes joined by ``sep``; None for no element."""
     if el is None:
@@ -163,15 +176,6 @@ def text_of(el: Element | None, sep: str = "") -> str | None:
     return sep.join(parts)
 
 
-def has_ancestor(el: Element, pred) -> bool:
-    node = el.parent
-    while node is not None:
-        if pred(node):
-            return True
-        node = node.parent
-    return False
-
-
 def next_sibling_p(anchor: Element | None) -> Element | None:
     """First later sibling ``<p>`` of ``anchor`` under the same parent."""
     if anchor is None or anchor.parent is None:
@@ -189,16 +193,6 @@ def _is(tag: str, *classes: str):
     return lambda el: el.tag == tag and el.has_classes(*classes)
 
 
-def _in_item_heading(a: Element) -> bool:
-    """True for an anchor inside an ``h3`` that is inside ``article.product_pod``."""
-    node = a.parent
-    while node is not None and node.tag != "h3":
-        node = node.parent
-    if node is None:
-        return False
-    return has_ancestor(node, _is("article", "product_pod"))
-
-
 def resolve_href(base: str | None, href: str | None) -> str | None:
     """RFC 3986 reference resolution as the standard library does it; None on failure."""
     if base is None or href is None:
@@ -243,9 +237,9 @@ def page_features(url: str | None, html: str | None) -> dict:
         href = e.attrs.get("href")
         if href is not None:
             anchor_hrefs.append(href)
-        if href is not None and href.strip() and _in_item_heading(e):
+        if href is not None and href.strip() and e.in_item_heading:
             item_hrefs.append(href)
-        if not next_found and has_ancestor(e, _is("li", "next")):
+        if not next_found and e.in_next:
             next_found = True
             next_href = href
 
@@ -259,7 +253,7 @@ def page_features(url: str | None, html: str | None) -> dict:
         "description_div": text_of(next_sibling_p(desc_div)),
         "description_any": text_of(next_sibling_p(desc_any)),
         "page_title": text_of(
-            first_in(elements, lambda e: e.tag == "h1" and has_ancestor(e, _is("div", "product_main")))
+            first_in(elements, lambda e: e.tag == "h1" and e.in_product)
         ),
         "page_price_text": text_of(first_in(elements, is_price)),
         "page_availability_text": text_of(c_avail, " "),

@@ -164,15 +164,6 @@ def select_fixed_listings(start_pages, sites, pages) -> DataFrame:
     )
 
 
-def listing_pages(start_pages, sites, pages) -> DataFrame:
-    """All listing pages of every site: ``site_id, start_ord, depth, url, stored``."""
-    walked = follow_pagination(start_pages, sites, pages)
-    fixed = select_fixed_listings(start_pages, sites, pages).select(
-        "site_id", "start_ord", F.lit(1).alias("depth"), "url", F.col("found").alias("stored")
-    )
-    return walked.unionByName(fixed)
-
-
 def item_link_rows(listings: DataFrame, pages: DataFrame) -> DataFrame:
     """Every item anchor of every stored listing page, resolved or not.
 

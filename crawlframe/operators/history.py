@@ -67,6 +67,13 @@ def price_range(history: DataFrame) -> DataFrame:
     )
 
 
+def one_per_product(records: DataFrame) -> DataFrame:
+    """One record per product URL: where several sites have one, that of the smallest ``site_id``."""
+    values = [c for c in records.columns if c not in ("product_url", "site_id")]
+    chosen = records.groupBy("product_url").agg(F.min_by(F.struct(*values), "site_id").alias("r"))
+    return chosen.select("product_url", "r.*")
+
+
 def compare_runs(current: DataFrame, previous: DataFrame) -> DataFrame:
     """new / gone / changed / same per product, with the fields that changed."""
     cur = current.select("product_url", F.struct(*COMPARED_FIELDS).alias("cur"))

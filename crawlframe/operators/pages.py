@@ -15,18 +15,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.udfs import parse_page
 
-
-def earliest_pages(store: DataFrame) -> DataFrame:
-    """One row per URL: ``url, html, fetched_at`` of its earliest non-empty row.
-
-    Ties on time are broken by the smaller HTML, so the choice is repeatable.
-    """
-    return (
-        store.where(F.length("html") > 0)
-        .groupBy("url")
-        .agg(F.min(F.struct("fetched_at", "html")).alias("p"))
-        .select("url", "p.html", "p.fetched_at")
-    )
+PARSE_PARTITIONS_CONF = "crawlframe.parse.partitions"
 
 
 def parsed_pages(store: DataFrame, source: str | None = None) -> DataFrame:
@@ -53,17 +42,10 @@ def parsed_pages(store: DataFrame, source: str | None = None) -> DataFrame:
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores before the Python parse when the scan is too coarse.
+    """Deal pages out to ``crawlframe.parse.partitions`` tasks before the parse, where that is set.
 
-    A large store arrives in many file splits and is left as it is. A small
-    store in one file split would otherwise be parsed by a single task.
+    Unset, pages stay in the file splits they come in, which suits a large store. Set it for a small store
+    whose single file would otherwise be parsed by one task.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
-def stored_urls(store: DataFrame) -> DataFrame:
-    """Distinct URLs that have a non-empty stored page."""
-    return store.where(F.length("html") > 0).select("url").distinct()
+    partitions = pages.sparkSession.conf.get(PARSE_PARTITIONS_CONF, None)
+    return pages.repartition(int(partitions)) if partitions else pages

@@ -136,13 +136,6 @@ def check_records(records: DataFrame, profile: Profile) -> DataFrame:
     return records.withColumn("violations", violations(profile))
 
 
-def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, invalid): invalid rows carry ``reason``, the codes joined by ';'."""
-    valid = checked.where(F.size("violations") == 0)
-    invalid = checked.where(F.size("violations") > 0).withColumn("reason", F.array_join("violations", ";"))
-    return valid, invalid
-
-
 def records_for_profiles(rows: DataFrame, profile_col: str = "profile", **kwargs) -> DataFrame:
     """Records and violations for rows of mixed profiles, each under its own rules."""
     parts = []

@@ -16,6 +16,8 @@ from crawlframe.operators.records import RECORD_FIELDS
 RECORD_SCHEMA = T.StructType(
     [T.StructField(f, T.DoubleType() if f == "price_gbp" else T.StringType()) for f in RECORD_FIELDS]
 )
+# The writer quotes values that start with its comment sign, so it gets one that no page text holds.
+NO_COMMENT = "\u0001"
 CSV_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
 PAGE_SCHEMA = T.StructType(
     [
@@ -53,14 +55,19 @@ def write_records_csv(records: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("comment", NO_COMMENT)
         .option("lineSep", "\n")
         .csv(path)
     )
 
 
 def read_records_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV read back as text, every column a string."""
-    return (
+    """The CSV read back as text, every column a string.
+
+    Null and empty text are the same in the file. Only a description may be null, so an empty field of any other
+    column reads as an empty text.
+    """
+    rows = (
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
         .option("multiLine", True)
@@ -70,6 +77,7 @@ def read_records_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return rows.fillna("", [c for c in rows.columns if c not in ("description", "price_gbp")])
 
 
 def write_json(df: DataFrame, path: str) -> None:

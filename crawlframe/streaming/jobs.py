@@ -158,13 +158,18 @@ def stream_ingest_fetch_log(spark: SparkSession, data_dir: str, out_dir: str | N
             return None
 
     def store_rows(rows: DataFrame, name: str) -> None:
-        store = sinks.read_page_store(spark, t.page_store, additions)
-        fresh = rows.join(store.select("url"), "url", "left_anti").select(
+        # A repeated batch overwrites its own folder, so what that folder holds does not count as stored.
+        store = t.page_store.select("url")
+        added = _read_additions(spark, additions)
+        if added is not None:
+            own = F.col("_metadata.file_path").contains(f"/{name}/")
+            store = store.union(added.where(~own).select("url"))
+        fresh = rows.join(store, "url", "left_anti").select(
             "url",
             F.coalesce(F.make_valid_utf8(F.col("d.body").cast("string")), F.lit("")).alias("html"),
             F.col("d.requested_at").alias("fetched_at"),
         )
-        fresh.write.mode("overwrite").parquet(f"{additions}/{name}")
+        fresh.checkpoint(eager=True).write.mode("overwrite").parquet(f"{additions}/{name}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         updated = batch.select("url", "d", "seen_until")
@@ -189,10 +194,17 @@ def stream_ingest_fetch_log(spark: SparkSession, data_dir: str, out_dir: str | N
     last = _last_batch_id(spark, pending_root)
     remaining = pending_of(last) if last is not None else None
     if remaining is not None:
-        store_rows(remaining, "end_of_input")
+        store_rows(remaining, f"after_batch={last}")
     return spark.read.schema(sinks.PAGE_SCHEMA).option("recursiveFileLookup", True).parquet(additions)
 
 
+def _read_additions(spark: SparkSession, folder: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(sinks.PAGE_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
+    except AnalysisException:  # nothing was stored yet
+        return None
+
+
 def _last_batch_id(spark: SparkSession, root: str) -> int | None:
     try:
         ids = spark.read.parquet(root).select(F.max("batch_id")).first()[0]

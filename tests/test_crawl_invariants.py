@@ -62,12 +62,11 @@ def test_csv_export_round_trip(spark, sf_small, out_dir):
     expected = crawl.CrawlRun(spark, sf_small).valid.drop("site_id")
     as_text = expected.select(
         *[
-            F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) if c != "price_gbp" else F.col(c).cast("string")
+            F.when(F.col(c) != "", F.col(c)).alias(c) if c == "description" else F.col(c).cast("string").alias(c)
             for c in expected.columns
         ]
     )
-    back_text = back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c != "price_gbp" else F.col(c) for c in back.columns])
-    assert back_text.exceptAll(as_text).isEmpty() and as_text.exceptAll(back_text).isEmpty()
+    assert back.exceptAll(as_text).isEmpty() and as_text.exceptAll(back).isEmpty()
 
 
 def test_ingest_twice_adds_nothing(spark, sf_small, out_dir):

@@ -9,9 +9,8 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from struct import pack
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -37,6 +36,7 @@ class WordSplitter:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
+        self.normalize = self.tokenizer.normalizer.normalize_str
         self.vocabulary: dict[str, int] = spec["model"]["vocab"]
         self.merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.end_of_word: str = spec["model"]["end_of_word_suffix"] or ""
@@ -47,6 +47,8 @@ class WordSplitter:
         self.letters = byte_letters()
 
     def to_letters(self, word: str) -> str:
+        if word.isascii() and word.isprintable():
+            return word
         return word.encode().decode("latin-1").translate(self.letters)
 
     def words(self, chunk: str) -> Iterator[str | int]:
@@ -55,8 +57,8 @@ class WordSplitter:
             if i % 2:
                 yield self.specials[part]
             elif part:
-                plain = part.lower() if part.isascii() else self.tokenizer.normalizer.normalize_str(part)
-                yield from map(self.to_letters, self.find_words(plain))
+                plain = part.lower() if part.isascii() else self.normalize(part)
+                yield from map(self.to_letters, [plain] if plain.isalpha() else self.find_words(plain))
 
 
 class ChunkIds(dict):
@@ -65,12 +67,16 @@ class ChunkIds(dict):
     def __init__(self, splitter: WordSplitter, encode_word: Callable[[str], list[int]]):
         super().__init__()
         self.splitter = splitter
-
-        @lru_cache(REMEMBERED_WORDS)
-        def ids(word: str | int) -> bytes:
-            return np.asarray([word] if isinstance(word, int) else encode_word(word), "<u4").tobytes()
-
-        self.word_ids = ids
+        self.encode_word = encode_word
+        self.known_words: dict[str | int, bytes] = {}
+
+    def word_ids(self, word: str | int) -> bytes:
+        if word not in self.known_words:
+            if len(self.known_words) > REMEMBERED_WORDS:
+                self.known_words.clear()
+            found = [word] if isinstance(word, int) else self.encode_word(word)
+            self.known_words[word] = pack(f"<{len(found)}I", *found)
+        return self.known_words[word]
 
     def __missing__(self, chunk: str) -> bytes:
         self[chunk] = found = b"".join(map(self.word_ids, self.splitter.words(chunk)))

@@ -67,6 +67,29 @@ def price_range(history: DataFrame) -> DataFrame:
     )
 
 
+VERSION_FIELDS = ["title", "price_text", "price_gbp", "rating_text", "description"]
+
+
+def product_versions(history: DataFrame) -> DataFrame:
+    """Stretches of successive runs in which a product's ``VERSION_FIELDS`` stay the same.
+
+    ``valid_to`` is the start of the next version, null for the last. Runs without the product end nothing. The windows
+    hold one product's runs, one row per run.
+    """
+    runs = Window.partitionBy("product_url").orderBy("run_started_at")
+    values = F.struct(*VERSION_FIELDS)
+    rows = distinct_runs(history).select("product_url", "run_started_at", *VERSION_FIELDS)
+    starts = F.lag("run_started_at").over(runs).isNull() | ~F.lag(values).over(runs).eqNullSafe(values)
+    numbered = rows.withColumn("_starts", starts.cast("int")).withColumn("version", F.sum("_starts").over(runs).cast("int"))
+    versions = numbered.groupBy("product_url", "version").agg(
+        F.min("run_started_at").alias("valid_from"),
+        F.count("*").alias("runs"),
+        F.min_by(values, "run_started_at").alias("_values"),
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy("product_url").orderBy("version"))
+    return versions.select("product_url", "version", "valid_from", next_start.alias("valid_to"), "runs", "_values.*")
+
+
 def one_per_product(records: DataFrame) -> DataFrame:
     """One record per product URL: where several sites have one, that of the smallest ``site_id``."""
     values = [c for c in records.columns if c not in ("product_url", "site_id")]

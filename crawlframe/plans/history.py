@@ -95,3 +95,8 @@ RECORDS_BY_URL_RANK_SQL = """
 SELECT product_url, row_number() OVER (ORDER BY product_url) AS rank
 FROM (SELECT DISTINCT product_url FROM record_history)
 """
+
+
+def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's versions with the period in which they held, to read the catalogue as it stood at any time."""
+    return history.product_versions(tables(spark, data_dir).record_history)

@@ -9,7 +9,7 @@ shared checkpoint folder, which cuts their lineage and survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import canonical_url
@@ -46,22 +46,13 @@ def _compose(jump: DataFrame) -> DataFrame:
     )
 
 
-def _cut_at_first_repeat(rows: DataFrame) -> DataFrame:
-    """Drops every position from a chain's first revisited URL on.
+def _first_visits(rows: DataFrame) -> DataFrame:
+    """Each chain's positions up to the one before its first revisited URL.
 
-    The walk is deterministic, so everything after the first revisit only
-    repeats what came before; the chain stops just before it.
+    The walk is deterministic, so everything after the first revisit only repeats what came before:
+    keeping each URL's first position keeps exactly the positions before it. No task sees a whole chain.
     """
-    by_url = Window.partitionBy(*CHAIN).orderBy("url", "depth")
-    by_chain = Window.partitionBy(*CHAIN)
-    seen = F.coalesce(F.lag("url").over(by_url) == F.col("url"), F.lit(False))
-    first_repeat = F.min(F.when(F.col("_seen"), F.col("depth"))).over(by_chain)
-    return (
-        rows.withColumn("_seen", seen)
-        .withColumn("_repeat", first_repeat)
-        .where(F.col("_repeat").isNull() | (F.col("depth") < F.col("_repeat")))
-        .drop("_seen", "_repeat")
-    )
+    return rows.groupBy(*CHAIN, "url", "cap").agg(F.min("depth").alias("depth")).select(*CHAIN, "depth", "url", "cap")
 
 
 def walk_chains(starts: DataFrame, edges: DataFrame, stored: DataFrame, capped: bool = True) -> DataFrame:
@@ -96,7 +87,7 @@ def walk_chains(starts: DataFrame, edges: DataFrame, stored: DataFrame, capped:
         step *= 2
         # Counted while the round is written, so the stop test costs no extra job.
         filled = Observation()
-        counted = _cut_at_first_repeat(grown).observe(filled, F.count_if(F.col("depth") == step).alias("n"))
+        counted = _first_visits(grown).observe(filled, F.count_if(F.col("depth") == step).alias("n"))
         rows = stash(counted, "walk")
         if filled.get["n"] == 0:
             break

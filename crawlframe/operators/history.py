@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.functions.columns import host_of
 from crawlframe.operators.records import RECORD_FIELDS
 
 HISTORY_COLUMNS = ["product_url", "run_started_at"] + [f for f in RECORD_FIELDS if f != "product_url"]
@@ -90,6 +91,35 @@ def product_versions(history: DataFrame) -> DataFrame:
     return versions.select("product_url", "version", "valid_from", next_start.alias("valid_to"), "runs", "_values.*")
 
 
+def shop_price_index(history: DataFrame) -> DataFrame:
+    """Per shop (host) and run, a chained index of its prices: 100 in the first run.
+
+    Each run is compared with the shop's previous one over the products that have a positive price in both
+    (``matched``); ``relative`` is the geometric mean of their price ratios. Products that come or go do not move the
+    index. Only the list of a shop's runs is ordered as a whole.
+    """
+    rows = distinct_runs(history).select(host_of("product_url").alias("host"), "product_url", "run_started_at", "price_gbp")
+    by_run = Window.partitionBy("host").orderBy("run_started_at")
+    runs = rows.select("host", "run_started_at").distinct().withColumn("_before", F.lag("run_started_at").over(by_run))
+    by_product = Window.partitionBy("product_url").orderBy("run_started_at")
+    priced = rows.where((F.col("price_gbp") > 0) & (F.col("price_gbp") < float("inf")))
+    steps = priced.select(
+        "host",
+        "run_started_at",
+        F.lag("run_started_at").over(by_product).alias("_last"),
+        (F.ln("price_gbp") - F.ln(F.lag("price_gbp").over(by_product))).alias("_step"),
+    )
+    moved = steps.join(runs, ["host", "run_started_at"]).where(F.col("_last") == F.col("_before"))
+    means = moved.groupBy("host", "run_started_at").agg(F.count("*").alias("matched"), F.avg("_step").alias("_step"))
+    return runs.join(means, ["host", "run_started_at"], "left").select(
+        "host",
+        "run_started_at",
+        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
+        F.exp("_step").alias("relative"),
+        (100 * F.exp(F.coalesce(F.sum("_step").over(by_run), F.lit(0.0)))).alias("price_index"),
+    )
+
+
 def one_per_product(records: DataFrame) -> DataFrame:
     """One record per product URL: where several sites have one, that of the smallest ``site_id``."""
     values = [c for c in records.columns if c not in ("product_url", "site_id")]

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.udfs import parse_page
+from crawlframe.operators.records import PARSE_FIELDS_FOR_RECORDS
 
 PARSE_PARTITIONS_CONF = "crawlframe.parse.partitions"
+# What a crawl needs of each page: its record, its product links and its next page.
+CRAWL_FIELDS = [*PARSE_FIELDS_FOR_RECORDS, "item_hrefs", "item_urls", "next_url"]
 
 
-def parsed_pages(store: DataFrame, source: str | None = None) -> DataFrame:
+def parsed_pages(store: DataFrame, fields: list[str], source: str | None = None) -> DataFrame:
     """One row per URL with its page's time and parsed features.
 
-    Columns: ``url, fetched_at, f`` (struct of ``PAGE_FEATURES``) and, when
-    ``source`` is given, a literal ``source`` column.
+    Columns: ``url, fetched_at, f`` (struct of the named ``fields`` of ``PAGE_FEATURES``; only these are
+    shuffled) and, when ``source`` is given, a literal ``source`` column.
     """
     parsed = (
         spread_for_parsing(store.where(F.length("html") > 0))
@@ -32,6 +35,7 @@ def parsed_pages(store: DataFrame, source: str | None = None) -> DataFrame:
             F.xxhash64("html").alias("_h"),
             parse_page("url", "html").alias("f"),
         )
+        .withColumn("f", F.struct(*[F.col(f"f.{name}").alias(name) for name in fields]))
         .groupBy("url")
         .agg(F.min_by(F.struct("fetched_at", "f"), F.struct("fetched_at", "_h")).alias("p"))
         .select("url", "p.fetched_at", "p.f")

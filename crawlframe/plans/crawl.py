@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from crawlframe.functions.columns import iso_utc_z
 from crawlframe.operators import discovery as d
 from crawlframe.operators import fetchlog, records
-from crawlframe.operators.pages import parsed_pages
+from crawlframe.operators.pages import CRAWL_FIELDS, parsed_pages
 from crawlframe.plans.discovery import Discovery
 from crawlframe.profiles import PROFILES
-from crawlframe.session import new_output_dir, stash
+from crawlframe.session import output_dir, stash
 from crawlframe.sources import sinks
 
 RUN_START = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc)
@@ -55,7 +55,7 @@ class CrawlRun:
         """Parsed pages from the winning 200 responses of URLs the store lacks."""
         fetched = fetchlog.responses_to_pages(self.t.responses, self.outcomes)
         fresh = fetched.join(self.disc.pages.select("url"), "url", "left_anti")
-        return parsed_pages(fresh.select("url", "html", "fetched_at"), source="response")
+        return parsed_pages(fresh.select("url", "html", "fetched_at"), CRAWL_FIELDS, source="response")
 
     @property
     def all_pages(self) -> DataFrame:
@@ -244,7 +244,7 @@ class CrawlRun:
 
 def _run(spark: SparkSession, data_dir: str, csv: bool = False) -> tuple[CrawlRun, dict[str, str]]:
     run = CrawlRun(spark, data_dir)
-    return run, run.write(new_output_dir(spark, "crawl"), csv=csv)
+    return run, run.write(output_dir(spark, "crawl"), csv=csv)
 
 
 def crawl_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,13 +256,15 @@ def crawl_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records of the full run, with their violation codes."""
     run = CrawlRun(spark, data_dir)
-    sinks.write_json(run.rejects, new_output_dir(spark, "rejects"))
+    sinks.write_json(run.rejects, output_dir(spark, "rejects"))
     return run.rejects
 
 
 def crawl_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed page of the full run: listing, link, fetch and parse stages."""
-    return CrawlRun(spark, data_dir).failures
+    run = CrawlRun(spark, data_dir)
+    sinks.write_json(run.failures, output_dir(spark, "failures"))
+    return run.failures
 
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,3 +357,31 @@ def resume_pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
             .alias("next_attempt"),
         )
     )
+
+
+def compare_shops(valid: DataFrame) -> DataFrame:
+    """Products that at least two sites sell, matched by title without regard to case and spacing.
+
+    A site's price is its lowest. Of equally cheap records the one of the smallest site and URL is named.
+    """
+    key = F.trim(F.regexp_replace(F.lower("title"), r"(?U)\s+", " "))
+    offer = F.struct("price_gbp", "site_id", "product_url")
+    shops = valid.withColumn("title_key", key).where("title_key != ''").groupBy("title_key", "site_id").agg(F.min(offer).alias("best"))
+    return (
+        shops.groupBy("title_key")
+        .agg(F.count("*").alias("shops"), F.max("best.price_gbp").alias("highest_price"), F.min("best").alias("best"))
+        .where("shops >= 2")
+        .select(
+            "title_key",
+            "shops",
+            F.col("best.price_gbp").alias("lowest_price"),
+            "highest_price",
+            F.col("best.site_id").alias("cheapest_site_id"),
+            F.col("best.product_url").alias("cheapest_url"),
+        )
+    )
+
+
+def compare_prices_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that several shops sell in this run, and which shop is cheapest."""
+    return compare_shops(CrawlRun(spark, data_dir).valid)

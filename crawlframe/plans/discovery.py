@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.columns import canonical_url
 from crawlframe.operators import discovery as d
 from crawlframe.operators import fetchlog
-from crawlframe.operators.pages import parsed_pages
-from crawlframe.session import stash
+from crawlframe.operators.pages import CRAWL_FIELDS, parsed_pages
+from crawlframe.session import output_dir, stash
+from crawlframe.sources.sinks import write_json
 from crawlframe.sources.tables import CrawlTables, tables
 
 LOOKUP_RUN_START = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
@@ -30,7 +32,7 @@ class Discovery:
         """``pages``, when given, are the already parsed pages of ``store``."""
         self.t: CrawlTables = tables(spark, data_dir)
         self.store = self.t.page_store if store is None else store
-        self.pages = stash(parsed_pages(self.store), "parsed_pages") if pages is None else pages
+        self.pages = stash(parsed_pages(self.store, CRAWL_FIELDS), "parsed_pages") if pages is None else pages
         self._walk = None
         self._listings = None
         self._items = None
@@ -136,8 +138,14 @@ def add_extra_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's product URLs, deduplicated the way its profile requires."""
-    return Discovery(spark, data_dir).crawl_frontier
+    """Each site's product URLs, deduplicated the way its profile requires.
+
+    Listing pages that are not stored are written to the failure files.
+    """
+    run = Discovery(spark, data_dir)
+    missing = run.unstored_listings.select("site_id", "url", F.lit("listing").alias("stage"), F.lit("not_stored").alias("reason"))
+    write_json(missing, f"{output_dir(spark, 'crawl_frontier')}/failures")
+    return run.crawl_frontier
 
 
 def cross_listed_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,3 +276,44 @@ def host_schedule_span(spark: SparkSession, data_dir: str, start: dt.datetime =
         F.timestamp_micros(F.unix_micros(begin) + span_us).alias("last_request"),
         (span_us / 1e6).alias("span_s"),
     )
+
+
+def lost_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored listing pages that no site's crawl reaches, why, and how many products are lost with them.
+
+    ``cap`` means that only a site's page cap hides the page; ``no_path`` that no chain of stored pages leads to it.
+    """
+    run = Discovery(spark, data_dir)
+    lost = run.pages.where(F.size("f.item_hrefs") > 0).join(run.listings.select("url"), "url", "left_anti")
+    closure = d.follow_pagination(run.t.start_pages, run.t.sites, run.pages, capped=False)
+    capped = closure.select("url", F.lit("cap").alias("cause")).distinct()
+    known = run.crawl_frontier.select(canonical_url("url").alias("product"), F.lit(True).alias("known")).distinct()
+    products = lost.select("url", F.explode("f.item_urls").alias("product")).where("product is not null")
+    counts = (
+        products.select("url", canonical_url("product").alias("product"))
+        .distinct()
+        .join(known, "product", "left")
+        .groupBy("url")
+        .agg(F.count("*").alias("products"), F.count_if(F.col("known").isNull()).alias("lost_products"))
+    )
+    return lost.select("url").join(capped, "url", "left").join(counts, "url", "left").select(
+        "url",
+        F.coalesce("cause", F.lit("no_path")).alias("cause"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("products", "lost_products")],
+    )
+
+
+def stale_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing pages last fetched before every stored product page they link to: candidates for a new fetch."""
+    run = Discovery(spark, data_dir)
+    fetched = run.store.where(F.length("html") > 0).groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    listed = run.listings.where("stored").select("site_id", "url").distinct()
+    items = run.pages.select("url", F.explode(F.array_distinct("f.item_urls")).alias("item"))
+    times = fetched.select(F.col("url").alias("item"), F.col("fetched_at").alias("item_at"))
+    linked = items.join(times, "item").groupBy("url").agg(F.min("item_at").alias("oldest_product_at"), F.count("*").alias("linked_pages"))
+    return (
+        listed.join(fetched, "url")
+        .join(linked, "url")
+        .where("fetched_at < oldest_product_at")
+        .select("site_id", "url", "fetched_at", "oldest_product_at", "linked_pages")
+    )

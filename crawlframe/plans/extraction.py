@@ -26,11 +26,14 @@ from crawlframe.functions.udfs import resolve_url
 from crawlframe.operators import discovery, records
 from crawlframe.operators.pages import parsed_pages
 from crawlframe.profiles import PROFILES
+from crawlframe.session import output_dir, stash
+from crawlframe.sources import sinks
 from crawlframe.sources.tables import tables
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_pages(tables(spark, data_dir).page_store)
+def _pages(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Every stored page with the named parse fields, by default those that records are built from."""
+    return parsed_pages(tables(spark, data_dir).page_store, list(fields or records.PARSE_FIELDS_FOR_RECORDS))
 
 
 def raw_records(pages: DataFrame) -> DataFrame:
@@ -53,14 +56,14 @@ def extract_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_element_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ``h1`` text inside the first product container, and page-wide."""
-    return _pages(spark, data_dir).select(
+    return _pages(spark, data_dir, "title", "first_h1").select(
         "url", F.col("f.title").alias("scoped_text"), F.col("f.first_h1").alias("page_text")
     )
 
 
 def extract_sibling_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text of the first later sibling ``p`` of the description anchor (a div, or any tag)."""
-    return _pages(spark, data_dir).select(
+    return _pages(spark, data_dir, "description_div", "description_any").select(
         "url",
         F.col("f.description_div").alias("anchor_div_text"),
         F.col("f.description_any").alias("anchor_any_text"),
@@ -71,7 +74,7 @@ def extract_rating_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating word read both ways from the container's first star-rating paragraph."""
     tokens = F.col("f.rating_tokens")
     return (
-        _pages(spark, data_dir)
+        _pages(spark, data_dir, "has_container", "rating_tokens")
         .where(F.col("f.has_container"))
         .select(
             "url",
@@ -98,23 +101,26 @@ def item_links(pages: DataFrame) -> DataFrame:
 
 def extract_item_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product link of every stored page, in page order, resolved to absolute URLs."""
-    return item_links(_pages(spark, data_dir))
+    return item_links(_pages(spark, data_dir, "item_hrefs", "item_urls"))
 
 
 def next_page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one next-page link per stored page, resolved against the page URL."""
-    return discovery.next_page_edges(_pages(spark, data_dir))
+    return discovery.next_page_edges(_pages(spark, data_dir, "next_found", "next_href", "next_url"))
 
 
 def split_malformed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages without a product container become failed pages (stage 'parse')."""
+    """Pages without a product container become failed pages (stage 'parse'), written to the failure files."""
     has = F.col("f.has_container")
-    return _pages(spark, data_dir).select(
+    pages = _pages(spark, data_dir, "has_container").select(
         "url",
         F.when(has, "parse_ok").otherwise("failed").alias("outcome"),
         F.when(~has, "parse").alias("stage"),
         F.when(~has, "missing_container").alias("reason"),
     )
+    split = stash(pages, "split_pages")
+    sinks.write_json(split.where("outcome = 'failed'").drop("outcome"), f"{output_dir(spark, 'split_malformed_pages')}/failures")
+    return split
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,7 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     The shared page parse lists raw hrefs only; resolution runs here, once
     per distinct (page, href), so the other jobs do not pay for it.
     """
-    pages = _pages(spark, data_dir)
+    pages = _pages(spark, data_dir, "anchor_hrefs")
     anchors = (
         pages.select(F.col("url").alias("base"), F.explode("f.anchor_hrefs").alias("href"))
         .dropDuplicates(["base", "href"])
@@ -184,7 +190,8 @@ def store_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_price_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_records(_pages(spark, data_dir)).select("price_text").distinct()
+    pages = _pages(spark, data_dir, "has_container", "price_text")
+    return pages.select(F.when(F.col("f.has_container"), F.col("f.price_text")).alias("price_text")).distinct()
 
 
 def clean_prices_first_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +214,7 @@ def clean_prices_two_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_https_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct resolved product link checked for an absolute https URL."""
-    urls = item_links(_pages(spark, data_dir)).where(F.col("url").isNotNull()).select("url").distinct()
+    urls = item_links(_pages(spark, data_dir, "item_hrefs", "item_urls")).where(F.col("url").isNotNull()).select("url").distinct()
     ok = F.col("url").startswith("https://")
     return urls.select("url", ok.alias("ok"), F.when(~ok, F.lit("product_url:https_url")).alias("violation"))
 
@@ -247,8 +254,11 @@ def validate_non_negative_price(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def split_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's record sent to valid or invalid under the default rules, with a reason."""
-    checked = records.check_records(page_records(_pages(spark, data_dir)), PROFILES["a"])
+    """Each page's record sent to the record or the reject files under the default rules, with a reason."""
+    checked = stash(records.check_records(page_records(_pages(spark, data_dir)), PROFILES["a"]), "split_records")
+    clean, out = F.size("violations") == 0, output_dir(spark, "split_valid_records")
+    sinks.write_records_json(checked.where(clean), f"{out}/records")
+    sinks.write_json(checked.where(~clean).select("url", F.array_join("violations", ";").alias("reason")), f"{out}/errors")
     return checked.select(
         "url",
         F.when(F.size("violations") == 0, "valid").otherwise("invalid").alias("outcome"),

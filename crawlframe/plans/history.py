@@ -100,3 +100,8 @@ FROM (SELECT DISTINCT product_url FROM record_history)
 def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's versions with the period in which they held, to read the catalogue as it stood at any time."""
     return history.product_versions(tables(spark, data_dir).record_history)
+
+
+def shop_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each shop's price level moved from run to run."""
+    return history.shop_price_index(tables(spark, data_dir).record_history)

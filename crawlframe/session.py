@@ -73,9 +73,19 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/crawlframe-output"
 
 
-def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder name for one run of one job (never an existing path)."""
-    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The folder for the outputs of the job ``name``.
+
+    With ``crawlframe.work.dir`` set it is the same in every run, so a repeated run overwrites its outputs and
+    later jobs find them. Otherwise each run gets a folder of its own.
+    """
+    own = "" if spark.conf.get(WORK_DIR_CONF, None) else f"-{uuid.uuid4().hex[:12]}"
+    return f"{work_dir(spark).rstrip('/')}/{name}{own}"
+
+
+def store_additions_dir(spark: SparkSession) -> str | None:
+    """Where jobs add pages to the store and later jobs look for them; none unless ``crawlframe.work.dir`` is set."""
+    return output_dir(spark, "page_store_additions") if spark.conf.get(WORK_DIR_CONF, None) else None
 
 
 _SHIPPED_FLAG = "_crawlframe_shipped"
@@ -111,4 +121,24 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    _stashed(spark).append(path)
     return spark.read.parquet(path)
+
+
+def _stashed(spark: SparkSession) -> list[str]:
+    """The intermediate tables written in this Spark application."""
+    return spark.sparkContext.__dict__.setdefault("_crawlframe_stashed", [])
+
+
+def drop_stashed(spark: SparkSession) -> int:
+    """Delete the intermediate tables of all jobs run so far, and return their number.
+
+    DataFrames that jobs returned may still read them, so call this once their rows are written or collected.
+    """
+    jvm, paths = spark.sparkContext._jvm, _stashed(spark)
+    for path in paths:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    dropped = len(paths)
+    paths.clear()
+    return dropped

@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.session import prepare
+from crawlframe.session import prepare, store_additions_dir
+from crawlframe.sources.sinks import read_page_store
 
 TABLE_COLUMNS = {
     "sites": ["site_id", "host", "profile", "max_pages", "min_gap_s", "retry_on", "user_agent"],
@@ -51,7 +52,8 @@ class CrawlTables:
 
     @cached_property
     def page_store(self) -> DataFrame:
-        return self.read("page_store")
+        """The stored pages, with those that earlier jobs added (see ``session.store_additions_dir``)."""
+        return read_page_store(self.spark, self.read("page_store"), store_additions_dir(self.spark))
 
     @cached_property
     def responses(self) -> DataFrame:

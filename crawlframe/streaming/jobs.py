@@ -23,7 +23,7 @@ from crawlframe.functions.udfs import parse_page
 from crawlframe.operators import fetchlog, records
 from crawlframe.plans.extraction import page_records
 from crawlframe.profiles import PROFILES
-from crawlframe.session import new_output_dir, prepare
+from crawlframe.session import output_dir, prepare
 from crawlframe.sources import sinks
 from crawlframe.sources.tables import tables
 
@@ -84,7 +84,7 @@ def _latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: T
 # --- fetch outcomes ---------------------------------------------------------
 
 
-def _outcome_state(attempts: DataFrame, sites: DataFrame, keep_body: bool) -> DataFrame:
+def _outcome_state(attempts: DataFrame, sites: DataFrame) -> DataFrame:
     """Per-URL aggregate of the attempts seen so far.
 
     Every aggregate is insensitive to arrival order and to repeated rows, so
@@ -96,9 +96,8 @@ def _outcome_state(attempts: DataFrame, sites: DataFrame, keep_body: bool) -> Da
     )
     counted = F.col("attempt") <= last_allowed
     deciding = F.when(counted & (F.col("label") != "retryable"), F.col("attempt"))
-    decided = ["attempt", "status", "label", "requested_at"] + (["body"] if keep_body else [])
     return labelled.groupBy("url").agg(
-        F.min_by(F.struct(*decided), deciding).alias("d"),
+        F.min_by(F.struct("attempt", "status", "label", "requested_at"), deciding).alias("d"),
         F.max_by(F.struct("attempt", "status"), F.when(counted, F.col("attempt"))).alias("last"),
         F.max(F.when(counted, F.col("attempt"))).alias("highest"),
         F.max("requested_at").alias("seen_until"),
@@ -120,9 +119,9 @@ def _outcome_columns(state: DataFrame) -> DataFrame:
 def stream_fetch_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each URL's fetch outcome, kept up to date as attempts arrive in the log."""
     prepare(spark)
-    out_dir = out_dir or new_output_dir(spark, "stream_fetch_outcomes")
+    out_dir = out_dir or output_dir(spark, "stream_fetch_outcomes")
     t = tables(spark, data_dir)
-    state = _outcome_state(read_stream(spark, data_dir, "responses").drop("body"), t.sites, keep_body=False)
+    state = _outcome_state(read_stream(spark, data_dir, "responses").drop("body"), t.sites)
     writer = state.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out_dir}/changes"))
     _run(writer, f"{out_dir}/checkpoint")
     latest = _latest_per_key(spark, f"{out_dir}/changes", ["url"])
@@ -139,15 +138,16 @@ def stream_ingest_fetch_log(spark: SparkSession, data_dir: str, out_dir: str | N
     moved more than the allowed lateness past attempt k's request time: every
     earlier attempt has then arrived. Decided URLs wait in a small pending
     table until then; the rest of the pending table is flushed when the input
-    ends. Stored URLs are never replaced.
+    ends. Stored URLs are never replaced. Neither the state nor the pending table
+    holds a body: those of final attempts are looked up in the log.
     """
     prepare(spark)
-    out_dir = out_dir or new_output_dir(spark, "stream_ingest_fetch_log")
+    out_dir = out_dir or output_dir(spark, "stream_ingest_fetch_log")
     t = tables(spark, data_dir)
     additions = f"{out_dir}/page_store_additions"
     pending_root = f"{out_dir}/pending"
     lateness_us = 3600 * 1_000_000
-    state = _outcome_state(read_stream(spark, data_dir, "responses"), t.sites, keep_body=True)
+    state = _outcome_state(read_stream(spark, data_dir, "responses").drop("body"), t.sites)
 
     def pending_of(batch_id: int) -> DataFrame | None:
         if batch_id < 0:
@@ -164,11 +164,10 @@ def stream_ingest_fetch_log(spark: SparkSession, data_dir: str, out_dir: str | N
         if added is not None:
             own = F.col("_metadata.file_path").contains(f"/{name}/")
             store = store.union(added.where(~own).select("url"))
-        fresh = rows.join(store, "url", "left_anti").select(
-            "url",
-            F.coalesce(F.make_valid_utf8(F.col("d.body").cast("string")), F.lit("")).alias("html"),
-            F.col("d.requested_at").alias("fetched_at"),
-        )
+        won = rows.join(store, "url", "left_anti").select("url", F.lit("ok").alias("outcome"), F.col("d.attempt").alias("attempts_used"))
+        # The log is listed anew, as it may have grown since the stream began.
+        log = tables(spark, data_dir).responses
+        fresh = fetchlog.responses_to_pages(log, won).select("url", "html", "fetched_at")
         fresh.checkpoint(eager=True).write.mode("overwrite").parquet(f"{additions}/{name}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -225,7 +224,7 @@ def stream_request_gap_audit(spark: SparkSession, data_dir: str, out_dir: str |
     place between the requests it came between.
     """
     prepare(spark)
-    out_dir = out_dir or new_output_dir(spark, "stream_request_gap_audit")
+    out_dir = out_dir or output_dir(spark, "stream_request_gap_audit")
     t = tables(spark, data_dir)
     attempts = (
         read_stream(spark, data_dir, "responses")
@@ -242,7 +241,7 @@ def stream_request_gap_audit(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_host_request_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Requests, successes, failures and throttling per host in ten-minute windows."""
     prepare(spark)
-    out_dir = out_dir or new_output_dir(spark, "stream_host_request_windows")
+    out_dir = out_dir or output_dir(spark, "stream_host_request_windows")
     attempts = (
         read_stream(spark, data_dir, "responses")
         .drop("body")
@@ -273,11 +272,11 @@ def stream_extract_records(spark: SparkSession, data_dir: str, out_dir: str | No
     and invalid sinks.
     """
     prepare(spark)
-    out_dir = out_dir or new_output_dir(spark, "stream_extract_records")
+    out_dir = out_dir or output_dir(spark, "stream_extract_records")
     pages = read_stream(spark, data_dir, "page_store").where(F.length("html") > 0)
     parsed = pages.select(
         "url", "fetched_at", F.xxhash64("html").alias("_h"), parse_page("url", "html").alias("f")
-    )
+    ).withColumn("f", records.record_parse(F.col("f")))  # the state keeps no link lists
     winners = parsed.groupBy("url").agg(
         F.min_by(F.struct("fetched_at", "f"), F.struct("fetched_at", "_h")).alias("p")
     )

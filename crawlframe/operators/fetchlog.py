@@ -55,18 +55,18 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def host_policies(sites: DataFrame) -> DataFrame:
-    """``host, policy, min_gap_s`` per site: the site's retry policy (null means
+    """``host, profile, policy, min_gap_s`` per site: its rule preset, its retry policy (null means
     ``any`` for profile a and ``transient`` otherwise) and its request gap."""
     policy = F.coalesce(F.col("retry_on"), F.when(F.col("profile") == "a", "any").otherwise("transient"))
     settings = F.struct(
-        policy.alias("policy"), F.coalesce("min_gap_s", F.lit(DEFAULT_MIN_GAP_S)).alias("min_gap_s")
+        "profile", policy.alias("policy"), F.coalesce("min_gap_s", F.lit(DEFAULT_MIN_GAP_S)).alias("min_gap_s")
     )
     # One row per host (the site with the smallest id), so that a host named by
     # two sites cannot duplicate the log rows joined to it.
     return (
         sites.groupBy("host")
         .agg(F.min_by(settings, "site_id").alias("s"))
-        .select("host", "s.policy", "s.min_gap_s")
+        .select("host", "s.profile", "s.policy", "s.min_gap_s")
     )
 
 
@@ -74,6 +74,8 @@ def with_host(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Adds ``host`` and the host's site settings; unknown hosts get the defaults."""
     hosted = df.withColumn("host", host_of("url"))
     return hosted.join(host_policies(sites), "host", "left").withColumn(
+        "profile", F.coalesce("profile", F.lit("a"))
+    ).withColumn(
         "policy", F.coalesce("policy", F.lit("any"))
     ).withColumn("min_gap_s", F.coalesce("min_gap_s", F.lit(DEFAULT_MIN_GAP_S)))
 

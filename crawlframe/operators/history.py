@@ -52,6 +52,20 @@ def price_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def last_price_before(pages: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds to ``pages`` (one row per ``url``, with ``fetched_at``) the latest run recorded before each page's fetch.
+
+    ``recorded_at`` is that run and ``old_price`` its price; both are null for a page without an earlier record.
+    """
+    times = pages.select("url", "fetched_at")
+    runs = history.select(F.col("product_url").alias("url"), "run_started_at", "price_gbp")
+    earlier = times.join(runs, "url").where(F.col("run_started_at") < F.col("fetched_at"))
+    last = earlier.groupBy("url").agg(
+        F.max("run_started_at").alias("recorded_at"), F.max_by("price_gbp", "run_started_at").alias("old_price")
+    )
+    return pages.join(last, "url", "left")
+
+
 def price_range(history: DataFrame) -> DataFrame:
     """Per product: lowest, highest and latest price, runs, first and last run."""
     return (

@@ -82,6 +82,15 @@ def record_fields(f: Column, profile: Profile) -> dict[str, Column]:
     return fields
 
 
+def page_price(f: Column, profile: Column) -> Column:
+    """The price in pounds of one page under the preset that ``profile`` names."""
+    prices = [
+        F.when(profile == name, PRICE_RULES[preset.price_rule](record_fields(f, preset)["price_text"]))
+        for name, preset in PROFILES.items()
+    ]
+    return F.coalesce(*prices)
+
+
 def build_records(
     pages: DataFrame, profile: Profile, url: str = "url", source_page: str = "source_page", time: str = "fetched_at"
 ) -> DataFrame:

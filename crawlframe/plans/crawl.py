@@ -38,10 +38,13 @@ FAILURE_COLUMNS = ["site_id", "url", "stage", "reason"]
 class CrawlRun:
     """One run over every site of a dataset; DataFrames are built lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_start: dt.datetime = RUN_START):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, run_start: dt.datetime = RUN_START, disc: Discovery | None = None
+    ):
+        """``disc``, when given, is the discovery state to run on, with pages of its own."""
         self.spark = spark
         self.run_start = run_start
-        self.disc = Discovery(spark, data_dir)
+        self.disc = disc or Discovery(spark, data_dir)
         self.t = self.disc.t
         self.outcomes = fetchlog.resolve_attempts(self.t.responses, self.t.sites)
         self._detail = None

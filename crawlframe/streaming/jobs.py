@@ -13,6 +13,8 @@ present when it starts, in micro-batches, then stops.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,10 @@ from pyspark.sql import types as T
 
 from crawlframe.functions.columns import host_of
 from crawlframe.functions.udfs import parse_page
-from crawlframe.operators import fetchlog, records
+from crawlframe.operators import fetchlog, history, records
 from crawlframe.plans.extraction import page_records
 from crawlframe.profiles import PROFILES
-from crawlframe.session import output_dir, prepare
+from crawlframe.session import output_dir, prepare, store_additions_dir
 from crawlframe.sources import sinks
 from crawlframe.sources.tables import tables
 
@@ -84,9 +86,11 @@ def _latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: T
 # --- fetch outcomes ---------------------------------------------------------
 
 
-def _outcome_state(attempts: DataFrame, sites: DataFrame) -> DataFrame:
+def _outcome_state(attempts: DataFrame, sites: DataFrame, priced: bool = False) -> DataFrame:
     """Per-URL aggregate of the attempts seen so far.
 
+    With ``priced``, attempts carry their page's parse ``f``, and the deciding one keeps the price found there.
+
     Every aggregate is insensitive to arrival order and to repeated rows, so
     the state after the whole log equals the batch result.
     """
@@ -94,10 +98,12 @@ def _outcome_state(attempts: DataFrame, sites: DataFrame) -> DataFrame:
     labelled = fetchlog.with_host(attempts, sites).withColumn(
         "label", fetchlog.label_attempt(F.col("status"), F.col("policy"))
     )
+    if priced:
+        labelled = labelled.withColumn("price", records.page_price(F.col("f"), F.col("profile")))
     counted = F.col("attempt") <= last_allowed
     deciding = F.when(counted & (F.col("label") != "retryable"), F.col("attempt"))
     return labelled.groupBy("url").agg(
-        F.min_by(F.struct("attempt", "status", "label", "requested_at"), deciding).alias("d"),
+        F.min_by(F.struct("attempt", "status", "label", "requested_at", *(["price"] if priced else [])), deciding).alias("d"),
         F.max_by(F.struct("attempt", "status"), F.when(counted, F.col("attempt"))).alias("last"),
         F.max(F.when(counted, F.col("attempt"))).alias("highest"),
         F.max("requested_at").alias("seen_until"),
@@ -144,7 +150,9 @@ def stream_ingest_fetch_log(spark: SparkSession, data_dir: str, out_dir: str | N
     prepare(spark)
     out_dir = out_dir or output_dir(spark, "stream_ingest_fetch_log")
     t = tables(spark, data_dir)
-    additions = f"{out_dir}/page_store_additions"
+    # Other jobs add pages to the same folder; this stream's part of it is named for its own output folder.
+    all_additions = store_additions_dir(spark) or f"{out_dir}/page_store_additions"
+    additions = f"{all_additions}/stream-{uuid.uuid5(uuid.NAMESPACE_URL, out_dir).hex[:12]}"
     pending_root = f"{out_dir}/pending"
     lateness_us = 3600 * 1_000_000
     state = _outcome_state(read_stream(spark, data_dir, "responses").drop("body"), t.sites)
@@ -159,10 +167,10 @@ def stream_ingest_fetch_log(spark: SparkSession, data_dir: str, out_dir: str | N
 
     def store_rows(rows: DataFrame, name: str) -> None:
         # A repeated batch overwrites its own folder, so what that folder holds does not count as stored.
-        store = t.page_store.select("url")
-        added = _read_additions(spark, additions)
+        store = t.read("page_store").select("url")
+        added = _read_additions(spark, all_additions)
         if added is not None:
-            own = F.col("_metadata.file_path").contains(f"/{name}/")
+            own = F.col("_metadata.file_path").contains(f"{additions.rsplit('/', 1)[1]}/{name}/")
             store = store.union(added.where(~own).select("url"))
         won = rows.join(store, "url", "left_anti").select("url", F.lit("ok").alias("outcome"), F.col("d.attempt").alias("attempts_used"))
         # The log is listed anew, as it may have grown since the stream began.
@@ -212,6 +220,37 @@ def _last_batch_id(spark: SparkSession, root: str) -> int | None:
     return ids
 
 
+# --- prices --------------------------------------------------------------------
+
+
+def stream_price_watch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Products whose fetched page has another price than the last one recorded before the fetch.
+
+    Each response is parsed as it arrives and only its price stays in the state. Every micro-batch writes a row for each
+    URL decided in it, with null prices where there is nothing to compare, so that a late attempt that changes a
+    URL's outcome also takes back what was reported for it.
+    """
+    prepare(spark)
+    out_dir = out_dir or output_dir(spark, "stream_price_watch")
+    t = tables(spark, data_dir)
+    html = F.coalesce(F.make_valid_utf8(F.col("body").cast("string")), F.lit(""))
+    parsed = read_stream(spark, data_dir, "responses").withColumn("f", parse_page("url", html)).drop("body")
+    state = _outcome_state(parsed, t.sites, priced=True)
+    write = _batch_writer(f"{out_dir}/reports")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        decided = batch.where(F.col("d").isNotNull()).select(
+            "url", F.col("d.requested_at").alias("fetched_at"), F.when(F.col("d.label") == "ok", F.col("d.price")).alias("new_price")
+        )
+        write(history.last_price_before(decided, t.record_history), batch_id)
+
+    _run(state.writeStream.outputMode("update").foreachBatch(on_batch), f"{out_dir}/checkpoint")
+    latest = _latest_per_key(spark, f"{out_dir}/reports", ["url"])
+    return latest.where(F.col("old_price") != F.col("new_price")).select(
+        "url", "fetched_at", "recorded_at", "old_price", "new_price", (F.col("new_price") - F.col("old_price")).alias("change")
+    )
+
+
 # --- request gaps and host windows ----------------------------------------------
 
 

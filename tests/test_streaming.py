@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, duckdb_result
@@ -45,3 +48,33 @@ def test_extract_stream_equals_batch(spark, data):
     split = extraction.split_valid_records(spark, data)
     raw = extraction.extract_raw_records(spark, data).select("url", "title", "price_text")
     _same(streamed, split.join(raw, "url").select(*streamed.columns))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_fetch_outcomes,
+        jobs.stream_ingest_fetch_log,
+        jobs.stream_price_watch,
+        jobs.stream_request_gap_audit,
+        jobs.stream_host_request_windows,
+        jobs.stream_extract_records,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_restarts_and_new_files_give_the_result_of_one_run(spark, sf_small, tmp_path, job):
+    """The table arrives in three files; the stream is stopped after two, started again, and once more with nothing new."""
+    name = "page_store" if job is jobs.stream_extract_records else "responses"
+    for file in os.listdir(sf_small):
+        if file != f"{name}.parquet":
+            os.symlink(os.path.join(sf_small, file), tmp_path / file)
+    whole = pq.read_table(os.path.join(sf_small, f"{name}.parquet"))
+    folder = tmp_path / f"{name}.parquet"
+    folder.mkdir()
+    size = -(-len(whole) // 3)
+    for part in range(3):
+        pq.write_table(whole.slice(part * size, size), folder / f"part-{part}.parquet")
+        if part:
+            streamed = job(spark, str(tmp_path), str(tmp_path / "out"))
+    streamed = job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(streamed, job(spark, sf_small).toPandas())

@@ -13,7 +13,9 @@ import pytest
 
 from crawlframe.operators.history import shop_price_index
 from crawlframe.plans import crawl, discovery, extraction, storage
+from crawlframe.plans.saved_pages import crawl_with_saved_pages
 from crawlframe.session import WORK_DIR_CONF, drop_stashed, stash
+from crawlframe.streaming.jobs import stream_price_watch
 
 A, B = "https://a.example", "https://b.example"
 DAY = {n: dt.datetime(2026, 3, n, tzinfo=dt.timezone.utc) for n in (1, 2, 5)}
@@ -211,3 +213,47 @@ def test_intermediate_tables_can_be_dropped(spark):
     folder = kept.inputFiles()[0].rsplit("/", 1)[0].removeprefix("file:")
     files = spark.sparkContext._jvm.java.io.File(folder.replace("//", "/"))
     assert files.exists() and drop_stashed(spark) > 0 and not files.exists()
+
+
+@pytest.fixture(scope="module")
+def scattered_shops(spark, shops, tmp_path_factory) -> str:
+    """The two shops with a listing page that is only in the old cache and a product page that is only in the log."""
+    folder = str(tmp_path_factory.mktemp("scattered-shops"))
+    pages = [(f"{A}/q", 1, DAY[5], 200, product("Vase", "£2").encode()), (f"{A}/p1", 1, DAY[5], 200, product("Lamp", "£4").encode())]
+    new = {
+        "page_store": [row for row in PAGES if row[0] != f"{A}/l2"],
+        "cache_files": [(f"a.example/books/{digest(f'{A}/l2')[:16]}.html", listing("/q"))],
+        "responses": [*pages, (f"{A}/old", 1, DAY[5], 200, b"<p>no price"), pages[1]],
+    }
+    for name in ("sites", "start_pages", "page_store", "responses", "cache_files", "url_additions", "record_history"):
+        table = spark.read.parquet(f"{shops}/{name}.parquet")
+        table = spark.createDataFrame(new[name], table.schema) if name in new else table
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_saved_pages_extend_the_crawl_and_stay_saved(spark, scattered_shops, out_dir):
+    def run() -> list[tuple]:
+        rows = crawl_with_saved_pages(spark, scattered_shops, f"{out_dir}/run", f"{out_dir}/additions")
+        return sorted(map(tuple, rows.select("url", "page_from", "outcome", "reason", "price_gbp").collect()))
+
+    def expected(vase_from: str) -> list[tuple]:
+        return [
+            (f"{A}/extra", None, "failed", "not_fetched", None),
+            (f"{A}/missing", None, "failed", "not_fetched", None),
+            (f"{A}/p1", "store", "valid", None, 4.5),
+            (f"{A}/p2", "store", "failed", "missing_container", None),
+            (f"{A}/q", vase_from, "valid", None, 2.0),
+            (f"{B}/x", "store", "invalid", "price_gbp:at_least_0", -3.0),
+        ]
+
+    assert run() == expected("log")
+    assert run() == expected("store")
+    assert spark.read.json(f"{out_dir}/run/records").count() == 2
+    added = [r.url for r in spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/additions").collect()]
+    assert added.count(f"{A}/l2") == added.count(f"{A}/q") == 1 and f"{A}/p1" not in added
+
+
+def test_price_watch(spark, scattered_shops):
+    found = stream_price_watch(spark, scattered_shops).select("url", "old_price", "new_price", "change")
+    assert [tuple(r) for r in found.collect()] == [(f"{A}/p1", 9.0, 4.0, -5.0)]

@@ -18,7 +18,7 @@ SECTION_ENDS = r"(?<=\n\s{0,20}\n)(?=\S)"
 PARAGRAPH_ENDS = r"(?<=\n)"
 SENTENCE_ENDS = r"(?<=[.!?。！？]\s)"
 EIGHT_WORDS = r"\s*+(?:\S++\s*+){1,8}+|\s++"
-# Hex digits kept of each leaf's hash; the levels above keep all 64.
+# Hex digits of each leaf's hash in a fingerprint's list, which serves likeness only; the tree is built from all 64.
 LEAF_DIGITS = 8
 # Ranges of document ids for each shuffle partition, so that partitions fill evenly.
 RANGES_PER_PARTITION = 4
@@ -28,7 +28,7 @@ def _leaves(paragraph: Column) -> Column:
     pieces = F.flatten(
         F.transform(F.split(paragraph, SENTENCE_ENDS), lambda s: F.regexp_extract_all(s, F.lit(EIGHT_WORDS), F.lit(0)))
     )
-    return F.transform(pieces, lambda piece: F.substring(F.sha2(piece, 256), 1, LEAF_DIGITS))
+    return F.transform(pieces, lambda piece: F.sha2(piece, 256))
 
 
 def merkle_tree(text: Column) -> Column:
@@ -50,13 +50,13 @@ def section_hashes(tree: Column) -> Column:
 
 
 def fingerprint(tree: Column) -> Column:
-    """The tree as text: the root's hash, a colon, and the leaf hashes in order."""
-    leaves = F.array_join(F.flatten(F.flatten(tree)), "")
+    """The tree as text: the root's hash, a colon, and the shortened leaf hashes in order."""
+    leaves = F.array_join(F.transform(F.flatten(F.flatten(tree)), lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)), "")
     return F.concat(F.sha2(F.array_join(section_hashes(tree), ""), 256), F.lit(":"), leaves)
 
 
 def leaf_set(print_: Column) -> Column:
-    """The distinct leaf hashes in a fingerprint."""
+    """The distinct shortened leaf hashes in a fingerprint."""
     return F.array_distinct(F.regexp_extract_all(F.substring_index(print_, ":", -1), F.lit(f".{{{LEAF_DIGITS}}}"), F.lit(0)))
 
 

@@ -13,6 +13,13 @@ def test_equal_texts_only_share_a_fingerprint(odd_docs, no_docs):
     assert add_fingerprints(no_docs, "text", "print").count() == 0
 
 
+def test_texts_whose_leaf_hashes_begin_alike_differ(spark):
+    # Made up for the test: the SHA-256 hashes of the two orders share their first eight digits.
+    orders = ["Order 32344 shipped", "Order 67865 shipped"]
+    docs = spark.createDataFrame([(before + order,) for before in ("", "Dear customer.\n") for order in orders], "text string")
+    assert len({r.print for r in add_fingerprints(docs, "text", "print").collect()}) == 4
+
+
 def test_edits_are_located(spark):
     before = "one two three.\nfour five six.\n\nseven eight nine.\nten eleven twelve."
     after = before.replace("eight", "8")

@@ -1,11 +1,23 @@
-"""Edit distance between lines: the index keys that find near lines, and the exact check."""
+"""Edit distance between lines, in letters and in words: the index keys that find near lines, and the exact checks."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import xxhash
 
+# A word is a run without blanks. Letters of scripts that put no blanks between words count as words of their own.
+A_WORD = re.compile("[\u0e00-\u0eff\u2e80-\U0010ffff]|[^\0- \u0e00-\u0eff\u2e80-\U0010ffff]+")
+# One word in so many may differ between near lines.
+WORDS_PER_EDIT = 10
+# Words in an index key.
+GRAM = 4
+# Fewest and most words of the longer of two near lines, and the words in a row that they share at least.
+SHARED_RUNS = ((10, 19, 5), (20, 39, 6), (40, 2**31, 8))
+BASE = 0x9E3779B97F4A7C15
+
 def _key(length: int, segment: int, piece: str) -> int:
     """A signed 64-bit key for a segment of lines of one length."""
     return xxhash.xxh64_intdigest(piece.encode("utf-8", "surrogatepass"), length * 16 + segment) - 2**63
@@ -69,3 +81,72 @@ def within(a: str, b: str, most: int) -> bool:
                 cells |= before[k - 1] | before[k - 1] >> 1 | reached[k - 1] << 1
             reached.append(cells & full)
     return bool(reached[most] >> len(a) - len(b) + most & 1)
+
+
+def word_keys(text: str) -> tuple[np.ndarray, ...]:
+    """Index keys of all lines of ``text``: line number, key, words in the line, first and last place of the key in it.
+
+    Lines with at most one edited word in ``WORDS_PER_EDIT`` share a run of words. Of the keys in each window as long as that
+    run the smallest is taken, so both lines have it, wherever the run stands.
+    """
+    codes = np.frombuffer((text + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
+    blank, alone = codes <= 32, (codes >= 0x2E80) | (codes >= 0xE00) & (codes < 0xF00)
+    opens = ~blank
+    opens[1:] &= blank[:-1] | alone[1:] | alone[:-1]
+    starts = np.flatnonzero(opens)
+    if len(starts) < GRAM:
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    # A word's letters weigh powers of an odd number, which has an inverse modulo 2**64; that takes out where the word starts.
+    powers, inverses = (np.cumprod(np.full(len(codes), x, np.uint64)) for x in (BASE, pow(BASE, -1, 2**64)))
+    hashes = np.add.reduceat(np.where(blank, np.uint64(0), codes * powers), starts) * inverses[starts]
+    hashes ^= hashes >> np.uint64(29)
+    line = np.cumsum(codes == 10)[starts]
+    sizes = np.bincount(line)
+    begins = np.cumsum(sizes) - sizes
+    grams = np.zeros(len(hashes) - GRAM + 1, np.uint64)
+    for i in range(GRAM):
+        grams = grams * np.uint64(0xBF58476D1CE4E5B9) + hashes[i : len(grams) + i]
+    grams = (grams ^ grams >> np.uint64(31)) * np.uint64(BASE) >> np.uint64(33)
+    words = sizes[line]
+    taken = np.zeros(len(grams), bool)
+    for fewest, most, run in SHARED_RUNS:
+        window = run - GRAM + 1
+        n = len(grams) - window + 1
+        if n < 1:
+            continue
+        least = np.min([grams[i : n + i] for i in range(window)], axis=0)
+        whole = (line[:n] == line[run - 1 :]) & (words[:n] >= fewest - fewest // WORDS_PER_EDIT) & (words[:n] <= most)
+        for i in range(window):
+            taken[i : n + i] |= whole & (grams[i : n + i] == least)
+    at = np.flatnonzero(taken)
+    both = line[at] << 31 | grams[at].astype(np.int64)
+    order = np.argsort(both, kind="stable")
+    at, both = at[order], both[order]
+    new = np.flatnonzero(np.diff(both, prepend=-1))
+    ends = np.append(new[1:], len(at))[: len(new)] - 1
+    first, last = at[new], at[ends]
+    return line[first], both[new] & 2**31 - 1, words[first], first - begins[line[first]], last - begins[line[first]]
+
+
+def words_within(a: str, b: str) -> bool:
+    """Whether at most one word in ``WORDS_PER_EDIT`` of the longer line must be inserted, deleted or replaced to get the other.
+
+    Bit-parallel: the differences along a column of the distance table are the bits of two numbers.
+    """
+    one, other = A_WORD.findall(a), A_WORD.findall(b)
+    most = max(len(one), len(other)) // WORDS_PER_EDIT
+    if abs(len(one) - len(other)) > most:
+        return False
+    places: dict[str, int] = {}
+    for i, word in enumerate(one):
+        places[word] = places.get(word, 0) | 1 << i
+    full, top, edits = (1 << len(one)) - 1, 1 << len(one) >> 1, len(one)
+    up, down = full, 0
+    for word in other:
+        same = places.get(word, 0)
+        level = ((same & up) + up ^ up) | same | down
+        right_up, right_down = down | ~(level | up) & full, up & level
+        edits += bool(right_up & top) - bool(right_down & top)
+        right_up, right_down = right_up << 1 | 1, right_down << 1
+        up, down = (right_down | ~(level | right_up)) & full, right_up & level & full
+    return edits <= most

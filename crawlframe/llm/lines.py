@@ -1,8 +1,16 @@
-"""Removes lines that occur elsewhere, exactly or within a few edits: a segment-partition edit join.
+"""Removes lines that occur elsewhere, exactly or nearly.
 
-A line within ``most_edits`` edits of another keeps at least one of the other's ``most_edits`` + 1 segments
+Two lines are near if they are within ``most_edits`` edits of letters, or if at most one word in ten differs. So the
+edits allowed grow with the line's length.
+
+Letters: a line within ``most_edits`` edits of another keeps at least one of the other's ``most_edits`` + 1 segments
 whole. So each distinct line is filed under its segments and looked up by those that a near line could have. Pairs found
-this way are compared by their letters' parities in the join itself, then by edit distance on the texts.
+this way are compared by their letters' parities in the join itself, then by edit distance on the texts. Long lines need
+no such keys, as the words allowed to differ cover these edits.
+
+Words: near lines share a run of words, and so an index key taken from it. First each line is compared with the earliest line under
+each of its keys, which settles large groups of near copies. Only lines that stay unsettled are compared with all others.
+
 The first occurrence of a line stays, in order of document id and place; later ones go, and so do
 lines with a near line that occurs earlier.
 """
@@ -15,10 +23,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlframe.llm.edits import own_keys, probe_keys, within
+from crawlframe.llm.edits import WORDS_PER_EDIT, own_keys, probe_keys, within, word_keys, words_within
 from crawlframe.llm.tables import read_table
 from crawlframe.session import stash
 
@@ -28,6 +36,10 @@ FEWEST_LETTERS = 20
 BLANKS = " \t\r"
 LINE_HASH_SEED = 42
 
+# Letters of text that are indexed by words at a time.
+CHUNK = 300_000
+
+WORD_KEYS = "doc_id long, line long, key int, words int, first int, last int"
 LINES = "doc_id long, copy long, place int, line long, letters long, own array<long>, probes array<long>"
 
 
@@ -50,6 +62,12 @@ def letter_parities(text: str, starts: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, starts).view(np.int64)
 
 
+def line_hash(line: str) -> int:
+    """Equal to Spark's ``xxhash64`` of the line."""
+    number = xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), LINE_HASH_SEED)
+    return number - 2**64 * (number >= 2**63)
+
+
 def list_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """One row for each line of ``FEWEST_LETTERS`` or more: where it is, its hash, parities and index keys."""
 
@@ -62,9 +80,10 @@ def list_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
                 for place, (line, letters) in enumerate(zip(lines, letter_parities(text, starts).tolist())):
                     line = line.strip(BLANKS)
                     if len(line) >= FEWEST_LETTERS:
-                        number = xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), LINE_HASH_SEED)
-                        number -= 2**64 * (number >= 2**63)
-                        values = (doc_id, copy, place, number, letters, own_keys(line, most_edits), probe_keys(line, most_edits))
+                        # An edit of a letter edits three words at most.
+                        short = len(line.split()) < 3 * most_edits * WORDS_PER_EDIT
+                        keys = (own_keys(line, most_edits), probe_keys(line, most_edits)) if short else ([], [])
+                        values = (doc_id, copy, place, line_hash(line), letters, *keys)
                         for column, value in zip(rows, values):
                             column.append(value)
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
@@ -74,16 +93,74 @@ def list_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), _copy().alias("copy"), _text().alias("text")).mapInArrow(split, LINES)
 
 
-def near_lines(docs: DataFrame, lines: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
-    """Pairs (a, b) of the hashes of different lines within ``most_edits`` edits of each other."""
-    distinct = lines.groupBy("line", "letters").agg(F.first("own").alias("own"), F.first("probes").alias("probes"))
+def list_word_keys(docs: DataFrame) -> DataFrame:
+    """The word keys of each line of ``FEWEST_LETTERS`` or more; each task lists a line once."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        ids: list[int | None] = []
+        hashes: list[int] = []
+        lines: list[str] = []
+
+        def flush() -> pa.RecordBatch:
+            line, key, words, first, last = word_keys("\n".join(lines))
+            columns = [pa.array(x, pa.int64()).take(pa.array(line)) for x in (ids, hashes)]
+            columns += [pa.array(x.astype(np.int32)) for x in (key, words, first, last)]
+            for x in (ids, hashes, lines):
+                x.clear()
+            return pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "words", "first", "last"])
+
+        size = 0
+        for batch in batches:
+            for doc_id, text in zip(*[column.to_pylist() for column in batch.columns]):
+                for line in text.split("\n"):
+                    line = line.strip(BLANKS)
+                    if len(line) >= FEWEST_LETTERS and (number := line_hash(line)) not in seen:
+                        seen.add(number)
+                        ids.append(doc_id)
+                        hashes.append(number)
+                        lines.append(line)
+                        size += len(line)
+                        if size >= CHUNK:
+                            yield flush()
+                            size = 0
+        if lines:
+            yield flush()
+
+    return docs.select(F.col("doc_id").cast("long"), _text().alias("text")).mapInArrow(index, WORD_KEYS)
+
+
+def _letter_pairs(lines: DataFrame, most_edits: int) -> DataFrame:
+    """Pairs (a, b) of lines that may be within ``most_edits`` edits of letters."""
+    distinct = lines.filter(F.size("own") > 0).groupBy("line", "letters").agg(F.first("own").alias("own"), F.first("probes").alias("probes"))
     distinct = stash(distinct, "distinct-lines")
     filed = distinct.select(F.explode("own").alias("key"), F.col("line").alias("a"), F.col("letters").alias("a_letters"))
     sought = distinct.select(F.explode("probes").alias("key"), F.col("line").alias("b"), F.col("letters").alias("b_letters"))
     alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * most_edits
-    pairs = filed.join(sought, "key").filter((F.col("a") != F.col("b")) & alike)
-    pairs = stash(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    return filed.join(sought, "key").filter((F.col("a") != F.col("b")) & alike).select("a", "b")
+
+
+def _shared_word_keys(docs: DataFrame) -> DataFrame:
+    """Word keys that several lines have, with the number of their rows, and ``near``: the key's earliest line, if it may be near."""
+    one_key = Window.partitionBy("key")
+    early = F.min(F.struct("doc_id", "line", "words", "first", "last")).over(one_key)
+    found = list_word_keys(docs).withColumns({"early": early, "least": F.min("line").over(one_key), "most": F.max("line").over(one_key), "rows": F.count("*").over(one_key)})
+    found = found.filter("least != most").withColumn("own", F.struct("line", "words", "first", "last"))
+    near = F.when((F.col("line") != F.col("early.line")) & _close("own", "early"), F.col("early.line"))
+    # Where a key has two rows, the comparison with the earliest is the only one.
+    return stash(found.select("key", "own", "rows", near.alias("near")).filter("rows > 2 or near is not null"), "shared-word-keys")
+
+
+def _close(one: str, other: str) -> Column:
+    """Whether few enough word edits can bring the lines to one length and the key to one place."""
+    a, b = ({k: F.col(f"{side}.{k}") for k in ("words", "first", "last")} for side in (one, other))
+    most = F.floor(F.greatest(a["words"], b["words"]) / WORDS_PER_EDIT)
+    return (F.abs(a["words"] - b["words"]) <= most) & (a["first"] - b["last"] <= most) & (b["first"] - a["last"] <= most)
+
 
+def near_lines(docs: DataFrame, pairs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
+    """Those of the ``pairs`` (a, b) of line hashes whose lines are near each other, each once with a < b."""
+    pairs = stash(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = docs.select(F.explode(F.split(_text(), "\n")).alias("text")).select(F.btrim("text", F.lit(BLANKS)).alias("text"))
     texts = texts.filter(F.length("text") >= FEWEST_LETTERS).withColumn("line", F.xxhash64("text"))
@@ -91,25 +168,37 @@ def near_lines(docs: DataFrame, lines: DataFrame, most_edits: int = MOST_EDITS)
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within(x, y, most_edits) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([within(x, y, most_edits) or words_within(x, y) for x, y in zip(a, b)], dtype=bool)
 
     one, other = found.toDF("a", "a_text"), found.toDF("b", "b_text")
-    return pairs.join(one, "a").join(other, "b").filter(near("a_text", "b_text")).select("a", "b")
+    return stash(pairs.join(one, "a").join(other, "b").filter(near("a_text", "b_text")).select("a", "b"), "near-lines")
+
+
+def _earlier_near(links: DataFrame, firsts: DataFrame) -> DataFrame:
+    """For each line with a near line that occurs earlier, where the earliest of these in ``links`` stands."""
+    both = links.union(links.select("b", "a")).toDF("line", "other")
+    found = both.join(firsts.select(F.col("line").alias("other"), F.col("first").alias("near_first")), "other")
+    return found.join(firsts, "line").filter("near_first < first").groupBy("line").agg(F.min("near_first").alias("near_first"))
 
 
 def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """For each document with lines to remove: ``doc_id``, ``copy``, ``removed`` (places from 0), ``copied_from``.
 
-    ``copied_from`` lists the documents where the lines occur first. Null and empty texts have no lines. Rows that are equal
+    ``copied_from`` lists the documents where the lines, or lines near them, occur earlier. Null and empty texts have no lines. Rows that are equal
     in id and text count as one document.
     """
     lines = stash(list_lines(docs.select("doc_id", "text"), most_edits), "lines")
     here = F.struct("doc_id", "copy", "place")
     firsts = stash(lines.groupBy("line").agg(F.min(here).alias("first"), F.count("*").alias("times")), "first-lines")
-    links = stash(near_lines(docs, lines, most_edits), "near-lines")
-    both = links.union(links.select("b", "a")).toDF("line", "other")
-    earlier = both.join(firsts.select(F.col("line").alias("other"), "first"), "other").groupBy("line").agg(F.min("first").alias("near_first"))
-    sources = firsts.join(earlier, "line", "left").filter("times > 1 or near_first < first")
+    keys = _shared_word_keys(docs)
+    pairs = _letter_pairs(lines, most_edits).union(keys.filter("near is not null").select("own.line", "near"))
+    settled = stash(_earlier_near(near_lines(docs, pairs, most_edits), firsts), "settled-lines")
+    rest = keys.filter("rows > 2").select("key", F.col("own").alias("x"))
+    unsettled = rest.withColumn("line", F.col("x.line")).join(settled, "line", "left_anti").select("key", "x")
+    others = unsettled.join(rest.withColumnRenamed("x", "y"), "key").filter((F.col("x.line") != F.col("y.line")) & _close("x", "y"))
+    late_found = _earlier_near(near_lines(docs, others.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")), most_edits), firsts)
+    earlier = settled.union(late_found).groupBy("line").agg(F.min("near_first").alias("near_first"))
+    sources = firsts.join(earlier, "line", "left").filter("times > 1 or near_first is not null")
     # Written down, so that the join below stands alone and Spark can split the rows of a very common line.
     sources = stash(sources.select("line", F.least("first", "near_first").alias("source")), "line-sources")
     late = lines.select("line", "doc_id", "copy", "place").join(sources, "line").filter(here != F.col("source"))

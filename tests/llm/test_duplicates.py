@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from crawlframe.llm.components import connected_components
-from crawlframe.llm.edits import own_keys, probe_keys, within
+from crawlframe.llm.edits import own_keys, probe_keys, within, word_keys, words_within
 from crawlframe.llm.lines import remove_repeated_lines
 from crawlframe.llm.simhash import fingerprint, group_near_duplicates, keep_one_of_each, shard_links
 
@@ -63,7 +63,7 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert fingerprint(None) == fingerprint(" \n") == 0
 
 
-def distance(a: str, b: str) -> int:
+def distance(a: str | list[str], b: str | list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         new = [i]
@@ -86,6 +86,33 @@ def test_edit_check_and_index_keys_against_the_full_table():
             assert not near or {*own_keys(short, most)} & {*probe_keys(long, most)}
 
 
+def test_word_edit_check_and_index_keys_against_the_full_table():
+    rng = random.Random(5)
+    for _ in range(1500):
+        a = [rng.choice(["ab", "c", "漢", str(rng.randrange(999))]) for _ in range(rng.randrange(10, 75))]
+        b = list(a)
+        for _ in range(rng.randrange(len(a) // 10 + 2)):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randrange(3)] = ["new"] * rng.randrange(2)
+        near = distance(a, b) <= max(len(a), len(b)) // 10
+        assert words_within(" ".join(a), " ".join(b)) == near
+        line, key, *_ = word_keys(" ".join(a) + "\n" + " ".join(b))
+        assert not near or {*key[line == 0]} & {*key[line == 1]}
+
+
+def test_edits_allowed_grow_with_the_line(spark):
+    words = [f"word{i * i}" for i in range(40)]
+
+    def copy(other: str, places: list[int]) -> str:
+        return " ".join(other if i in places else word for i, word in enumerate(words))
+
+    ten = "this line of ten words has only one that differs"
+    # Made up for the test: of forty words four may differ, but not five; of ten words one.
+    texts = [copy("", []), copy("four", [3, 11, 20, 33]), copy("five", [1, 8, 17, 26, 38]), ten, ten.replace("differs", "changed"), ten.replace("only one", "some words")]
+    cleaned = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in cleaned.collect() if r.text} == {0, 2, 3, 5}
+
+
 def test_later_lines_go_and_rows_stay(odd_docs, no_docs):
     cleaned = remove_repeated_lines(odd_docs)
     assert cleaned.columns == odd_docs.columns

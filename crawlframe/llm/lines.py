@@ -31,7 +31,7 @@ from crawlframe.llm.tables import read_table
 from crawlframe.session import stash
 
 MOST_EDITS = 1
-# Shorter lines (headings, list marks, closing words) repeat by nature and stay.
+# Shorter lines go only if they repeat exactly: an edit may well give them another meaning.
 FEWEST_LETTERS = 20
 BLANKS = " \t\r"
 LINE_HASH_SEED = 42
@@ -69,7 +69,7 @@ def line_hash(line: str) -> int:
 
 
 def list_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
-    """One row for each line of ``FEWEST_LETTERS`` or more: where it is, its hash, parities and index keys."""
+    """One row for each line that is not blank: where it is, its hash and parities, and index keys from ``FEWEST_LETTERS`` on."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,10 +79,10 @@ def list_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
                 starts = np.cumsum([0, *[len(line) + 1 for line in lines[:-1]]])
                 for place, (line, letters) in enumerate(zip(lines, letter_parities(text, starts).tolist())):
                     line = line.strip(BLANKS)
-                    if len(line) >= FEWEST_LETTERS:
+                    if line:
                         # An edit of a letter edits three words at most.
-                        short = len(line.split()) < 3 * most_edits * WORDS_PER_EDIT
-                        keys = (own_keys(line, most_edits), probe_keys(line, most_edits)) if short else ([], [])
+                        keyed = len(line) >= FEWEST_LETTERS and len(line.split()) < 3 * most_edits * WORDS_PER_EDIT
+                        keys = (own_keys(line, most_edits), probe_keys(line, most_edits)) if keyed else ([], [])
                         values = (doc_id, copy, place, line_hash(line), letters, *keys)
                         for column, value in zip(rows, values):
                             column.append(value)

@@ -113,6 +113,11 @@ def test_edits_allowed_grow_with_the_line(spark):
     assert {r.doc_id for r in cleaned.collect() if r.text} == {0, 2, 3, 5}
 
 
+def test_short_lines_go_if_they_repeat_exactly(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\n今天天气很好。\nPage 1"), (2, "今天天气很好。\n\nPage 2\n Read more")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == {1: docs.first().text, 2: "\nPage 2"}
+
+
 def test_later_lines_go_and_rows_stay(odd_docs, no_docs):
     cleaned = remove_repeated_lines(odd_docs)
     assert cleaned.columns == odd_docs.columns

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from crawlframe.llm.labelled import training_labels
 from crawlframe.llm.language import document_languages, fit_language_model, identify_languages
 from crawlframe.llm.quality import document_quality, score_quality
@@ -39,3 +40,11 @@ def test_scores_without_both_labels(spark, odd_docs, no_docs, score):
     rows = score(odd_docs, training_labels(labels, "flag")).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.score <= 1 for r in rows)
     assert score(no_docs, training_labels(labels.limit(0), "flag")).count() == 0
+
+
+def test_texts_between_two_languages_stay_in_the_corpus(spark):
+    # Made up for the test: one text under two languages, so that neither is the clear one.
+    rows = [(1, "Guten Tag and good morning", "de"), (2, "Guten Tag and good morning", "en"), (3, "12 + 30", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.ambiguous for r in identify_languages(docs, fit_language_model(docs)).collect())
+    assert {(r.doc_id, r.lang) for r in keep_known_languages(spark, docs, "").collect()} == {(1, "de"), (2, "en")}

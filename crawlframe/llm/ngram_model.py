@@ -41,9 +41,9 @@ DISCOUNT = 0.75
 # A probability's byte counts steps of this many decimal orders.
 STEP = 1 / 24
 WORDS_PER_FILE = 4_000_000
-PAIRS_PER_FILE = 2_000_000
+PAIRS_PER_FILE = 1_000_000
 # Letters of text that are handled at a time.
-BATCH_LETTERS = 6_000_000
+BATCH_LETTERS = 4_000_000
 
 
 class Tokens:

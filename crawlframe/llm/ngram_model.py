@@ -40,7 +40,7 @@ END = " "
 DISCOUNT = 0.75
 # A probability's byte counts steps of this many decimal orders.
 STEP = 1 / 24
-WORDS_PER_FILE = 4_000_000
+WORDS_PER_FILE = 500_000
 PAIRS_PER_FILE = 1_000_000
 # Letters of text that are handled at a time.
 BATCH_LETTERS = 4_000_000

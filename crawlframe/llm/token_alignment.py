@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +34,7 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 STRETCHES = re.compile(r"(?<=\S) ")
 REMEMBERED_STRETCHES = 200_000
 REMEMBERED_LETTERS = 20_000_000
+STRETCHES_TOGETHER = 2000
 # Letters of text that are aligned at a time.
 BATCH_LETTERS = 2_000_000
 # Token pairs of which every executor gets a copy, at most.
@@ -67,14 +69,35 @@ class TokenPairs:
         self.letters = 0
 
     def _learn(self, stretches: list[str]) -> None:
-        """Encode stretches, each of which follows a space; None where a side does not give back the text."""
-        ours = self.a.encode_batch_fast([" " + s for s in stretches], add_special_tokens=False)
-        theirs = self.b.encode(stretches, num_threads=1)
-        for stretch, one, b in zip(stretches, ours, theirs):
-            a, b, text = one.ids, b or self.lone_space, b" " + stretch.encode()
-            whole = b"".join(map(self.a_bytes.__getitem__, a)) == text == b"".join(map(self.b_bytes.__getitem__, b))
-            self.known[stretch] = (np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()) if whole else None
-            self.letters += len(stretch)
+        """Encode stretches, each of which follows a space; None where a side does not give back the text.
+
+        Many are encoded as one text and cut apart again. Those that do not fit in, such as blank ones, go one by one.
+        """
+        blocks, alone = [[]], []
+        for stretch in stretches:
+            (blocks[-1] if stretch and not stretch[-1].isspace() and self.cuts else alone).append(stretch)
+            if len(blocks[-1]) == STRETCHES_TOGETHER:
+                blocks.append([])
+        alone += self._learn_blocks([block for block in blocks if block])
+        for stretch in alone:
+            if self._learn_blocks([[stretch]]):
+                self.known[stretch] = None
+
+    def _learn_blocks(self, blocks: list[list[str]]) -> list[str]:
+        """Encode the stretches of each block together; returns those of blocks that a side did not give back."""
+        failed: list[str] = []
+        texts = [" ".join(block) for block in blocks]
+        ours = self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
+        theirs = self.b.encode(texts, num_threads=1)
+        for block, text, one, b in zip(blocks, texts, ours, theirs):
+            raw, ends = b" " + text.encode(), np.cumsum([len(stretch.encode()) + 1 for stretch in block])
+            sides = _cut(one.ids, self.a_bytes, self.a_lengths, raw, ends), _cut(b or self.lone_space, self.b_bytes, self.b_lengths, raw, ends)
+            self.letters += len(text)
+            if None in sides:
+                failed += block
+            else:
+                self.known.update(zip(block, zip(*sides)))
+        return failed
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
         """The ids of both sides for each text, as 32-bit integers; none where a side does not give back the text."""
@@ -89,6 +112,18 @@ class TokenPairs:
         return out
 
 
+def _cut(ids: list[int], entries: list[bytes], lengths: np.ndarray, raw: bytes, ends: np.ndarray) -> list[bytes] | None:
+    """The ids up to each of the byte positions ``ends``, as 32-bit integers; None if they do not give back ``raw``."""
+    if b"".join(map(entries.__getitem__, ids)) != raw:
+        return None
+    reached = np.cumsum(lengths[ids])
+    last = np.searchsorted(reached, ends)
+    if (reached[last] != ends).any():
+        return None
+    packed, cuts = array("i", ids).tobytes(), ((last + 1) * 4).tolist()
+    return [packed[start:end] for start, end in zip([0, *cuts], cuts)]
+
+
 def _side(ids: list[bytes], lengths: np.ndarray) -> pd.DataFrame:
     """All tokens of one side: their document, the byte at which they start, id and position."""
     token = np.frombuffer(b"".join(ids), np.int32)
@@ -138,7 +173,8 @@ def align_batch(coder: TokenPairs, texts: list[str | None]) -> dict[str, object]
 
 @lru_cache(1)
 def _coder(byte_definition: str, piece_model: bytes) -> TokenPairs:
-    """One pair of tokenizers for each worker."""
+    """One pair of tokenizers for each worker, which has one core and so no use for threads of their own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TokenPairs(byte_definition, piece_model)
 
 

@@ -1,9 +1,16 @@
-"""Lenient HTML reading for the extraction jobs.
+"""Reads named fields from lenient HTML by paths that are given as data.
 
-This is a per-row helper, called from one Arrow-batched pandas UDF per page
-(see ``crawlframe.functions.udfs``). It builds a small element tree with the
-standard library's ``html.parser`` and answers the handful of field questions
-the extraction jobs ask. It is deliberately not a general selector engine.
+A template is a list of ``(field, path, take)`` rows. All its paths are compiled into one automaton that runs over
+the open tags while a page is read, so a page is read once whatever the number of fields, and no tree is built. This is a
+per-row helper, called from Arrow-batched pandas UDFs (see ``crawlframe.functions.udfs``).
+
+A path is a list of steps such as ``table.prices td#now``: a tag, classes and an id, each optional. A step matches at any
+depth inside the one before it, or, after ``~``, a later sibling of it. A step that ends in ``:first`` matches only
+once in a page. ``take`` says what a match gives:
+
+* ``text``, ``spaced text``: the text of the first match, its parts joined by nothing or by a space;
+* ``classes``: the class list of the first match;
+* ``href``: the link of every match that has one; ``first href``: that of the first match, null if it has none.
 
 Markup rules (chosen to match how shops' broken pages are usually read):
 
@@ -12,12 +19,15 @@ Markup rules (chosen to match how shops' broken pages are usually read):
 * an end tag closes its nearest open element of that name, stray ones are ignored;
 * entities are decoded in text and attribute values;
 * text is every descendant text node outside comments, scripts and styles,
-  each stripped of white space, empties dropped, joined by a separator.
+  each stripped of white space, empties dropped.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from functools import lru_cache
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -30,97 +40,181 @@ VOID_ELEMENTS = frozenset(
 # Elements whose text is never part of a field's text.
 SKIPPED_TEXT_ELEMENTS = frozenset(("script", "style"))
 
+TEXTS = {"text": "", "spaced text": " "}
+TAKES = (*TEXTS, "classes", "href", "first href")
+
+# The template of shops that have none of their own.
+DEFAULT_TEMPLATE = (
+    ("container", "div.product_main", "classes"),
+    ("title", "div.product_main:first h1", "text"),
+    ("price_text", "div.product_main:first p.price_color", "text"),
+    ("availability_text", "div.product_main:first p.instock.availability", "spaced text"),
+    ("availability_compact", "div.product_main:first p.instock.availability", "text"),
+    ("rating_tokens", "div.product_main:first p.star-rating", "classes"),
+    ("description_div", "div#product_description:first ~ p", "text"),
+    ("description_any", "#product_description:first ~ p", "text"),
+    ("page_title", "div.product_main h1", "text"),
+    ("page_price_text", "p.price_color", "text"),
+    ("page_availability_text", "p.instock.availability", "spaced text"),
+    ("page_rating_tokens", "p.star-rating", "classes"),
+    ("first_h1", "h1", "text"),
+    ("item_hrefs", "article.product_pod h3 a", "href"),
+    ("next_href", "li.next a", "first href"),
+    ("anchor_hrefs", "a", "href"),
+)
 
-class Element:
-    """A tag, its children, and which of the places that fields depend on it lies in."""
-
-    __slots__ = ("tag", "attrs", "children", "parent", "_classes", "in_next", "in_product", "in_item", "in_item_heading")
-
-    def __init__(self, tag: str, attrs: dict, parent: "Element | None"):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list = []
-        self.parent = parent
-        self._classes = None
-        self.in_next = self.in_product = self.in_item = self.in_item_heading = False
-        if parent is not None:
-            self.in_next = parent.in_next or (parent.tag == "li" and parent.has_classes("next"))
-            self.in_product = parent.in_product or (parent.tag == "div" and parent.has_classes("product_main"))
-            self.in_item = parent.in_item or (parent.tag == "article" and parent.has_classes("product_pod"))
-            # The nearest heading counts: one outside an item hides an outer one inside.
-            self.in_item_heading = parent.in_item if parent.tag == "h3" else parent.in_item_heading
-
-    @property
-    def classes(self) -> list[str]:
-        if self._classes is None:
-            self._classes = (self.attrs.get("class") or "").split()
-        return self._classes
+_STEP = re.compile(r"([^\s.#:~]*)((?:[.#][^\s.#:~]+)*)(:first)?")
 
-    def has_classes(self, *names: str) -> bool:
-        tokens = self.classes
-        return all(n in tokens for n in names)
 
+class Template:
+    """The automaton of a template's paths.
 
-class _TreeBuilder(HTMLParser):
-    """Builds the element tree; one text node per run of text between markup.
+    Each step of each path is one bit, and a path's bits follow each other. A set of bits says which steps an element may
+    match; those that it does match, moved by one, are the steps that wait for its children or later siblings.
+    """
 
-    The standard parser may hand over one run of text in pieces (a bare
-    ``<`` in text, or text held back at the end of input); pieces are merged
-    so that a text node is stripped as a whole.
+    def __init__(self, rows: Iterable[tuple[str, str, str]]):
+        self.rows = list(rows)
+        self.steps: list[tuple[str, list[str], list[str]]] = []
+        self.start = self.last = self.to_siblings = self.once = 0
+        self.field_of: dict[int, int] = {}
+        self.known: dict[tuple, int] = {}
+        for row, (field, path, take) in enumerate(self.rows):
+            if take not in TAKES:
+                raise ValueError(f"{field}: cannot take {take!r}")
+            self.start |= 1 << len(self.steps)
+            words = path.split()
+            if not words or "~" in (words[0], words[-1]):
+                raise ValueError(f"{field}: cannot read the path {path!r}")
+            for at, word in enumerate(words):
+                if word == "~":
+                    continue
+                bit = 1 << len(self.steps)
+                found = _STEP.fullmatch(word)
+                if not found:
+                    raise ValueError(f"{field}: cannot read the path {path!r}")
+                marks = re.findall(r"([.#])([^.#]+)", found[2])
+                self.steps.append((found[1].lower(), [name for kind, name in marks if kind == "."], [name for kind, name in marks if kind == "#"]))
+                self.once |= bit * bool(found[3])
+                self.to_siblings |= bit * (words[at + 1 : at + 2] == ["~"])
+            self.last |= bit
+            self.field_of[bit] = row
+            if take != "href":
+                self.once |= bit
+
+    def matches(self, tag: str, classes: str | None, own_id: str | None) -> int:
+        """The steps that an element fits, wherever it stands."""
+        key = (tag, classes, own_id)
+        found = self.known.get(key)
+        if found is None:
+            tokens = (classes or "").split()
+            found = sum(
+                1 << i
+                for i, (name, needed, ids) in enumerate(self.steps)
+                if name in ("", tag) and all(c in tokens for c in needed) and all(x == own_id for x in ids)
+            )
+            if len(self.known) > 10_000:
+                self.known.clear()
+            self.known[key] = found
+        return found
+
+
+@lru_cache(1000)
+def compile_template(rows: tuple[tuple[str, str, str], ...]) -> Template:
+    """The automaton of a template, made once for each worker."""
+    return Template(rows)
+
+
+class _PageReader(HTMLParser):
+    """Runs a template's automaton over one page.
+
+    For each open element it knows the steps that wait for anything inside it, and those that wait for its children
+    only. A run of text between markup is one text node, though the parser may hand it over in pieces.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, template: Template) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Element("[document]", {}, None)
-        self.stack = [self.root]
+        self.template = template
+        self.found: dict[int, list] = {}
+        self.spent = 0
+        self.tags = ["[document]"]
+        self.inside = [template.start]
+        self.children = [0]
         self.open_tags = Counter()
-        self._in_text = False
+        self.taking: list[tuple[int, list[str]]] = []  # depth of an element whose text is wanted, and its text nodes
+        self.run: list[str] = []
+
+    def _end_text(self) -> None:
+        if self.run:
+            text = "".join(self.run).strip()
+            self.run = []
+            if text:
+                for _, parts in self.taking:
+                    parts.append(text)
+
+    def _open(self, tag: str, attrs: list, holds: bool) -> None:
+        self._end_text()
+        waiting, template = self.inside[-1], self.template
+        named = {}
+        for name, value in attrs:
+            named[name] = "" if value is None else value
+        fits = (waiting | self.children[-1]) & template.matches(tag, named.get("class"), named.get("id")) & ~self.spent
+        if fits:
+            self.spent |= fits & template.once
+            done = fits & template.last
+            aside = fits & template.to_siblings
+            self.children[-1] |= aside << 1
+            waiting |= (fits ^ done ^ aside) << 1
+            while done:
+                bit = done & -done
+                done ^= bit
+                self._take(template.field_of[bit], named, holds)
+        if holds:
+            self.tags.append(tag)
+            self.inside.append(waiting)
+            self.children.append(0)
+            self.open_tags[tag] += 1
 
-    def _new(self, tag: str, attrs) -> Element:
-        self._in_text = False
-        parent = self.stack[-1]
-        el = Element(tag, {k: ("" if v is None else v) for k, v in attrs}, parent)
-        parent.children.append(el)
-        return el
+    def _take(self, row: int, named: dict[str, str], holds: bool) -> None:
+        take = self.template.rows[row][2]
+        if take == "href":
+            if "href" in named:
+                self.found.setdefault(row, []).append(named["href"])
+        elif take == "first href":
+            self.found[row] = [named.get("href")]
+        elif take == "classes":
+            self.found[row] = (named.get("class") or "").split()
+        else:
+            self.found[row] = parts = []
+            if holds:
+                self.taking.append((len(self.tags), parts))
 
     def handle_starttag(self, tag, attrs):
-        el = self._new(tag, attrs)
-        if tag not in VOID_ELEMENTS:
-            self.stack.append(el)
-            self.open_tags[tag] += 1
+        self._open(tag, attrs, tag not in VOID_ELEMENTS)
 
     def handle_startendtag(self, tag, attrs):
-        self._new(tag, attrs)
+        self._open(tag, attrs, False)
 
     def handle_endtag(self, tag):
-        self._in_text = False
+        self._end_text()
         while self.open_tags[tag]:
-            closed = self.stack.pop().tag
+            closed = self.tags.pop()
+            self.inside.pop()
+            self.children.pop()
             self.open_tags[closed] -= 1
             if closed == tag:
-                return
+                break
+        while self.taking and self.taking[-1][0] >= len(self.tags):
+            self.taking.pop()
 
     def handle_data(self, data):
-        top = self.stack[-1]
-        if top.tag in SKIPPED_TEXT_ELEMENTS:
-            return
-        if self._in_text and top.children and isinstance(top.children[-1], str):
-            top.children[-1] += data
-        else:
-            top.children.append(data)
-        self._in_text = True
+        if self.taking and self.tags[-1] not in SKIPPED_TEXT_ELEMENTS:
+            self.run.append(data)
 
     def handle_comment(self, data):
-        self._in_text = False
+        self._end_text()
 
-    def handle_decl(self, decl):
-        self._in_text = False
-
-    def handle_pi(self, data):
-        self._in_text = False
-
-    def unknown_decl(self, data):
-        self._in_text = False
+    handle_decl = handle_pi = unknown_decl = handle_comment
 
     def parse_marked_section(self, i, report=1):
         """A broken ``<![`` section is read as a comment, so the page goes on after it."""
@@ -130,67 +224,33 @@ class _TreeBuilder(HTMLParser):
             return self.parse_bogus_comment(i)
 
 
-def parse_html(html: str) -> Element:
-    """Build the lenient element tree of one page.
+def read_fields(html: str | None, template: Template) -> dict[str, object]:
+    """Each field's value: a text, a class list, or links. Fields that are not found are left out.
 
-    A page that cannot be read to its end has an empty tree, never half of one, so it counts as failed.
+    A page that cannot be read to its end has no fields, never half of them, so it counts as failed. Of several paths for one
+    field, the first that is found counts.
     """
-    builder = _TreeBuilder()
+    reader = _PageReader(template)
     try:
-        builder.feed(html or "")
-        builder.close()
+        reader.feed(html or "")
+        reader.close()
     except (AssertionError, ValueError):
-        return Element("[document]", {}, None)
-    return builder.root
-
-
-def iter_elements(root: Element):
-    """Descendant elements of ``root`` in document order (pre-order)."""
-    stack = [iter(root.children)]
-    while stack:
-        for child in stack[-1]:
-            if isinstance(child, Element):
-                yield child
-                stack.append(iter(child.children))
-                break
-        else:
-            stack.pop()
-
-
-def text_of(el: Element | None, sep: str = "") -> str | None:
-    """Stripped, non-empty descendant text nodes joined by ``sep``; None for no element."""
-    if el is None:
-        return None
-    parts = []
-    stack = [iter(el.children)]
-    while stack:
-        for child in stack[-1]:
-            if isinstance(child, Element):
-                stack.append(iter(child.children))
-                break
-            s = child.strip()
-            if s:
-                parts.append(s)
-        else:
-            stack.pop()
-    return sep.join(parts)
-
-
-def next_sibling_p(anchor: Element | None) -> Element | None:
-    """First later sibling ``<p>`` of ``anchor`` under the same parent."""
-    if anchor is None or anchor.parent is None:
-        return None
-    seen = False
-    for child in anchor.parent.children:
-        if child is anchor:
-            seen = True
-        elif seen and isinstance(child, Element) and child.tag == "p":
-            return child
-    return None
+        return {}
+    reader._end_text()
+    values: dict[str, object] = {}
+    for row, found in sorted(reader.found.items()):
+        field, _, take = template.rows[row]
+        values.setdefault(field, TEXTS[take].join(found) if take in TEXTS else found)
+    return values
 
 
-def _is(tag: str, *classes: str):
-    return lambda el: el.tag == tag and el.has_classes(*classes)
+def own_template(changes: Iterable[tuple[str, str, str]]) -> tuple[tuple[str, str, str], ...]:
+    """The default template with the paths of some fields replaced; a field may get several."""
+    rows = defaultdict(list)
+    for row in changes:
+        rows[row[0]].append(tuple(row))
+    kept = [row for row in DEFAULT_TEMPLATE if row[0] not in rows]
+    return (*kept, *[row for field in rows.values() for row in field])
 
 
 def resolve_href(base: str | None, href: str | None) -> str | None:
@@ -203,66 +263,19 @@ def resolve_href(base: str | None, href: str | None) -> str | None:
         return None
 
 
-def rating_tokens(el: Element | None) -> list[str] | None:
-    return None if el is None else list(el.classes)
-
-
-def page_features(url: str | None, html: str | None) -> dict:
-    """Every field the extraction jobs read from one page, from a single parse."""
-    root = parse_html(html)
-    elements = list(iter_elements(root))
-
-    container = next((e for e in elements if e.tag == "div" and e.has_classes("product_main")), None)
-    in_container = list(iter_elements(container)) if container is not None else []
-
-    def first_in(items, pred):
-        return next((e for e in items if pred(e)), None)
-
-    is_avail = _is("p", "instock", "availability")
-    is_rating = _is("p", "star-rating")
-    is_price = _is("p", "price_color")
-
-    avail = first_in(in_container, is_avail)
-    desc_div = first_in(elements, lambda e: e.tag == "div" and e.attrs.get("id") == "product_description")
-    desc_any = first_in(elements, lambda e: e.attrs.get("id") == "product_description")
-    c_avail = first_in(elements, is_avail)
-
-    item_hrefs = []
-    next_found = False
-    next_href = None
-    anchor_hrefs = []
-    for e in elements:
-        if e.tag != "a":
-            continue
-        href = e.attrs.get("href")
-        if href is not None:
-            anchor_hrefs.append(href)
-        if href is not None and href.strip() and e.in_item_heading:
-            item_hrefs.append(href)
-        if not next_found and e.in_next:
-            next_found = True
-            next_href = href
-
-    return {
-        "has_container": container is not None,
-        "title": text_of(first_in(in_container, lambda e: e.tag == "h1")),
-        "price_text": text_of(first_in(in_container, is_price)),
-        "availability_text": text_of(avail, " "),
-        "availability_compact": text_of(avail),
-        "rating_tokens": rating_tokens(first_in(in_container, is_rating)),
-        "description_div": text_of(next_sibling_p(desc_div)),
-        "description_any": text_of(next_sibling_p(desc_any)),
-        "page_title": text_of(
-            first_in(elements, lambda e: e.tag == "h1" and e.in_product)
-        ),
-        "page_price_text": text_of(first_in(elements, is_price)),
-        "page_availability_text": text_of(c_avail, " "),
-        "page_rating_tokens": rating_tokens(first_in(elements, is_rating)),
-        "first_h1": text_of(first_in(elements, lambda e: e.tag == "h1")),
+def page_features(url: str | None, html: str | None, template: tuple[tuple[str, str, str], ...] = DEFAULT_TEMPLATE) -> dict:
+    """Every field the extraction jobs read from one page, from a single pass over it."""
+    found = read_fields(html, compile_template(template))
+    item_hrefs = [href for href in found.get("item_hrefs", []) if href.strip()]
+    next_link = found.get("next_href", [])
+    next_href = next_link[0] if next_link else None
+    features = {field: found.get(field) for field, _, _ in DEFAULT_TEMPLATE if field != "container"}
+    return features | {
+        "has_container": "container" in found,
         "item_hrefs": item_hrefs,
-        "item_urls": [resolve_href(url, h) for h in item_hrefs],
-        "next_found": next_found,
+        "item_urls": [resolve_href(url, href) for href in item_hrefs],
+        "next_found": bool(next_link),
         "next_href": next_href,
         "next_url": resolve_href(url, next_href),
-        "anchor_hrefs": anchor_hrefs,
+        "anchor_hrefs": found.get("anchor_hrefs", []),
     }

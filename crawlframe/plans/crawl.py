@@ -58,7 +58,7 @@ class CrawlRun:
         """Parsed pages from the winning 200 responses of URLs the store lacks."""
         fetched = fetchlog.responses_to_pages(self.t.responses, self.outcomes)
         fresh = fetched.join(self.disc.pages.select("url"), "url", "left_anti")
-        return parsed_pages(fresh.select("url", "html", "fetched_at"), CRAWL_FIELDS, source="response")
+        return parsed_pages(fresh.select("url", "html", "fetched_at"), CRAWL_FIELDS, source="response", templates=self.t.templates)
 
     @property
     def all_pages(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.columns import canonical_url
 from crawlframe.operators import discovery as d
 from crawlframe.operators import fetchlog
-from crawlframe.operators.pages import CRAWL_FIELDS, parsed_pages
+from crawlframe.operators.pages import CRAWL_FIELDS, parsed_pages, stored_pages
 from crawlframe.session import output_dir, stash
 from crawlframe.sources.sinks import write_json
 from crawlframe.sources.tables import CrawlTables, tables
@@ -22,7 +22,7 @@ SCHEDULE_START = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc)
 class Discovery:
     """Shared discovery state of one dataset: parsed pages, listings and links.
 
-    The parsed pages are persisted because the pagination walk, the link
+    The parsed pages are a written table because the pagination walk, the link
     extraction and the detail lookups all read them.
     """
 
@@ -31,8 +31,10 @@ class Discovery:
     ):
         """``pages``, when given, are the already parsed pages of ``store``."""
         self.t: CrawlTables = tables(spark, data_dir)
+        if pages is None:
+            pages = stored_pages(self.t, CRAWL_FIELDS) if store is None else stash(parsed_pages(store, CRAWL_FIELDS, templates=self.t.templates), "parsed_pages")
         self.store = self.t.page_store if store is None else store
-        self.pages = stash(parsed_pages(self.store, CRAWL_FIELDS), "parsed_pages") if pages is None else pages
+        self.pages = pages
         self._walk = None
         self._listings = None
         self._items = None

@@ -24,7 +24,7 @@ from crawlframe.functions.columns import (
 )
 from crawlframe.functions.udfs import resolve_url
 from crawlframe.operators import discovery, records
-from crawlframe.operators.pages import parsed_pages
+from crawlframe.operators.pages import stored_pages
 from crawlframe.profiles import PROFILES
 from crawlframe.session import output_dir, stash
 from crawlframe.sources import sinks
@@ -33,7 +33,7 @@ from crawlframe.sources.tables import tables
 
 def _pages(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """Every stored page with the named parse fields, by default those that records are built from."""
-    return parsed_pages(tables(spark, data_dir).page_store, list(fields or records.PARSE_FIELDS_FOR_RECORDS))
+    return stored_pages(tables(spark, data_dir), list(fields or records.PARSE_FIELDS_FOR_RECORDS))
 
 
 def raw_records(pages: DataFrame) -> DataFrame:

@@ -60,14 +60,14 @@ def find_saved_pages(t: CrawlTables, run_start: dt.datetime) -> tuple[DataFrame,
     turn, which takes as many rounds as there are such files in a row. Each round handles only the pages of the last.
     """
     found = stash(pages_with_urls(t), "saved_pages")
-    parsed = stash(parsed_pages(t.page_store.unionByName(found.drop("page_from")), CRAWL_FIELDS), "parsed_pages")
+    parsed = stash(parsed_pages(t.page_store.unionByName(found.drop("page_from")), CRAWL_FIELDS, templates=t.templates), "parsed_pages")
     wanted = linked_urls(parsed).unionByName(t.start_pages.select("url")).unionByName(t.url_additions.select("url"))
     while True:
         files = html_files_of(wanted.join(parsed.select("url"), "url", "left_anti"), t)
         files = stash(files.select("*", F.lit(run_start).alias("fetched_at"), F.lit("cache").alias("page_from")), "saved_pages")
         if files.isEmpty():
             break
-        fresh = stash(parsed_pages(files, CRAWL_FIELDS), "parsed_pages")
+        fresh = stash(parsed_pages(files, CRAWL_FIELDS, templates=t.templates), "parsed_pages")
         found, parsed, wanted = found.unionByName(files), parsed.unionByName(fresh), linked_urls(fresh)
     return parsed.withColumn("fetched_at", F.coalesce("fetched_at", F.lit(run_start))), found
 

@@ -88,6 +88,20 @@ def store_additions_dir(spark: SparkSession) -> str | None:
     return output_dir(spark, "page_store_additions") if spark.conf.get(WORK_DIR_CONF, None) else None
 
 
+def dataset_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A folder for what jobs on ``data_dir`` share, such as parsed pages.
+
+    With ``crawlframe.work.dir`` set it outlives the application; otherwise only this application's jobs share it.
+    """
+    if spark.conf.get(WORK_DIR_CONF, None):
+        return output_dir(spark, name)
+    own = uuid.uuid5(uuid.NAMESPACE_URL, f"{spark.sparkContext.applicationId} {data_dir}").hex[:12]
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{own}"
+    if path not in _stashed(spark):
+        _stashed(spark).append(path)
+    return path
+
+
 _SHIPPED_FLAG = "_crawlframe_shipped"
 
 

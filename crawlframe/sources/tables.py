@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ TABLE_COLUMNS = {
     "page_store": ["url", "html", "fetched_at"],
     "responses": ["url", "attempt", "requested_at", "status", "body"],
     "cache_files": ["path", "content"],
+    "templates": ["host", "field", "path", "take"],
     "url_additions": ["site_id", "url", "added_at"],
     "record_history": [
         "product_url", "title", "price_text", "price_gbp", "availability_text", "rating_text",
@@ -55,6 +57,14 @@ class CrawlTables:
         """The stored pages, with those that earlier jobs added (see ``session.store_additions_dir``)."""
         return read_page_store(self.spark, self.read("page_store"), store_additions_dir(self.spark))
 
+    @cached_property
+    def templates(self) -> DataFrame | None:
+        """Where shops with a template of their own keep their fields; this table may be absent."""
+        try:
+            return self.read("templates")
+        except AnalysisException:
+            return None
+
     @cached_property
     def responses(self) -> DataFrame:
         return self.read("responses")

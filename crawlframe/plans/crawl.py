@@ -24,6 +24,7 @@ from crawlframe.functions.columns import iso_utc_z
 from crawlframe.operators import discovery as d
 from crawlframe.operators import fetchlog, records
 from crawlframe.operators.pages import CRAWL_FIELDS, parsed_pages
+from crawlframe.operators.rules import check_by_rules
 from crawlframe.plans.discovery import Discovery
 from crawlframe.profiles import PROFILES
 from crawlframe.session import output_dir, stash
@@ -388,3 +389,25 @@ def compare_shops(valid: DataFrame) -> DataFrame:
 def compare_prices_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that several shops sell in this run, and which shop is cheapest."""
     return compare_shops(CrawlRun(spark, data_dir).valid)
+
+
+# The rules of ``crawl_with_own_rules`` unless the caller has others: site (null for all), field, kind and argument.
+OWN_RULES = [
+    (None, "title", "max_length", "100"),
+    (None, "product_url", "starts_with", "https://"),
+    (None, "rating_text", "one_of", "One/Two/Three/Four/Five"),
+    (None, "description", "required", None),
+    (1, "price_gbp", "between", "1 and 100"),
+]
+
+
+def crawl_with_own_rules(spark: SparkSession, data_dir: str, rules: list[tuple] | None = None, out_dir: str | None = None) -> DataFrame:
+    """The full run's valid records checked by the caller's own rules as well; kept and rejected ones go to separate files."""
+    rows = [(n, *rule) for n, rule in enumerate(OWN_RULES if rules is None else rules)]
+    table = spark.createDataFrame(rows, "rule int, site_id long, field string, kind string, argument string")
+    checked = stash(check_by_rules(CrawlRun(spark, data_dir).valid, table), "own_rules")
+    out_dir, clean = out_dir or output_dir(spark, "crawl_with_own_rules"), F.size("violations") == 0
+    reason = F.when(~clean, F.array_join("violations", ";")).alias("reason")
+    sinks.write_records_json(checked.where(clean), f"{out_dir}/records")
+    sinks.write_json(checked.where(~clean).select("site_id", "product_url", reason), f"{out_dir}/errors")
+    return checked.select("site_id", "product_url", F.when(clean, "valid").otherwise("invalid").alias("outcome"), reason)

@@ -24,7 +24,8 @@ from crawlframe.functions.columns import (
 )
 from crawlframe.functions.udfs import resolve_url
 from crawlframe.operators import discovery, records
-from crawlframe.operators.pages import stored_pages
+from crawlframe.operators.pages import spread_for_parsing, stored_pages
+from crawlframe.operators.templates import read_template_fields
 from crawlframe.profiles import PROFILES
 from crawlframe.session import output_dir, stash
 from crawlframe.sources import sinks
@@ -109,6 +110,32 @@ def next_page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.next_page_edges(_pages(spark, data_dir, "next_found", "next_href", "next_url"))
 
 
+# The fields of ``extract_fields_by_spec`` unless the caller has others: table, field, path and what to take.
+FIELDS_BY_TABLE = [
+    ("page_store", "name", "div.product_main h1", "text"),
+    ("page_store", "upc", "table.table td", "text"),
+    ("page_store", "description", "div#product_description ~ p", "text"),
+    ("page_store", "link", "h3 a", "href"),
+    ("pages", "name", "article h1", "text"),
+    ("pages", "ad", "div.ad", "text"),
+    ("pages", "link", "nav li a", "href"),
+]
+
+
+def extract_fields_by_spec(spark: SparkSession, data_dir: str, specs: list[tuple[str, str, str, str]] | None = None) -> DataFrame:
+    """One row per value that each table's own template finds on its pages, all in one pass."""
+    t = tables(spark, data_dir)
+    table = spark.createDataFrame(FIELDS_BY_TABLE if specs is None else specs, "source_table string, field string, path string, take string")
+    stored = t.page_store.where(F.length("html") > 0).select(
+        F.lit("page_store").alias("source_table"), F.col("url").alias("page"), "html", F.struct("fetched_at", F.xxhash64("html")).alias("_order")
+    )
+    raw = t.read("pages").select(F.lit("pages").alias("source_table"), F.col("page_id").cast("string").alias("page"), "html")
+    found = read_template_fields(spread_for_parsing(stored.unionByName(raw, allowMissingColumns=True)), table, "source_table")
+    # A stored URL's page is its earliest; the other table has one row for each page.
+    chosen = found.groupBy("source_table", "page").agg(F.coalesce(F.min_by("values", "_order"), F.first("values")).alias("values"))
+    return chosen.select("source_table", "page", F.explode("values").alias("v")).select("source_table", "page", "v.field", "v.pos", "v.value")
+
+
 def split_malformed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages without a product container become failed pages (stage 'parse'), written to the failure files."""
     has = F.col("f.has_container")

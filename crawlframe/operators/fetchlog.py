@@ -142,6 +142,11 @@ def audit_request_gaps(responses: DataFrame, sites: DataFrame, retry_gap_s: floa
         ((F.col("_us") - F.col("_prev_host_us")) / 1e6).alias("host_gap_s"),
         ((F.col("_us") - F.lag("_us").over(by_url)) / 1e6).alias("retry_gap_s"),
     )
+    return flag_gaps(gaps, retry_gap_s)
+
+
+def flag_gaps(gaps: DataFrame, retry_gap_s: float = RETRY_GAP_S) -> DataFrame:
+    """``gaps`` with flags for those below the host's minimum or the time that a retry must wait."""
     return gaps.select(
         "url",
         "attempt",

@@ -28,6 +28,7 @@ from crawlframe.profiles import PROFILES
 from crawlframe.session import output_dir, prepare, store_additions_dir
 from crawlframe.sources import sinks
 from crawlframe.sources.tables import tables
+from crawlframe.streaming.gaps import gap_changes
 
 LATE_ROWS = "1 hour"
 WINDOW = "10 minutes"
@@ -257,24 +258,21 @@ def stream_price_watch(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_request_gap_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Request spacing audited on the log as it arrives, repeated rows ignored.
 
-    Each micro-batch lands its new distinct attempts (repeats within the
-    lateness bound are dropped by the stream's de-duplication state) in an
-    append-only log; gaps are computed over that log, so a late row takes its
-    place between the requests it came between.
+    Each micro-batch writes the gaps of its new requests and those that they correct (see ``streaming.gaps``). The result is
+    the last gap written for each request.
     """
     prepare(spark)
     out_dir = out_dir or output_dir(spark, "stream_request_gap_audit")
-    t = tables(spark, data_dir)
-    attempts = (
-        read_stream(spark, data_dir, "responses")
-        .drop("body")
-        .withWatermark("requested_at", LATE_ROWS)
-        .dropDuplicatesWithinWatermark(["url", "attempt"])
-    )
-    writer = attempts.writeStream.foreachBatch(_batch_writer(f"{out_dir}/log"))
-    _run(writer, f"{out_dir}/checkpoint")
-    log = spark.read.parquet(f"{out_dir}/log").drop("_batch", "batch_id")
-    return fetchlog.audit_request_gaps(log, t.sites)
+    found = {}
+    for key in ("host", "url"):
+        attempts = read_stream(spark, data_dir, "responses").select("url", "attempt", "requested_at").withWatermark("requested_at", LATE_ROWS)
+        attempts = attempts.withColumns({"host": host_of("url"), "us": F.unix_micros("requested_at")})
+        writer = gap_changes(attempts, key).writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out_dir}/{key}_gaps"))
+        _run(writer, f"{out_dir}/{key}_checkpoint")
+        latest = _latest_per_key(spark, f"{out_dir}/{key}_gaps", ["url", "attempt"])
+        found[key] = latest.withColumn(f"{key}_gap_s", F.col("gap_us") / 1e6).drop("gap_us")
+    gaps = found["host"].join(found["url"].drop("us"), ["url", "attempt"], "left")
+    return fetchlog.flag_gaps(fetchlog.with_host(gaps, tables(spark, data_dir).sites).withColumns({"requested_at": F.timestamp_micros("us"), "retry_gap_s": F.col("url_gap_s")}))
 
 
 def stream_host_request_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

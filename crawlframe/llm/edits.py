@@ -84,7 +84,8 @@ def within(a: str, b: str, most: int) -> bool:
 
 
 def word_keys(text: str) -> tuple[np.ndarray, ...]:
-    """Index keys of all lines of ``text``: line number, key, words in the line, first and last place of the key in it.
+    """Index keys of all lines of ``text``: line number, key, words in the line, first and last place of the key in it,
+    and the line's word parities: 32 bits of which an edited word changes two at most.
 
     Lines with at most one edited word in ``WORDS_PER_EDIT`` share a run of words. Of the keys in each window as long as that
     run the smallest is taken, so both lines have it, wherever the run stands.
@@ -95,7 +96,7 @@ def word_keys(text: str) -> tuple[np.ndarray, ...]:
     opens[1:] &= blank[:-1] | alone[1:] | alone[:-1]
     starts = np.flatnonzero(opens)
     if len(starts) < GRAM:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     # A word's letters weigh powers of an odd number, which has an inverse modulo 2**64; that takes out where the word starts.
     powers, inverses = (np.cumprod(np.full(len(codes), x, np.uint64)) for x in (BASE, pow(BASE, -1, 2**64)))
     hashes = np.add.reduceat(np.where(blank, np.uint64(0), codes * powers), starts) * inverses[starts]
@@ -103,6 +104,8 @@ def word_keys(text: str) -> tuple[np.ndarray, ...]:
     line = np.cumsum(codes == 10)[starts]
     sizes = np.bincount(line)
     begins = np.cumsum(sizes) - sizes
+    parities = np.zeros(len(sizes), np.int64)
+    np.bitwise_xor.at(parities, line, np.int64(1) << (hashes * np.uint64(BASE) >> np.uint64(59)).astype(np.int64))
     grams = np.zeros(len(hashes) - GRAM + 1, np.uint64)
     for i in range(GRAM):
         grams = grams * np.uint64(0xBF58476D1CE4E5B9) + hashes[i : len(grams) + i]
@@ -125,7 +128,7 @@ def word_keys(text: str) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero(np.diff(both, prepend=-1))
     ends = np.append(new[1:], len(at))[: len(new)] - 1
     first, last = at[new], at[ends]
-    return line[first], both[new] & 2**31 - 1, words[first], first - begins[line[first]], last - begins[line[first]]
+    return line[first], both[new] & 2**31 - 1, words[first], first - begins[line[first]], last - begins[line[first]], parities[line[first]]
 
 
 def words_within(a: str, b: str) -> bool:

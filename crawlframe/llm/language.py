@@ -8,12 +8,11 @@ did on that language. When two codewords cost nearly the same, the text is flagg
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm.tables import id_remainder, read_table
@@ -22,10 +21,11 @@ from crawlframe.llm.tables import id_remainder, read_table
 FEATURES = 2048
 # Texts that each language contributes to training, about.
 TEXTS_PER_LANGUAGE = 400
+# Texts of all languages together, about; with many languages each contributes fewer.
+TRAINING_TEXTS = 20_000
 # Below this difference in probability between the best two languages a text is ambiguous.
 CLEAR_LEAD = 0.2
 UNKNOWN = "und"
-A_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_profile(text: str) -> np.ndarray:
@@ -76,7 +76,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether another codeword is about as near."""
-        if not self.languages or not text or not A_LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         margins = (ngram_profile(text) - self.centre) @ self.weights + self.bias
         loss = (self.trust * np.logaddexp(0, -self.code * margins)).sum(1) * self.code.shape[1]
@@ -97,6 +97,7 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANG
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((1, FEATURES), np.float32), np.zeros(1, int), 0)
+    texts_per_language = min(texts_per_language, TRAINING_TEXTS / len(languages))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts_per_language / counts[k]))])
     chosen = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -109,19 +110,24 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANG
     return LanguageModel(languages, profiles, np.array([languages.index(r["lang"]) for r in rows]))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; columns of these names are replaced.
+def language_of(spark: SparkSession, model: LanguageModel) -> Column:
+    """The language of the column ``text``: a struct of ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``.
 
     A text that is null or has no letter is ``und`` with score 0. Whole texts are read, one row at a time.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score", "ambiguous"])
 
-    found = docs.withColumn("lang_pred", predict("text"))
+    return predict("text")
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with the fields of ``language_of`` as columns; columns of these names are replaced."""
+    found = docs.withColumn("lang_pred", language_of(docs.sparkSession, model))
     return found.withColumns({name: F.col(f"lang_pred.{name}") for name in ("score", "ambiguous", "lang_pred")})
 
 

@@ -11,7 +11,7 @@ no such keys, as the words allowed to differ cover these edits.
 Words: near lines share a run of words, and so an index key taken from it. First each line is compared with the earliest line under
 each of its keys, which settles large groups of near copies. Only lines that stay unsettled are compared with all others.
 
-The first occurrence of a line stays, in order of document id and place; later ones go, and so do
+Lines are compared without regard to case and to blanks at their ends. The first occurrence of a line stays, in order of document id and place; later ones go, and so do
 lines with a near line that occurs earlier.
 """
 
@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlframe.llm.edits import WORDS_PER_EDIT, own_keys, probe_keys, within, word_keys, words_within
 from crawlframe.llm.tables import read_table
@@ -39,7 +40,9 @@ LINE_HASH_SEED = 42
 # Letters of text that are indexed by words at a time.
 CHUNK = 300_000
 
-WORD_KEYS = "doc_id long, line long, key int, words int, first int, last int"
+# What is known of a line under one of its word keys.
+KEYED = ["line", "words", "first", "last", "parities"]
+WORD_KEYS = "doc_id long, line long, key int, words int, first int, last int, parities int"
 LINES = "doc_id long, copy long, place int, line long, letters long, own array<long>, probes array<long>"
 
 
@@ -103,12 +106,12 @@ def list_word_keys(docs: DataFrame) -> DataFrame:
         lines: list[str] = []
 
         def flush() -> pa.RecordBatch:
-            line, key, words, first, last = word_keys("\n".join(lines))
+            line, *found = word_keys("\n".join(lines))
             columns = [pa.array(x, pa.int64()).take(pa.array(line)) for x in (ids, hashes)]
-            columns += [pa.array(x.astype(np.int32)) for x in (key, words, first, last)]
+            columns += [pa.array(x.astype(np.int32)) for x in found]
             for x in (ids, hashes, lines):
                 x.clear()
-            return pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "words", "first", "last"])
+            return pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "words", "first", "last", "parities"])
 
         size = 0
         for batch in batches:
@@ -143,19 +146,19 @@ def _letter_pairs(lines: DataFrame, most_edits: int) -> DataFrame:
 def _shared_word_keys(docs: DataFrame) -> DataFrame:
     """Word keys that several lines have, with the number of their rows, and ``near``: the key's earliest line, if it may be near."""
     one_key = Window.partitionBy("key")
-    early = F.min(F.struct("doc_id", "line", "words", "first", "last")).over(one_key)
+    early = F.min(F.struct("doc_id", *KEYED)).over(one_key)
     found = list_word_keys(docs).withColumns({"early": early, "least": F.min("line").over(one_key), "most": F.max("line").over(one_key), "rows": F.count("*").over(one_key)})
-    found = found.filter("least != most").withColumn("own", F.struct("line", "words", "first", "last"))
+    found = found.filter("least != most").withColumn("own", F.struct(*KEYED))
     near = F.when((F.col("line") != F.col("early.line")) & _close("own", "early"), F.col("early.line"))
     # Where a key has two rows, the comparison with the earliest is the only one.
     return stash(found.select("key", "own", "rows", near.alias("near")).filter("rows > 2 or near is not null"), "shared-word-keys")
 
 
 def _close(one: str, other: str) -> Column:
-    """Whether few enough word edits can bring the lines to one length and the key to one place."""
-    a, b = ({k: F.col(f"{side}.{k}") for k in ("words", "first", "last")} for side in (one, other))
+    """Whether few enough word edits can bring the lines to one length, the key to one place and the parities together."""
+    a, b = ({k: F.col(f"{side}.{k}") for k in KEYED} for side in (one, other))
     most = F.floor(F.greatest(a["words"], b["words"]) / WORDS_PER_EDIT)
-    return (F.abs(a["words"] - b["words"]) <= most) & (a["first"] - b["last"] <= most) & (b["first"] - a["last"] <= most)
+    return (F.abs(a["words"] - b["words"]) <= most) & (a["first"] - b["last"] <= most) & (b["first"] - a["last"] <= most) & (F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= 2 * most)
 
 
 def near_lines(docs: DataFrame, pairs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
@@ -207,28 +210,42 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     )
 
 
-def _with_removed(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` (with ``_copy``) and what ``repeated_lines`` found in each document."""
-    found = removed.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_found"), F.col("removed").alias("_removed"), F.col("copied_from").alias("_from"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_found")), "left").drop("_id", "_found")
+def _with_removed(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """``rows`` (``doc_id``, ``copy`` and others) with ``removed`` and ``copied_from`` as ``repeated_lines`` found them."""
+    found = removed.withColumnsRenamed({"doc_id": "found_id", "copy": "found_copy"})
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("copy") == F.col("found_copy"))
+    return rows.join(found, same, "left").drop("found_id", "found_copy")
+
+
+@F.pandas_udf(T.StringType())
+def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    """Texts without the lines at the given places."""
+    out = []
+    for text, places in zip(texts, removed):
+        if places is not None and text is not None:
+            gone, lines = set(places.tolist()), text.split("\n")
+            text = "\n".join([line for i, line in enumerate(lines) if i not in gone])
+        out.append(text)
+    return pd.Series(out, dtype=object)
 
 
 def remove_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """``docs`` with the repeated lines gone from ``text``. All rows stay, if need be with an empty text; null stays null."""
-    marked = _with_removed(docs.withColumn("_copy", _copy()), repeated_lines(docs, most_edits))
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("_removed", place))
-    return marked.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))).select(*docs.columns)
+    # Rows are packed into one column, so that theirs may have any names.
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", _copy().alias("copy"))
+    marked = _with_removed(packed, repeated_lines(docs, most_edits))
+    return marked.select(*[_without("row.text", "removed").alias("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many lines it has, which of them occur earlier, and in which documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    counted = docs.select("doc_id", _copy().alias("_copy"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    counted = docs.select("doc_id", _copy().alias("copy"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     none = F.array()
     return _with_removed(counted, repeated_lines(docs)).select(
         "doc_id",
         F.greatest("n_lines", F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("n_repeated"),
-        F.coalesce("_removed", none.cast("array<int>")).alias("repeated_lines"),
-        F.coalesce("_from", none.cast("array<bigint>")).alias("copied_from"),
+        F.coalesce(F.size("removed"), F.lit(0)).alias("n_repeated"),
+        F.coalesce("removed", none.cast("array<int>")).alias("repeated_lines"),
+        F.coalesce("copied_from", none.cast("array<bigint>")).alias("copied_from"),
     )

@@ -134,11 +134,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: i
 def repeat_to_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 17) -> DataFrame:
     """``docs`` as the mix holds them: each row as often as it is taken, untaken rows gone."""
     plan = mix_sources(docs, weights, seed).filter("copies > 0")
-    plan = plan.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "source", "copies")
-    plan = plan.dropDuplicates(["_id", "_hash", "source"]).withColumnRenamed("source", "_source").withColumnRenamed("copies", "_copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash"))
-    met = docs.join(plan, same & F.col("source").eqNullSafe(F.col("_source")))
-    return met.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    plan = plan.select(F.col("doc_id").alias("plan_id"), "text_hash", F.col("source").alias("plan_source"), "copies")
+    plan = plan.dropDuplicates(["plan_id", "text_hash", "plan_source"])
+    # Rows are packed into one column, so that theirs may have any names.
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("plan_id")) & (F.col("hash") == F.col("text_hash")) & F.col("source").eqNullSafe(F.col("plan_source"))
+    met = packed.join(plan, same).select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return met.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

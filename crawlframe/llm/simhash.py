@@ -160,11 +160,13 @@ def group_near_duplicates(prints: DataFrame, most: int = MOST_BITS) -> DataFrame
 
 def keep_one_of_each(docs: DataFrame, most: int = MOST_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` without near-duplicates: of each group the document with the smallest id stays, once."""
-    marked = stash(add_fingerprints(docs, shingle_words).withColumnRenamed("fingerprint", "_print"), "marked-documents")
-    prints = marked.select("doc_id", F.col("_print").alias("fingerprint"))
-    groups = group_near_duplicates(prints, most).select(F.col("fingerprint").alias("_group_print"), "component_id")
-    first = (F.col("_print") == F.col("_group_print")) & F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return marked.join(groups, first, "left_semi").dropDuplicates(["doc_id", "_print"]).select(*docs.columns)
+    # Rows are packed into one column, so that theirs may have any names.
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    marked = stash(add_fingerprints(packed, shingle_words).select("row", "doc_id", "fingerprint"), "marked-documents")
+    groups = group_near_duplicates(marked.select("doc_id", "fingerprint"), most).withColumnRenamed("fingerprint", "group_print")
+    first = (F.col("fingerprint") == F.col("group_print")) & F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = marked.join(groups, first, "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return kept.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

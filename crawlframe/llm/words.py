@@ -14,9 +14,12 @@ from struct import pack
 import regex
 from tokenizers import Tokenizer
 
-# Distinct words and stretches of text a worker remembers: about 250 MB together.
+# Distinct words and stretches of text a worker remembers, and their letters: about 250 MB together.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_CHUNKS = 600_000
+REMEMBERED_LETTERS = 12_000_000
+# From here on, libraries differ in which characters they know as letters.
+FIRST_DISPUTED = "\u0530"
 
 
 def byte_letters() -> dict[int, str]:
@@ -58,7 +61,10 @@ class WordSplitter:
                 yield self.specials[part]
             elif part:
                 plain = part.lower() if part.isascii() else self.normalize(part)
-                yield from map(self.to_letters, [plain] if plain.isalpha() else self.find_words(plain))
+                if plain and max(plain) >= FIRST_DISPUTED:
+                    yield from (word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+                else:
+                    yield from map(self.to_letters, [plain] if plain.isalpha() else self.find_words(plain))
 
 
 class ChunkIds(dict):
@@ -69,6 +75,7 @@ class ChunkIds(dict):
         self.splitter = splitter
         self.encode_word = encode_word
         self.known_words: dict[str | int, bytes] = {}
+        self.letters = 0
 
     def word_ids(self, word: str | int) -> bytes:
         if word not in self.known_words:
@@ -79,6 +86,7 @@ class ChunkIds(dict):
         return self.known_words[word]
 
     def __missing__(self, chunk: str) -> bytes:
+        self.letters += len(chunk)
         self[chunk] = found = b"".join(map(self.word_ids, self.splitter.words(chunk)))
         return found
 
@@ -91,6 +99,8 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers; null encodes like an empty text."""
-        if len(self.chunks) > REMEMBERED_CHUNKS:
+        if len(self.chunks) > REMEMBERED_CHUNKS or self.chunks.letters > REMEMBERED_LETTERS:
             self.chunks.clear()
+            self.chunks.known_words.clear()
+            self.chunks.letters = 0
         return b"".join(map(self.chunks.__getitem__, (text or "").replace("\n", " ").split(" ")))

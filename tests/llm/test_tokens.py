@@ -28,6 +28,15 @@ def test_random_texts_encode_and_decode_as_the_library_does():
         assert codec.decode(codec.encode(text)) == library.decode(ids, skip_special_tokens=False), text
 
 
+def test_every_character_is_split_as_the_library_does():
+    library = Tokenizer.from_file(default_tokenizer())
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        codec = Codec(file.read())
+    texts = [f"a{chr(c)}b {chr(c)}1" for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    for text, coded in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == coded.ids, ascii(text)
+
+
 def test_odd_documents_keep_their_rows_and_columns(odd_docs, no_docs):
     rows = encode_documents(odd_docs, default_tokenizer()).collect()
     assert len(rows) == odd_docs.count()

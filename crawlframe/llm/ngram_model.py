@@ -96,9 +96,9 @@ def _save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
 KINDS = {"letters": np.uint8, "code": np.uint8, "ids_low": np.uint64, "ids_high": np.uint64, "at_low": np.uint64, "at_high": np.uint64}
 
 
-@lru_cache(512)
+@lru_cache(8)
 def _load(folder: str, name: str) -> dict[str, np.ndarray]:
-    """The arrays of a file, mapped into memory where the folder allows."""
+    """The arrays of a file, mapped into memory where the folder allows. Only a few files stay mapped at a time."""
     store, path = open_folder(folder)
     source = pa.memory_map(f"{path}/{name}") if isinstance(store, fs.LocalFileSystem) else store.open_input_file(f"{path}/{name}")
     row = pa.ipc.open_file(source).get_batch(0)

@@ -58,6 +58,7 @@ DEFAULT_TEMPLATE = (
     ("page_availability_text", "p.instock.availability", "spaced text"),
     ("page_rating_tokens", "p.star-rating", "classes"),
     ("first_h1", "h1", "text"),
+    ("item_box", "article.product_pod", "classes"),
     ("item_hrefs", "article.product_pod h3 a", "href"),
     ("next_href", "li.next a", "first href"),
     ("anchor_hrefs", "a", "href"),
@@ -269,9 +270,10 @@ def page_features(url: str | None, html: str | None, template: tuple[tuple[str,
     item_hrefs = [href for href in found.get("item_hrefs", []) if href.strip()]
     next_link = found.get("next_href", [])
     next_href = next_link[0] if next_link else None
-    features = {field: found.get(field) for field, _, _ in DEFAULT_TEMPLATE if field != "container"}
+    features = {field: found.get(field) for field, _, _ in DEFAULT_TEMPLATE if field not in ("container", "item_box")}
     return features | {
         "has_container": "container" in found,
+        "is_listing": "item_box" in found,
         "item_hrefs": item_hrefs,
         "item_urls": [resolve_href(url, href) for href in item_hrefs],
         "next_found": bool(next_link),

@@ -41,6 +41,7 @@ PAGE_FEATURES = T.StructType(
         T.StructField("next_href", T.StringType()),
         T.StructField("next_url", T.StringType()),
         T.StructField("anchor_hrefs", T.ArrayType(T.StringType())),
+        T.StructField("is_listing", T.BooleanType()),
     ]
 )
 

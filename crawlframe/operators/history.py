@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import host_of
@@ -134,6 +136,59 @@ def shop_price_index(history: DataFrame) -> DataFrame:
     )
 
 
+MOST_STOCK = 1_000_000_000  # higher counts are taken for other numbers, such as codes
+
+
+def shop_sales(history: DataFrame) -> DataFrame:
+    """Units that each shop (host) sold and restocked between its runs, read from the stock counts of its products.
+
+    A product is compared with its last run that had a count. What was sold counts at the price of that earlier run. All
+    comparisons stay within one product, so a large shop is no hot key.
+    """
+    count = F.regexp_extract("availability_text", "[0-9]+", 0).try_cast("bigint")
+    rows = distinct_runs(history).select(
+        "product_url", "run_started_at", "price_gbp", F.when(count <= MOST_STOCK, count).alias("stock")
+    )
+    earlier = Window.partitionBy("product_url").orderBy("run_started_at").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("stock").isNotNull(), F.struct("stock", "price_gbp"))
+    rows = rows.withColumn("before", F.last(known, ignorenulls=True).over(earlier))
+    fall = F.col("before.stock") - F.col("stock")
+    price = F.when((F.col("before.price_gbp") >= 0) & (F.col("before.price_gbp") < float("inf")), F.col("before.price_gbp"))
+    sums = {"units_sold": F.when(fall > 0, fall), "units_restocked": F.when(fall < 0, -fall), "revenue_gbp": F.when(fall > 0, fall * price)}
+    return rows.groupBy(host_of("product_url").alias("host"), "run_started_at").agg(
+        F.count("stock").alias("products"),
+        *[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()],
+    )
+
+
+def missed_changes(history: DataFrame, store: DataFrame, now: datetime) -> DataFrame:
+    """Per product, how many price changes are to be expected since anybody last looked at it.
+
+    A product's rate of changes a day comes from its own runs; one that was seen in a single run takes the rate of its shop.
+    A stored page counts as a look, whatever its price. Pages are only counted by time; their text is not moved.
+    """
+    runs = Window.partitionBy("product_url").orderBy("run_started_at")
+    changed = F.lag("run_started_at").over(runs).isNotNull() & ~F.lag("price_gbp").over(runs).eqNullSafe(F.col("price_gbp"))
+    products = (
+        distinct_runs(history)
+        .select("product_url", "run_started_at", changed.alias("changed"))
+        .groupBy("product_url")
+        .agg(F.count_if("changed").alias("changes"), F.min("run_started_at").alias("first_run"), F.max("run_started_at").alias("last_run"))
+        .withColumn("watched_days", _days("first_run", "last_run"))
+        .withColumn("host", host_of("product_url"))
+    )
+    by_shop = products.groupBy("host").agg(F.try_divide(F.sum("changes"), F.sum("watched_days")).alias("shop_rate"))
+    fetched = store.where(F.length("html") > 0).groupBy(F.col("url").alias("product_url")).agg(F.max("fetched_at").alias("fetched_at"))
+    rate = F.when(F.col("watched_days") > 0, F.col("changes") / F.col("watched_days")).otherwise(F.coalesce("shop_rate", F.lit(0.0)))
+    seen = products.join(fetched, "product_url", "left").join(by_shop, "host", "left").withColumn("last_seen", F.greatest("last_run", "fetched_at"))
+    age = F.greatest(_days("last_seen", F.lit(now).cast("timestamp")), F.lit(0.0))
+    return seen.select("product_url", "changes", "watched_days", "last_seen", (rate * age).alias("expected_changes"))
+
+
+def _days(start: str, end: Column | str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / 86_400e6
+
+
 def one_per_product(records: DataFrame) -> DataFrame:
     """One record per product URL: where several sites have one, that of the smallest ``site_id``."""
     values = [c for c in records.columns if c not in ("product_url", "site_id")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlframe.functions.columns import is_iso_datetime
@@ -9,6 +11,8 @@ from crawlframe.operators import history
 from crawlframe.operators.ranking import rank_within
 from crawlframe.sources.tables import tables
 
+NOW = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc)
+
 
 def dedupe_records_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per product URL: the values of its latest run."""
@@ -105,3 +109,57 @@ def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each shop's price level moved from run to run."""
     return history.shop_price_index(tables(spark, data_dir).record_history)
+
+
+SALES_SQL = """
+WITH runs AS (
+    SELECT DISTINCT ON (product_url, run_started_at) product_url, run_started_at, price_gbp,
+           TRY_CAST(nullif(regexp_extract(availability_text, '[0-9]+'), '') AS BIGINT) AS counted
+    FROM record_history
+),
+known AS (SELECT product_url, run_started_at, price_gbp, counted AS stock FROM runs WHERE counted <= 1000000000),
+steps AS (
+    SELECT product_url, run_started_at,
+           lag(stock) OVER w - stock AS fall,
+           CASE WHEN lag(price_gbp) OVER w BETWEEN 0 AND 1e308 THEN lag(price_gbp) OVER w END AS price
+    FROM known WINDOW w AS (PARTITION BY product_url ORDER BY run_started_at)
+)
+SELECT lower(regexp_extract(product_url, '//([^/?#]*)', 1)) AS host, run_started_at,
+       count(steps.product_url) AS products,
+       coalesce(sum(fall) FILTER (WHERE fall > 0), 0) AS units_sold,
+       coalesce(sum(-fall) FILTER (WHERE fall < 0), 0) AS units_restocked,
+       coalesce(sum(fall * price) FILTER (WHERE fall > 0), 0) AS revenue_gbp
+FROM runs LEFT JOIN steps USING (product_url, run_started_at)
+GROUP BY ALL
+"""
+
+MISSED_CHANGES_SQL = f"""
+WITH runs AS (
+    SELECT product_url, count(DISTINCT run_started_at) AS n,
+           epoch_us(max(run_started_at)) - epoch_us(min(run_started_at)) AS us, max(run_started_at) AS last_run
+    FROM record_history GROUP BY product_url
+),
+changed AS (SELECT product_url, count(*) AS n FROM ({PRICE_CHANGES_SQL}) GROUP BY product_url),
+fetched AS (SELECT url, max(fetched_at) AS at FROM page_store WHERE html <> '' GROUP BY url),
+products AS (
+    SELECT r.product_url, lower(regexp_extract(r.product_url, '//([^/?#]*)', 1)) AS host, coalesce(c.n, 0) AS changes,
+           us / 86400e6 AS watched_days, greatest(last_run, f.at) AS last_seen
+    FROM runs r LEFT JOIN changed c USING (product_url) LEFT JOIN fetched f ON f.url = r.product_url
+),
+shops AS (SELECT host, sum(changes) AS changes, sum(watched_days) AS days FROM products GROUP BY host)
+SELECT product_url, p.changes, watched_days, last_seen,
+       greatest(epoch_us(TIMESTAMPTZ '2026-03-29 00:00:00+00') - epoch_us(last_seen), 0) / 86400e6
+       * CASE WHEN watched_days > 0 THEN p.changes / watched_days WHEN days > 0 THEN s.changes / days ELSE 0 END AS expected_changes
+FROM products p LEFT JOIN shops s USING (host)
+"""
+
+
+def estimate_shop_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shop sold between its recorded runs, in units and pounds."""
+    return history.shop_sales(tables(spark, data_dir).record_history)
+
+
+def price_refetch_priority(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """The price changes that were probably missed for each recorded product, to fetch the most promising pages first."""
+    t = tables(spark, data_dir)
+    return history.missed_changes(t.record_history, t.page_store, now)

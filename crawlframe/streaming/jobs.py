@@ -29,6 +29,7 @@ from crawlframe.session import output_dir, prepare, store_additions_dir
 from crawlframe.sources import sinks
 from crawlframe.sources.tables import tables
 from crawlframe.streaming.gaps import gap_changes
+from crawlframe.streaming.trouble import MARKS, is_troubled, stretch_marks, stretches
 
 LATE_ROWS = "1 hour"
 WINDOW = "10 minutes"
@@ -70,7 +71,7 @@ def _batch_writer(folder: str):
     return write
 
 
-def _latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
+def _latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType | str | None = None) -> DataFrame:
     """The last written row of every key across all batch folders of ``folder``."""
     try:
         changes = spark.read.parquet(folder)
@@ -275,6 +276,26 @@ def stream_request_gap_audit(spark: SparkSession, data_dir: str, out_dir: str |
     return fetchlog.flag_gaps(fetchlog.with_host(gaps, tables(spark, data_dir).sites).withColumns({"requested_at": F.timestamp_micros("us"), "retry_gap_s": F.col("url_gap_s")}))
 
 
+def stream_host_trouble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stretches of at least three successive requests that a host refused or failed, so that the crawler backs off.
+
+    Every micro-batch writes what it changes; ``host_trouble_so_far`` reads the stretches at any time while the stream runs.
+    """
+    prepare(spark)
+    out_dir = out_dir or output_dir(spark, "stream_host_trouble")
+    attempts = read_stream(spark, data_dir, "responses").select(
+        host_of("url").alias("host"), "url", "attempt", "requested_at", F.unix_micros("requested_at").alias("us"), is_troubled(F.col("status")).alias("troubled")
+    )
+    marks = stretch_marks(attempts.withWatermark("requested_at", LATE_ROWS))
+    _run(marks.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out_dir}/marks")), f"{out_dir}/checkpoint")
+    return host_trouble_so_far(spark, out_dir)
+
+
+def host_trouble_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stretches that the stream writing to ``out_dir`` has found until now."""
+    return stretches(_latest_per_key(spark, f"{out_dir}/marks", ["url", "attempt"], MARKS))
+
+
 def stream_host_request_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Requests, successes, failures and throttling per host in ten-minute windows."""
     prepare(spark)
@@ -375,3 +396,24 @@ SELECT lower(regexp_extract(url, '//([^/?#]*)', 1)) AS host,
 FROM attempts
 GROUP BY 1, 2
 """
+
+# The stretches of trouble, likewise.
+
+HOST_TROUBLE_SQL = """
+WITH attempts AS (
+    SELECT DISTINCT ON (url, attempt) url, attempt, requested_at,
+           lower(regexp_extract(url, '//([^/?#]*)', 1)) AS host,
+           coalesce(status IN (403, 429) OR status >= 500, true) AS troubled
+    FROM responses
+),
+placed AS (
+    SELECT *, count(*) FILTER (WHERE NOT troubled) OVER w AS healthy_before, lead(requested_at) OVER w AS next_at
+    FROM attempts WINDOW w AS (PARTITION BY host ORDER BY requested_at, url, attempt)
+)
+SELECT host, min(requested_at) AS first_at, max(requested_at) AS last_at, count(*) AS requests,
+       count(DISTINCT url) AS urls, CASE WHEN count(next_at) = count(*) THEN max(next_at) END AS recovered_at
+FROM placed
+WHERE troubled
+GROUP BY host, healthy_before
+HAVING count(*) >= 3
+"""

@@ -37,6 +37,10 @@ def test_host_windows_stream_matches_sql(spark, data):
     assert_same_rows(jobs.stream_host_request_windows(spark, data), duckdb_result(data, jobs.HOST_REQUEST_WINDOWS_SQL))
 
 
+def test_host_trouble_stream_matches_sql(spark, data):
+    assert_same_rows(jobs.stream_host_trouble(spark, data), duckdb_result(data, jobs.HOST_TROUBLE_SQL))
+
+
 def test_ingest_stream_equals_batch(spark, data):
     streamed = jobs.stream_ingest_fetch_log(spark, data).select("url", "html", "fetched_at")
     batch = storage.ingest_fetch_log(spark, data).select("url", "html", "fetched_at")
@@ -58,6 +62,7 @@ def test_extract_stream_equals_batch(spark, data):
         jobs.stream_price_watch,
         jobs.stream_request_gap_audit,
         jobs.stream_host_request_windows,
+        jobs.stream_host_trouble,
         jobs.stream_extract_records,
     ],
     ids=lambda job: job.__name__,

@@ -10,7 +10,9 @@ once in a page. ``take`` says what a match gives:
 
 * ``text``, ``spaced text``: the text of the first match, its parts joined by nothing or by a space;
 * ``classes``: the class list of the first match;
-* ``href``: the link of every match that has one; ``first href``: that of the first match, null if it has none.
+* ``href``: the link of every match that has one; ``first href``: that of the first match, null if it has none;
+* ``box``, ``box text``: every match of a ``box`` path encloses what belongs together, such as one product of a list. The first ``box
+  text`` in the box nearest around a link belongs to that link.
 
 Markup rules (chosen to match how shops' broken pages are usually read):
 
@@ -41,7 +43,8 @@ VOID_ELEMENTS = frozenset(
 SKIPPED_TEXT_ELEMENTS = frozenset(("script", "style"))
 
 TEXTS = {"text": "", "spaced text": " "}
-TAKES = (*TEXTS, "classes", "href", "first href")
+REPEATED = ("href", "box", "box text")  # these take every match, the others only the first
+TAKES = (*TEXTS, *REPEATED, "classes", "first href")
 
 # The template of shops that have none of their own.
 DEFAULT_TEMPLATE = (
@@ -58,7 +61,8 @@ DEFAULT_TEMPLATE = (
     ("page_availability_text", "p.instock.availability", "spaced text"),
     ("page_rating_tokens", "p.star-rating", "classes"),
     ("first_h1", "h1", "text"),
-    ("item_box", "article.product_pod", "classes"),
+    ("item_box", "article.product_pod", "box"),
+    ("item_price_texts", "article.product_pod p.price_color", "box text"),
     ("item_hrefs", "article.product_pod h3 a", "href"),
     ("next_href", "li.next a", "first href"),
     ("anchor_hrefs", "a", "href"),
@@ -100,7 +104,7 @@ class Template:
                 self.to_siblings |= bit * (words[at + 1 : at + 2] == ["~"])
             self.last |= bit
             self.field_of[bit] = row
-            if take != "href":
+            if take not in REPEATED:
                 self.once |= bit
 
     def matches(self, tag: str, classes: str | None, own_id: str | None) -> int:
@@ -144,6 +148,8 @@ class _PageReader(HTMLParser):
         self.open_tags = Counter()
         self.taking: list[tuple[int, list[str]]] = []  # depth of an element whose text is wanted, and its text nodes
         self.run: list[str] = []
+        self.boxes: list[tuple[int, list[list[str]]]] = []  # depth of each open box, and its text once found
+        self.box_of: dict[int, list[list[list[str]]]] = {}  # for each link, the box around it
 
     def _end_text(self) -> None:
         if self.run:
@@ -181,6 +187,18 @@ class _PageReader(HTMLParser):
         if take == "href":
             if "href" in named:
                 self.found.setdefault(row, []).append(named["href"])
+                self.box_of.setdefault(row, []).append(self.boxes[-1][1] if self.boxes else [])
+        elif take == "box":
+            self.found[row] = []
+            if holds:
+                self.boxes.append((len(self.tags), []))
+        elif take == "box text":
+            parts = []
+            for _, texts in self.boxes:
+                if not texts:
+                    texts.append(parts)
+            if holds:
+                self.taking.append((len(self.tags), parts))
         elif take == "first href":
             self.found[row] = [named.get("href")]
         elif take == "classes":
@@ -207,6 +225,8 @@ class _PageReader(HTMLParser):
                 break
         while self.taking and self.taking[-1][0] >= len(self.tags):
             self.taking.pop()
+        while self.boxes and self.boxes[-1][0] >= len(self.tags):
+            self.boxes.pop()
 
     def handle_data(self, data):
         if self.taking and self.tags[-1] not in SKIPPED_TEXT_ELEMENTS:
@@ -225,9 +245,11 @@ class _PageReader(HTMLParser):
             return self.parse_bogus_comment(i)
 
 
-def read_fields(html: str | None, template: Template) -> dict[str, object]:
+def read_fields(html: str | None, template: Template, beside: str | None = None) -> dict[str, object]:
     """Each field's value: a text, a class list, or links. Fields that are not found are left out.
 
+    With ``beside``, the name of a field of links, ``box_texts`` gives the text that belongs to each of them, null where there is none.
+
     A page that cannot be read to its end has no fields, never half of them, so it counts as failed. Of several paths for one
     field, the first that is found counts.
     """
@@ -241,6 +263,8 @@ def read_fields(html: str | None, template: Template) -> dict[str, object]:
     values: dict[str, object] = {}
     for row, found in sorted(reader.found.items()):
         field, _, take = template.rows[row]
+        if field == beside and field not in values:
+            values["box_texts"] = ["".join(texts[0]) if texts else None for texts in reader.box_of[row]]
         values.setdefault(field, TEXTS[take].join(found) if take in TEXTS else found)
     return values
 
@@ -266,8 +290,9 @@ def resolve_href(base: str | None, href: str | None) -> str | None:
 
 def page_features(url: str | None, html: str | None, template: tuple[tuple[str, str, str], ...] = DEFAULT_TEMPLATE) -> dict:
     """Every field the extraction jobs read from one page, from a single pass over it."""
-    found = read_fields(html, compile_template(template))
-    item_hrefs = [href for href in found.get("item_hrefs", []) if href.strip()]
+    found = read_fields(html, compile_template(template), beside="item_hrefs")
+    items = [item for item in zip(found.get("item_hrefs", []), found.get("box_texts", [])) if item[0].strip()]
+    item_hrefs = [href for href, _ in items]
     next_link = found.get("next_href", [])
     next_href = next_link[0] if next_link else None
     features = {field: found.get(field) for field, _, _ in DEFAULT_TEMPLATE if field not in ("container", "item_box")}
@@ -275,6 +300,7 @@ def page_features(url: str | None, html: str | None, template: tuple[tuple[str,
         "has_container": "container" in found,
         "is_listing": "item_box" in found,
         "item_hrefs": item_hrefs,
+        "item_price_texts": [text for _, text in items],
         "item_urls": [resolve_href(url, href) for href in item_hrefs],
         "next_found": bool(next_link),
         "next_href": next_href,

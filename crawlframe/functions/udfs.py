@@ -42,6 +42,7 @@ PAGE_FEATURES = T.StructType(
         T.StructField("next_url", T.StringType()),
         T.StructField("anchor_hrefs", T.ArrayType(T.StringType())),
         T.StructField("is_listing", T.BooleanType()),
+        T.StructField("item_price_texts", T.ArrayType(T.StringType())),
     ]
 )
 

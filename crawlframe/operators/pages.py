@@ -14,6 +14,7 @@ a job parses only pages that no job before it has parsed.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -70,8 +71,9 @@ def stored_pages(t: CrawlTables, fields: list[str]) -> DataFrame:
     """
     spark = t.spark
     version = "" if t.templates is None else str(t.templates.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
-    folder = dataset_dir(spark, f"parsed_pages{version}", t.folder)
     names = [f.name for f in PAGE_FEATURES.fields]
+    # A table with fewer fields, written by an earlier release, is not read.
+    folder = dataset_dir(spark, f"parsed_pages{version}-{zlib.crc32(' '.join(names).encode()):08x}", t.folder)
     try:
         known = spark.read.parquet(f"{folder}/first")
     except AnalysisException:  # no job has parsed this store yet
@@ -99,6 +101,17 @@ def _later_batches(t: CrawlTables, folder: str, like: DataFrame) -> DataFrame |
         return None
 
 
+def every_copy(store: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """``url, fetched_at, f`` of every non-empty stored row, later copies of a URL included. Exact repeats count once.
+
+    Repeats are told by a hash after the parse, so no page is shuffled.
+    """
+    rows = with_shop_template(spread_for_parsing(store.where(F.length("html") > 0)), templates)
+    parsed = rows.select("url", "fetched_at", F.xxhash64("html").alias("_page"), parse_page("url", "html", "template").alias("f"))
+    narrow = _narrow([*PARSE_FIELDS_FOR_RECORDS, "is_listing"])
+    return parsed.withColumn("f", narrow).dropDuplicates(["url", "fetched_at", "_page"]).drop("_page")
+
+
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
     """Deal pages out to ``crawlframe.parse.partitions`` tasks before the parse, where that is set.
 

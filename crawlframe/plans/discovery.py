@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.columns import canonical_url
+from crawlframe.functions.columns import canonical_url, price_first_number
 from crawlframe.operators import discovery as d
 from crawlframe.operators import fetchlog
 from crawlframe.operators.pages import CRAWL_FIELDS, parsed_pages, stored_pages
@@ -305,6 +305,48 @@ def lost_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_listed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the price that a shop's listing pages show for a product is the one on the product's own page.
+
+    The most recently fetched listing page counts. Different prices point to an out-of-date copy of one of the two pages;
+    ``no_page`` marks products whose own page was never stored.
+    """
+    run = Discovery(spark, data_dir)
+    shown = stored_pages(run.t, ["item_urls", "item_price_texts"]).select(
+        "url", "fetched_at", F.posexplode(F.arrays_zip("f.item_urls", "f.item_price_texts")).alias("pos", "item")
+    )
+    latest_first = [-F.col(c) for c in d.ORDER]
+    listed = (
+        run.listings.where("stored")
+        .join(shown.where("item.item_urls is not null"), "url")
+        .groupBy("site_id", canonical_url("item.item_urls").alias("canonical_url"))
+        .agg(F.max_by(F.struct("url", "item.item_price_texts", "fetched_at"), F.struct("fetched_at", *latest_first)).alias("l"))
+    )
+    page = F.struct("fetched_at", F.when(F.col("f.has_container"), F.col("f.price_text")).alias("price_text"))
+    products = (
+        stored_pages(run.t, ["has_container", "price_text"])
+        .groupBy(canonical_url("url").alias("canonical_url"))
+        .agg(F.min_by(page, F.struct("fetched_at", "url")).alias("p"))
+    )
+    listing_price, product_price = F.col("listing_price"), F.col("product_price")
+    status = (
+        F.when(F.col("p").isNull(), "no_page")
+        .when(listing_price.isNull() | product_price.isNull(), "no_price")
+        .otherwise(F.when(listing_price == product_price, "same").otherwise("different"))
+    )
+    prices = {"listing_price": price_first_number("l.item_price_texts"), "product_price": price_first_number("p.price_text")}
+    return listed.join(products, "canonical_url", "left").withColumns(prices).select(
+        "site_id",
+        "canonical_url",
+        F.col("l.url").alias("listing_url"),
+        "listing_price",
+        F.col("l.fetched_at").alias("listed_at"),
+        "product_price",
+        F.col("p.fetched_at").alias("fetched_at"),
+        status.alias("status"),
+    )
+
+
 def stale_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing pages last fetched before every stored product page they link to: candidates for a new fetch."""
     run = Discovery(spark, data_dir)

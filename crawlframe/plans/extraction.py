@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlframe.functions.columns import (
@@ -24,7 +24,7 @@ from crawlframe.functions.columns import (
 )
 from crawlframe.functions.udfs import resolve_url
 from crawlframe.operators import discovery, records
-from crawlframe.operators.pages import spread_for_parsing, stored_pages
+from crawlframe.operators.pages import every_copy, spread_for_parsing, stored_pages
 from crawlframe.operators.templates import read_template_fields
 from crawlframe.profiles import PROFILES
 from crawlframe.session import output_dir, stash
@@ -150,6 +150,26 @@ def split_malformed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return split
 
 
+WATCHED_FIELDS = ["title", "price_text", "availability_text", "rating_text", "description"]
+
+
+def watch_template_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field was found on the product pages that a shop served on a day; a sudden fall means a new template.
+
+    ``change`` compares the share with that of the last day before on which pages were fetched. Pages without a fetch time
+    belong to no day and are left out, and so are listing pages.
+    """
+    t = tables(spark, data_dir)
+    products = raw_records(every_copy(t.page_store, t.templates).where("fetched_at is not null and not f.is_listing"))
+    by_day = products.groupBy(host_of("url").alias("host"), F.to_date("fetched_at").alias("day")).agg(
+        F.count("*").alias("pages"), F.count_if("has_container").alias("container"), *[F.count(c).alias(c) for c in WATCHED_FIELDS]
+    )
+    fields = ["container", *WATCHED_FIELDS]
+    long = by_day.unpivot(["host", "day", "pages"], fields, "field", "found").withColumn("share", F.col("found") / F.col("pages"))
+    before = F.lag("share").over(Window.partitionBy("host", "field").orderBy("day"))
+    return long.select("host", "day", "field", "pages", "found", "share", (F.col("share") - before).alias("change"))
+
+
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor href made absolute against the URL of its page.
 

@@ -98,6 +98,23 @@ def walk_chains(starts: DataFrame, edges: DataFrame, stored: DataFrame, capped:
     )
 
 
+def continue_chains(walk: DataFrame, starts: DataFrame, edges: DataFrame, stored: DataFrame) -> DataFrame:
+    """The capped ``walk_chains`` of the same starts after pages were added to the store, given the ``walk`` before that.
+
+    A chain can only go on where it ended at a page that was missing and has arrived since. It is walked from that page, with
+    what is left of its cap, up to the first URL that the chain had visited before. All other chains stay as they are.
+    """
+    arrived = walk.where(~F.col("stored")).join(stored.select("url"), "url", "left_semi")
+    left = (F.col("cap") - F.col("depth") + 1).alias("cap")
+    ends = stash(arrived.join(starts.select(*CHAIN, "cap"), CHAIN).select(*CHAIN, "url", left, (F.col("depth") - 1).alias("before")), "chain_ends")
+    if ends.isEmpty():
+        return walk
+    further = walk_chains(ends, edges, stored).join(ends.select(*CHAIN, "before"), CHAIN)
+    further = further.withColumn("depth", F.col("depth") + F.col("before")).drop("before")
+    visited = walk.join(ends, [*CHAIN, "url"], "left_anti")
+    return visited.unionByName(further.join(visited, [*CHAIN, "url"], "left_anti"))
+
+
 def page_edges(pages: DataFrame) -> DataFrame:
     """``url, next_url`` of parsed pages with a resolvable next link."""
     return pages.where(F.col("f.next_url").isNotNull()).select("url", F.col("f.next_url").alias("next_url"))
@@ -116,6 +133,12 @@ def follow_pagination(start_pages, sites, pages, capped: bool = True) -> DataFra
     return walk_chains(starts, page_edges(pages), pages.select("url"), capped=capped)
 
 
+def continue_pagination(walk, start_pages, sites, pages) -> DataFrame:
+    """``follow_pagination`` after pages were added, given the ``walk`` before that."""
+    starts = distinct_start_pages(start_pages, sites, ("a", "c"))
+    return continue_chains(walk, starts, page_edges(pages), pages.select("url"))
+
+
 def chain_report(walk: DataFrame, starts: DataFrame, pages: DataFrame) -> DataFrame:
     """Per chain: pages walked, the deepest URL and why the walk stopped."""
     last = walk.groupBy(*CHAIN).agg(

@@ -115,11 +115,11 @@ def resolve_attempts(responses: DataFrame, sites: DataFrame, retries: int = RETR
 def responses_to_pages(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The deciding 200 response of every 'ok' URL as a page row.
 
-    The body is always read as UTF-8; invalid byte sequences become U+FFFD.
-    Returns ``url, attempt, html, fetched_at``.
+    The body is always read as UTF-8; invalid byte sequences become U+FFFD. Bodies of other responses, such
+    as error pages, are left behind by the scan. Returns ``url, attempt, html, fetched_at``.
     """
     winners = outcomes.where(F.col("outcome") == "ok").select("url", F.col("attempts_used").alias("attempt"))
-    bodies = distinct_attempts(responses, with_body=True)
+    bodies = distinct_attempts(responses.where(F.col("status") == 200), with_body=True)
     return bodies.join(winners, ["url", "attempt"], "left_semi").select(
         "url",
         "attempt",

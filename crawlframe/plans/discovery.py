@@ -27,14 +27,24 @@ class Discovery:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, store: DataFrame | None = None, pages: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        store: DataFrame | None = None,
+        pages: DataFrame | None = None,
+        before: Discovery | None = None,
     ):
-        """``pages``, when given, are the already parsed pages of ``store``."""
+        """``pages``, when given, are the already parsed pages of ``store``.
+
+        ``before`` is the discovery of the same dataset when the store had fewer pages: its listing chains are
+        continued, and only listing pages that are new since then are searched for links.
+        """
         self.t: CrawlTables = tables(spark, data_dir)
         if pages is None:
             pages = stored_pages(self.t, CRAWL_FIELDS) if store is None else stash(parsed_pages(store, CRAWL_FIELDS, templates=self.t.templates), "parsed_pages")
         self.store = self.t.page_store if store is None else store
         self.pages = pages
+        self.before = before
         self._walk = None
         self._listings = None
         self._items = None
@@ -43,7 +53,11 @@ class Discovery:
     @property
     def walk(self) -> DataFrame:
         if self._walk is None:
-            self._walk = stash(d.follow_pagination(self.t.start_pages, self.t.sites, self.pages), "walk")
+            if self.before is None:
+                walk = d.follow_pagination(self.t.start_pages, self.t.sites, self.pages)
+            else:
+                walk = d.continue_pagination(self.before.walk, self.t.start_pages, self.t.sites, self.pages)
+            self._walk = stash(walk, "walk")
         return self._walk
 
     @property
@@ -63,7 +77,12 @@ class Discovery:
     def item_rows(self) -> DataFrame:
         """Every item anchor of every stored listing page, resolved or not."""
         if self._items is None:
-            self._items = stash(d.item_link_rows(self.listings, self.pages), "item_links")
+            listings = self.listings.where("stored")
+            if self.before is not None:
+                searched = self.before.listings.where("stored")
+                listings = listings.join(searched, ["site_id", "start_ord", "depth", "url"], "left_anti")
+            found = stash(d.item_link_rows(listings, self.pages), "item_links")
+            self._items = found if self.before is None else self.before.item_rows.unionByName(found)
         return self._items
 
     @property

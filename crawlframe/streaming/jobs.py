@@ -33,6 +33,8 @@ from crawlframe.streaming.trouble import MARKS, is_troubled, stretch_marks, stre
 
 LATE_ROWS = "1 hour"
 WINDOW = "10 minutes"
+# What the attempts of one micro-batch say of a URL.
+OUTCOME_PARTS = "url string, d struct<attempt int, status int, label string>, last struct<attempt int, status int>, highest int"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -125,15 +127,31 @@ def _outcome_columns(state: DataFrame) -> DataFrame:
 
 
 def stream_fetch_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each URL's fetch outcome, kept up to date as attempts arrive in the log."""
+    """Each URL's fetch outcome, kept up to date as attempts arrive in the log.
+
+    The stream keeps no state, however long it runs. Every micro-batch writes what its own attempts say of their URLs, and
+    ``fetch_outcomes_so_far`` puts these parts together, so attempts may come late by any time, in any order and repeatedly.
+    """
     prepare(spark)
     out_dir = out_dir or output_dir(spark, "stream_fetch_outcomes")
     t = tables(spark, data_dir)
-    state = _outcome_state(read_stream(spark, data_dir, "responses").drop("body"), t.sites)
-    writer = state.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out_dir}/changes"))
-    _run(writer, f"{out_dir}/checkpoint")
-    latest = _latest_per_key(spark, f"{out_dir}/changes", ["url"])
-    return _outcome_columns(latest)
+    write = _batch_writer(f"{out_dir}/attempts")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write(_outcome_state(batch, t.sites), batch_id)
+
+    _run(read_stream(spark, data_dir, "responses").drop("body").writeStream.foreachBatch(on_batch), f"{out_dir}/checkpoint")
+    return fetch_outcomes_so_far(spark, out_dir)
+
+
+def fetch_outcomes_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The outcomes that the stream writing to ``out_dir`` has found until now: the earliest deciding attempt of each URL counts."""
+    parts = spark.read.schema(OUTCOME_PARTS).option("recursiveFileLookup", True).parquet(f"{out_dir}/attempts")
+    return _outcome_columns(
+        parts.groupBy("url").agg(
+            F.min_by("d", "d.attempt").alias("d"), F.max_by("last", "last.attempt").alias("last"), F.max("highest").alias("highest")
+        )
+    )
 
 
 # --- ingesting the log into the store ------------------------------------------

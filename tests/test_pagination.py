@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from crawlframe.operators.discovery import walk_chains
+from crawlframe.operators.discovery import continue_chains, walk_chains
 
 
 def brute_force(starts, edges, stored, capped=True):
@@ -70,3 +70,22 @@ def test_unstored_page_ends_chain(spark):
     edges = {"https://h.example/1": "https://h.example/2"}
     got = run_walk(spark, starts, edges, {"https://h.example/1"})
     assert got == {(1, 1, 1, "https://h.example/1", True), (1, 1, 2, "https://h.example/2", False)}
+
+
+def test_chains_go_on_when_missing_pages_arrive(spark):
+    """Pages arrive in four portions; each time the continued walk equals a new one."""
+    rng = random.Random(11)
+    nodes = [f"https://h.example/p{i}" for i in range(40)]
+    following = {u: rng.choice(nodes) if rng.random() < 0.3 else nodes[(i + 1) % 40] for i, u in enumerate(nodes)}
+    starts = [(s, o, rng.choice(nodes), rng.choice([1, 3, 8, 60])) for s in range(3) for o in range(4)]
+    s = spark.createDataFrame(starts, "site_id bigint, start_ord int, url string, cap int")
+    rng.shuffle(nodes)
+    walk = None
+    for stored in (nodes[:20], nodes[:30], nodes[:30], nodes):
+        edges = {u: following[u] for u in stored}
+        e = spark.createDataFrame(list(edges.items()), "url string, next_url string")
+        st = spark.createDataFrame([(u,) for u in stored], "url string")
+        walk = walk_chains(s, e, st) if walk is None else continue_chains(walk, s, e, st)
+        rows = walk.collect()
+        assert len(rows) == len({(r.site_id, r.start_ord, r.depth) for r in rows})
+        assert {(r.site_id, r.start_ord, r.depth, r.url, r.stored) for r in rows} == brute_force(starts, edges, set(stored))

@@ -1,6 +1,7 @@
 """Approximate nearest neighbours with a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, then every vector is filed in its leaf. A query walks the tree best bin first: a
+The tree grows with the table, so that a leaf holds much the same number of vectors in any. Its first level is fitted on a
+bounded sample, its second by one task for each branch, on a sample of the branch. Then every vector is filed in its leaf. A query walks the tree best bin first: a
 priority queue holds the branches seen so far, and the one with the nearest centre is opened next. How many leaves
 a query visits is calibrated: for some queries the true neighbours are found by comparing all vectors, and
 visits are widened until the leaves hold the wanted share of them.
@@ -13,18 +14,23 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlframe.llm.tables import read_table
 from crawlframe.session import stash
 
-# The tree is fitted on about this many vectors, and has a leaf for each 40 of them at most.
+# The first level is fitted on about this many vectors, the leaves of each branch on about this many for each leaf.
 SAMPLE = 20_000
-VECTORS_PER_LEAF = 40
+SAMPLED_PER_LEAF = 40
+# Large tables have a leaf for so many vectors, small ones up to ``FEW_LEAVES`` smaller leaves.
+VECTORS_PER_LEAF = 500
+FEW_LEAVES = 500
+# Numbers in all centres together, as each Python worker holds the tree (8 bytes each).
+TREE_NUMBERS = 8_000_000
 WANTED_RECALL = 0.97
 CALIBRATING_QUERIES = 200
-# Vectors of a leaf that one task compares at a time; larger leaves are split.
+# Vectors of a leaf, and queries that visit it, which are compared at a time; larger leaves are split by both.
 LEAF_BLOCK = 20_000
 
 
@@ -46,13 +52,9 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 class KMeansTree:
     """Two levels of centres; leaves are numbered branch by branch."""
 
-    def __init__(self, points: np.ndarray, seed: int = 11):
-        rng = np.random.default_rng(seed)
-        width = max(1, int(np.sqrt(len(points) / VECTORS_PER_LEAF)))
-        self.branches = k_means(points, width, rng)
-        filed = nearest_centre(points, self.branches)
-        self.leaves = [k_means(points[filed == i], width, rng) if (filed == i).any() else self.branches[i : i + 1] for i in range(len(self.branches))]
-        self.first = np.cumsum([0, *map(len, self.leaves)])
+    def __init__(self, branches: np.ndarray, leaves: list[np.ndarray]):
+        self.branches, self.leaves = branches, leaves
+        self.first = np.cumsum([0, *map(len, leaves)])
 
     def leaf(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point is filed in."""
@@ -75,6 +77,35 @@ class KMeansTree:
                     heappush(queue, (float(d), int(self.first[branch]) + i, branch))
 
 
+def fit_tree(vectors: DataFrame, total: int) -> KMeansTree:
+    """A tree for the ``total`` (at least one) ``vectors``."""
+
+    def part(share: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * share
+
+    sample = vectors.filter(part(F.lit(SAMPLE / total))).select("vector").collect() or vectors.select("vector").take(1)
+    points = np.array([r["vector"] for r in sample])
+    leaves = min(total / SAMPLED_PER_LEAF, max(FEW_LEAVES, total / VECTORS_PER_LEAF), TREE_NUMBERS / points.shape[1])
+    width = max(1, int(np.sqrt(leaves)))
+    branches = k_means(points, width, np.random.default_rng(11))
+
+    @F.pandas_udf("int")
+    def branch_of(rows: pd.Series) -> pd.Series:
+        return pd.Series(nearest_centre(np.stack(rows), branches) if len(rows) else [], dtype="int32")
+
+    def fit_branch(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("vec_id")
+        centres = k_means(np.stack(rows["vector"]), width, np.random.default_rng(11))
+        return pd.DataFrame({"branch": [rows["branch"].iloc[0]], "centres": [centres.tobytes()]})
+
+    filed = stash(vectors.select("vec_id", branch_of("vector").alias("branch")), "branches")
+    shares = filed.groupBy("branch").agg((width * SAMPLED_PER_LEAF / F.count("*")).alias("share"))
+    chosen = filed.join(shares, "branch").filter(part(F.col("share"))).select("vec_id", "branch")
+    fitted = vectors.join(chosen, "vec_id").groupBy("branch").applyInPandas(fit_branch, "branch int, centres binary").collect()
+    found = {r["branch"]: np.frombuffer(r["centres"]).reshape(-1, points.shape[1]) for r in fitted}
+    return KMeansTree(branches, [found.get(i, branches[i : i + 1]) for i in range(len(branches))])
+
+
 def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` nearest of ``vectors`` for each query but itself: query_id, vec_id, score; ties go to smaller ids."""
     found = []
@@ -123,18 +154,14 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
     total = distinct.count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE / total)
-    sample = np.array([r["vector"] for r in distinct.filter(chosen).select("vector").collect() or distinct.select("vector").take(1)])
-    tree = KMeansTree(sample)
+    tree = fit_tree(distinct, total)
 
     @F.pandas_udf("int")
     def leaf_of(points: pd.Series) -> pd.Series:
         return pd.Series(tree.leaf(np.stack(points)), dtype="int32") if len(points) else pd.Series([], dtype="int32")
 
     filed = stash(distinct.withColumn("leaf", leaf_of("vector")), "filed-vectors")
-    held = np.zeros(int(tree.first[-1]), int)
-    for row in filed.groupBy("leaf").count().collect():
-        held[row["leaf"]] = row["count"]
+    held = _rows_per_leaf(filed, tree)
     visits = _calibrate(filed, queries, tree, k, recall)
 
     @F.pandas_udf("array<int>")
@@ -150,21 +177,39 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
 
         return points.map(walk)
 
-    blocks = F.array(*[F.lit(int(n)) for n in -(-held // LEAF_BLOCK)])
-    stored = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(blocks, F.col("leaf"))).cast("int"))
-    asked = queries.select(F.col("vec_id").alias("query_id"), "vector", F.explode(leaves_of("vector")).alias("leaf"))
-    asked = asked.filter(F.get(blocks, F.col("leaf")) > 0).withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("leaf")) - 1)))
+    routed = queries.select(F.col("vec_id").alias("query_id"), "vector", leaves_of("vector").alias("leaves"))
+    asked = stash(routed, "routed-queries").withColumn("leaf", F.explode("leaves")).drop("leaves")
+    blocks, query_blocks = (-(-rows // LEAF_BLOCK) for rows in (held, _rows_per_leaf(asked, tree)))
+
+    @F.pandas_udf("blocks int, query_blocks int")
+    def splits(leaf: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"blocks": blocks[leaf], "query_blocks": query_blocks[leaf]}, dtype="int32")
+
+    def split(rows: DataFrame, by: str, other: str, id_column: str) -> DataFrame:
+        """Each row in one block of its own side and in all blocks of the other."""
+        rows = rows.withColumn("n", splits("leaf")).filter("n.blocks > 0 and n.query_blocks > 0")
+        own = F.pmod(F.xxhash64(id_column), F.col(f"n.{by}")).cast("int").alias(by)
+        return rows.select("leaf", id_column, "vector", own, F.explode(F.sequence(F.lit(0), F.col(f"n.{other}") - 1)).alias(other))
 
     def compare(wanted: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if wanted.empty or there.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return nearest(wanted["query_id"].to_numpy(), np.stack(wanted["vector"]), there["vec_id"].to_numpy(), np.stack(there["vector"]), k)
 
-    met = asked.groupBy("leaf", "block").cogroup(stored.groupBy("leaf", "block"))
+    place = ["leaf", "blocks", "query_blocks"]
+    stored = split(filed, "blocks", "query_blocks", "vec_id")
+    met = split(asked, "query_blocks", "blocks", "query_id").groupBy(place).cogroup(stored.groupBy(place))
     found = met.applyInPandas(compare, "query_id long, vec_id long, score double")
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
+def _rows_per_leaf(rows: DataFrame, tree: KMeansTree) -> np.ndarray:
+    counts = np.zeros(int(tree.first[-1]), int)
+    for row in rows.groupBy("leaf").count().collect():
+        counts[row["leaf"]] = row["count"]
+    return counts
+
+
 def _calibrate(filed: DataFrame, queries: DataFrame, tree: KMeansTree, k: int, recall: float) -> int:
     """The number of leaves to visit so that up to ``CALIBRATING_QUERIES`` queries find ``recall`` of their true neighbours."""
     trial = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CALIBRATING_QUERIES).collect()
@@ -172,14 +217,32 @@ def _calibrate(filed: DataFrame, queries: DataFrame, tree: KMeansTree, k: int, r
         return 1
     ids, points = np.array([r["vec_id"] for r in trial]), np.array([r["vector"] for r in trial])
 
+    def nearest_found(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(parts).sort_values(["score", "vec_id"]).groupby("query_id").head(k)
+
     def compare_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = []
         for batch in batches:
             found = nearest(ids, points, batch["vec_id"].to_numpy(), np.stack(batch["vector"]), k)
-            yield found.merge(batch[["vec_id", "leaf"]], on="vec_id")
+            best.append(found.merge(batch[["vec_id", "leaf"]], on="vec_id"))
+            if len(best) > 20:
+                best = [nearest_found(best)]
+        if best:
+            yield nearest_found(best)
 
     true = _best(filed.mapInPandas(compare_all, "query_id long, vec_id long, score double, leaf int"), k).select("query_id", "leaf").collect()
-    turns = {i: {leaf: turn for turn, leaf in enumerate(tree.visits(p), 1)} for i, p in zip(ids.tolist(), points)}
-    needed = sorted(turns[r["query_id"]][r["leaf"]] for r in true)
+    wanted: dict[int, list[int]] = {i: [] for i in ids.tolist()}
+    for row in true:
+        wanted[row["query_id"]].append(row["leaf"])
+    needed = []
+    for query, point in zip(ids.tolist(), points):
+        turns, missing = tree.visits(point), set(wanted[query])
+        for turn, leaf in enumerate(turns, 1) if missing else ():
+            needed += [turn] * wanted[query].count(leaf)
+            missing.discard(leaf)
+            if not missing:
+                break
+    needed.sort()
     return needed[min(len(needed), int(np.ceil(recall * len(needed)))) - 1] if needed else 1
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from crawlframe.llm.neighbours import search, usable_vectors
+from crawlframe.llm import neighbours
+from crawlframe.llm.neighbours import fit_tree, search, usable_vectors
 
 
 def test_recall_exact_scores_and_ties(spark):
@@ -32,3 +33,22 @@ def test_unusable_vectors_take_no_part(spark):
     vectors = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     assert [tuple(r) for r in search(vectors, vectors.filter("vec_id = 1")).collect()] == [(1, 1, 6, 2.0)]
     assert search(vectors.limit(0), vectors).count() == 0
+
+
+def test_leaves_stay_small_as_the_table_grows(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(20_000, 4)) + 6 * rng.integers(0, 5, (20_000, 1))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+    for size in (2_000, 20_000):
+        tree = fit_tree(table.filter(f"vec_id < {size}"), size)
+        held = np.bincount(tree.leaf(points[:size]))
+        assert np.sort(held)[-len(held) // 10] < 4 * neighbours.SAMPLED_PER_LEAF
+
+
+def test_split_leaves_give_the_same_neighbours(spark, monkeypatch):
+    points = np.random.default_rng(6).normal(size=(600, 3))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    whole = sorted(search(table, table).collect())
+    monkeypatch.setattr(neighbours, "LEAF_BLOCK", 9)
+    assert sorted(search(table, table).collect()) == whole and len(whole) == 6000

@@ -7,6 +7,9 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -136,9 +139,35 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     _stashed(spark).append(path)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     return spark.read.parquet(path)
 
 
+# The tables written within the innermost ``passing_tables`` of a thread.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession, *keep: str) -> Iterator[None]:
+    """Deletes, at its end, the tables that ``stash`` wrote inside, but for those with a name in ``keep``.
+
+    Nothing that is read later may depend on the deleted ones. Tables of other threads stay.
+    """
+    outer, inner = _passing.get(), []
+    token = _passing.set(inner)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        kept = [path for path in inner if path.rsplit("/", 1)[1].rsplit("-", 1)[0] in keep]
+        if outer is not None:
+            outer.extend(kept)
+        gone = set(inner) - set(kept)
+        _delete(spark, gone)
+        _stashed(spark)[:] = [path for path in _stashed(spark) if path not in gone]
+
+
 def _stashed(spark: SparkSession) -> list[str]:
     """The intermediate tables written in this Spark application."""
     return spark.sparkContext.__dict__.setdefault("_crawlframe_stashed", [])
@@ -149,10 +178,14 @@ def drop_stashed(spark: SparkSession) -> int:
 
     DataFrames that jobs returned may still read them, so call this once their rows are written or collected.
     """
-    jvm, paths = spark.sparkContext._jvm, _stashed(spark)
-    for path in paths:
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    paths = _stashed(spark)
+    _delete(spark, paths)
     dropped = len(paths)
     paths.clear()
     return dropped
+
+
+def _delete(spark: SparkSession, paths: Iterable[str]) -> None:
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import time
 from pathlib import Path
@@ -14,7 +15,7 @@ from crawlframe.functions.columns import is_iso_datetime
 from crawlframe.functions.html import page_features
 from crawlframe.operators.history import one_per_product
 from crawlframe.operators.records import RECORD_FIELDS
-from crawlframe.session import checkpoint_dir
+from crawlframe.session import checkpoint_dir, passing_tables, stash
 from crawlframe.sources import sinks
 from crawlframe.streaming import jobs
 
@@ -70,3 +71,16 @@ def test_restarted_ingest_keeps_its_pages(spark, sf_small, out_dir):
     shutil.move(commits[-1], f"{out_dir}/commit")
     shutil.move(commits[-1].parent / f".{commits[-1].name}.crc", f"{out_dir}/commit.crc")
     assert run() == first
+
+
+def test_passing_tables_go_and_named_ones_stay(spark):
+    before = stash(spark.range(1), "before")
+    with passing_tables(spark, "result"):
+        with passing_tables(spark, "inner"):
+            inner = stash(spark.range(5), "inner")
+            lost = stash(spark.range(2), "lost")
+        assert inner.count() == 5
+        result = stash(inner, "result")
+    folders = {name: os.path.dirname(table.inputFiles()[0]).removeprefix("file://") for name, table in [("before", before), ("inner", inner), ("lost", lost), ("result", result)]}
+    assert {name for name, folder in folders.items() if os.path.exists(folder)} == {"before", "result"}
+    assert result.count() == 5

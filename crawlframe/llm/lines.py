@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from crawlframe.llm.edits import WORDS_PER_EDIT, own_keys, probe_keys, within, word_keys, words_within
 from crawlframe.llm.tables import read_table
-from crawlframe.session import stash
+from crawlframe.session import passing_tables, stash
 
 MOST_EDITS = 1
 # Shorter lines go only if they repeat exactly: an edit may well give them another meaning.
@@ -163,6 +163,11 @@ def _close(one: str, other: str) -> Column:
 
 def near_lines(docs: DataFrame, pairs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """Those of the ``pairs`` (a, b) of line hashes whose lines are near each other, each once with a < b."""
+    with passing_tables(docs.sparkSession, "near-lines"):
+        return _near_lines(docs, pairs, most_edits)
+
+
+def _near_lines(docs: DataFrame, pairs: DataFrame, most_edits: int) -> DataFrame:
     pairs = stash(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = docs.select(F.explode(F.split(_text(), "\n")).alias("text")).select(F.btrim("text", F.lit(BLANKS)).alias("text"))
@@ -190,10 +195,21 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     ``copied_from`` lists the documents where the lines, or lines near them, occur earlier. Null and empty texts have no lines. Rows that are equal
     in id and text count as one document.
     """
+    with passing_tables(docs.sparkSession, "lines", "line-sources"):
+        lines, sources = _line_sources(docs, most_edits)
+    late = lines.select("line", "doc_id", "copy", "place").join(sources, "line").filter(F.struct("doc_id", "copy", "place") != F.col("source"))
+    return late.groupBy("doc_id", "copy").agg(
+        F.sort_array(F.collect_set("place")).alias("removed"), F.sort_array(F.collect_set("source.doc_id")).alias("copied_from")
+    )
+
+
+def _line_sources(docs: DataFrame, most_edits: int) -> tuple[DataFrame, DataFrame]:
+    """All lines, and where each line that repeats, exactly or nearly, occurs first (``source``)."""
+    # The word keys take most disk while they are sorted, so they come before all other tables.
+    keys = _shared_word_keys(docs)
     lines = stash(list_lines(docs.select("doc_id", "text"), most_edits), "lines")
     here = F.struct("doc_id", "copy", "place")
     firsts = stash(lines.groupBy("line").agg(F.min(here).alias("first"), F.count("*").alias("times")), "first-lines")
-    keys = _shared_word_keys(docs)
     pairs = _letter_pairs(lines, most_edits).union(keys.filter("near is not null").select("own.line", "near"))
     settled = stash(_earlier_near(near_lines(docs, pairs, most_edits), firsts), "settled-lines")
     rest = keys.filter("rows > 2").select("key", F.col("own").alias("x"))
@@ -203,11 +219,7 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     earlier = settled.union(late_found).groupBy("line").agg(F.min("near_first").alias("near_first"))
     sources = firsts.join(earlier, "line", "left").filter("times > 1 or near_first is not null")
     # Written down, so that the join below stands alone and Spark can split the rows of a very common line.
-    sources = stash(sources.select("line", F.least("first", "near_first").alias("source")), "line-sources")
-    late = lines.select("line", "doc_id", "copy", "place").join(sources, "line").filter(here != F.col("source"))
-    return late.groupBy("doc_id", "copy").agg(
-        F.sort_array(F.collect_set("place")).alias("removed"), F.sort_array(F.collect_set("source.doc_id")).alias("copied_from")
-    )
+    return lines, stash(sources.select("line", F.least("first", "near_first").alias("source")), "line-sources")
 
 
 def _with_removed(rows: DataFrame, removed: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ class Codec:
 
     def __init__(self, definition: str):
         splitter = WordSplitter(definition)
-        self.encode = TextEncoder(splitter, PrefixBpe(splitter).encode_word).encode
+        encoder = TextEncoder(splitter, PrefixBpe(splitter).encode_word)
+        self.encode, self.forget = encoder.encode, encoder.forget
         self.tokens = {i: t for t, i in [*splitter.vocabulary.items(), *splitter.specials.items()]}
 
     def decode(self, ids: bytes) -> str:
@@ -126,6 +127,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in texts:
             ids = [codec.encode(text) for text in batch]
             yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(x) for x in ids]})
+        codec.forget()
 
     coded = docs.withColumn("decoded", round_trip("text"))
     return coded.withColumns(

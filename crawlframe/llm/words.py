@@ -97,10 +97,14 @@ class TextEncoder:
     def __init__(self, splitter: WordSplitter, encode_word: Callable[[str], list[int]]):
         self.chunks = ChunkIds(splitter, encode_word)
 
+    def forget(self) -> None:
+        """Free what is remembered: workers outlive their tasks, and later stages need the memory."""
+        self.chunks.clear()
+        self.chunks.known_words.clear()
+        self.chunks.letters = 0
+
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers; null encodes like an empty text."""
         if len(self.chunks) > REMEMBERED_CHUNKS or self.chunks.letters > REMEMBERED_LETTERS:
-            self.chunks.clear()
-            self.chunks.known_words.clear()
-            self.chunks.letters = 0
+            self.forget()
         return b"".join(map(self.chunks.__getitem__, (text or "").replace("\n", " ").split(" ")))

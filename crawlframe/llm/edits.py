@@ -13,9 +13,8 @@ A_WORD = re.compile("[\u0e00-\u0eff\u2e80-\U0010ffff]|[^\0- \u0e00-\u0eff\u2e80-
 # One word in so many may differ between near lines.
 WORDS_PER_EDIT = 10
 # Words in an index key.
-GRAM = 4
-# Fewest and most words of the longer of two near lines, and the words in a row that they share at least.
-SHARED_RUNS = ((10, 19, 5), (20, 39, 6), (40, 2**31, 8))
+GRAM = 2
+KEY_BITS = 40
 BASE = 0x9E3779B97F4A7C15
 
 def _key(length: int, segment: int, piece: str) -> int:
@@ -83,12 +82,9 @@ def within(a: str, b: str, most: int) -> bool:
     return bool(reached[most] >> len(a) - len(b) + most & 1)
 
 
-def word_keys(text: str) -> tuple[np.ndarray, ...]:
-    """Index keys of all lines of ``text``: line number, key, words in the line, first and last place of the key in it,
-    and the line's word parities: 32 bits of which an edited word changes two at most.
-
-    Lines with at most one edited word in ``WORDS_PER_EDIT`` share a run of words. Of the keys in each window as long as that
-    run the smallest is taken, so both lines have it, wherever the run stands.
+def _word_runs(text: str) -> tuple[np.ndarray, ...]:
+    """All runs of ``GRAM`` words within the lines of ``text``: line number, hash and place of each; then the words and the
+    word parities of each line: 64 bits of which an edited word changes two at most.
     """
     codes = np.frombuffer((text + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
     blank, alone = codes <= 32, (codes >= 0x2E80) | (codes >= 0xE00) & (codes < 0xF00)
@@ -96,7 +92,7 @@ def word_keys(text: str) -> tuple[np.ndarray, ...]:
     opens[1:] &= blank[:-1] | alone[1:] | alone[:-1]
     starts = np.flatnonzero(opens)
     if len(starts) < GRAM:
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     # A word's letters weigh powers of an odd number, which has an inverse modulo 2**64; that takes out where the word starts.
     powers, inverses = (np.cumprod(np.full(len(codes), x, np.uint64)) for x in (BASE, pow(BASE, -1, 2**64)))
     hashes = np.add.reduceat(np.where(blank, np.uint64(0), codes * powers), starts) * inverses[starts]
@@ -105,30 +101,50 @@ def word_keys(text: str) -> tuple[np.ndarray, ...]:
     sizes = np.bincount(line)
     begins = np.cumsum(sizes) - sizes
     parities = np.zeros(len(sizes), np.int64)
-    np.bitwise_xor.at(parities, line, np.int64(1) << (hashes * np.uint64(BASE) >> np.uint64(59)).astype(np.int64))
-    grams = np.zeros(len(hashes) - GRAM + 1, np.uint64)
+    np.bitwise_xor.at(parities, line, np.int64(1) << (hashes * np.uint64(BASE) >> np.uint64(58)).astype(np.int64))
+    runs = np.zeros(len(hashes) - GRAM + 1, np.uint64)
     for i in range(GRAM):
-        grams = grams * np.uint64(0xBF58476D1CE4E5B9) + hashes[i : len(grams) + i]
-    grams = (grams ^ grams >> np.uint64(31)) * np.uint64(BASE) >> np.uint64(33)
-    words = sizes[line]
-    taken = np.zeros(len(grams), bool)
-    for fewest, most, run in SHARED_RUNS:
-        window = run - GRAM + 1
-        n = len(grams) - window + 1
-        if n < 1:
-            continue
-        least = np.min([grams[i : n + i] for i in range(window)], axis=0)
-        whole = (line[:n] == line[run - 1 :]) & (words[:n] >= fewest - fewest // WORDS_PER_EDIT) & (words[:n] <= most)
-        for i in range(window):
-            taken[i : n + i] |= whole & (grams[i : n + i] == least)
-    at = np.flatnonzero(taken)
-    both = line[at] << 31 | grams[at].astype(np.int64)
-    order = np.argsort(both, kind="stable")
-    at, both = at[order], both[order]
+        runs = runs * np.uint64(0xBF58476D1CE4E5B9) + hashes[i : len(runs) + i]
+    runs = (runs ^ runs >> np.uint64(31)) * np.uint64(BASE) >> np.uint64(64 - KEY_BITS)
+    whole = np.flatnonzero(line[: len(runs)] == line[GRAM - 1 :])
+    return line[whole], runs[whole].astype(np.int64), whole - begins[line[whole]], sizes, parities
+
+
+def count_runs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of words that index keys are taken from, and in how many lines of ``text`` each occurs."""
+    line, runs, *_ = _word_runs(text)
+    return np.unique(np.unique(line << KEY_BITS | runs) & 2**KEY_BITS - 1, return_counts=True)
+
+
+def word_keys(text: str, common: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, ...]:
+    """Index keys of all lines of ``text``: line number, key, words in the line, first and last place of the key in it,
+    and the line's word parities.
+
+    Each edited word breaks ``GRAM`` runs of words at most. So if all runs are put in one order, the first that two near lines share
+    stands behind no more than ``GRAM`` runs for each edit in either line, and these first runs are the keys. Any order will do.
+    Rare runs come first, so that few other lines have them: ``common`` holds common runs, ascending, and a rank below 32 for each.
+    """
+    line, runs, place, words, parities = _word_runs(text)
+    # The longer of two near lines may have more words, and so allow more edits, than this one.
+    edits = words // (WORDS_PER_EDIT - 1)
+    able = np.flatnonzero(edits[line])
+    if not len(able):
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
+    line, runs, place = line[able], runs[able], place[able]
+    rank = np.zeros(len(runs), np.int64)
+    if common is not None and len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], runs), len(common[0]) - 1)
+        rank = np.where(common[0][at] == runs, common[1][at], 0)
+    both = (line << 5 | rank) << KEY_BITS | runs
+    order = np.argsort(both)
+    both, place = both[order], place[order]
     new = np.flatnonzero(np.diff(both, prepend=-1))
-    ends = np.append(new[1:], len(at))[: len(new)] - 1
-    first, last = at[new], at[ends]
-    return line[first], both[new] & 2**31 - 1, words[first], first - begins[line[first]], last - begins[line[first]], parities[line[first]]
+    line = both[new] >> KEY_BITS + 5
+    before = np.arange(len(new)) - np.searchsorted(line, line)
+    kept = before <= GRAM * edits[line]
+    first, last = (x.reduceat(place, new)[kept] for x in (np.minimum, np.maximum))
+    line = line[kept]
+    return line, both[new][kept] & 2**KEY_BITS - 1, words[line], first, last, parities[line]
 
 
 def words_within(a: str, b: str) -> bool:
@@ -138,7 +154,9 @@ def words_within(a: str, b: str) -> bool:
     """
     one, other = A_WORD.findall(a), A_WORD.findall(b)
     most = max(len(one), len(other)) // WORDS_PER_EDIT
-    if abs(len(one) - len(other)) > most:
+    # An edit takes at most one word out of either line for good.
+    words, other_words = set(one), set(other)
+    if abs(len(one) - len(other)) > most or len(words - other_words) > most or len(other_words - words) > most:
         return False
     places: dict[str, int] = {}
     for i, word in enumerate(one):

@@ -8,7 +8,7 @@ whole. So each distinct line is filed under its segments and looked up by those
 this way are compared by their letters' parities in the join itself, then by edit distance on the texts. Long lines need
 no such keys, as the words allowed to differ cover these edits.
 
-Words: near lines share a run of words, and so an index key taken from it. First each line is compared with the earliest line under
+Words: each line is filed under a few of its runs of words, the rarest, of which near lines share one. First each line is compared with the earliest line under
 each of its keys, which settles large groups of near copies. Only lines that stay unsettled are compared with all others.
 
 Lines are compared without regard to case and to blanks at their ends. The first occurrence of a line stays, in order of document id and place; later ones go, and so do
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlframe.llm.edits import WORDS_PER_EDIT, own_keys, probe_keys, within, word_keys, words_within
+from crawlframe.llm.edits import WORDS_PER_EDIT, count_runs, own_keys, probe_keys, within, word_keys, words_within
 from crawlframe.llm.tables import read_table
 from crawlframe.session import passing_tables, stash
 
@@ -40,9 +40,13 @@ LINE_HASH_SEED = 42
 # Letters of text that are indexed by words at a time.
 CHUNK = 300_000
 
-# What is known of a line under one of its word keys.
-KEYED = ["line", "words", "first", "last", "parities"]
-WORD_KEYS = "doc_id long, line long, key int, words int, first int, last int, parities int"
+# What is known of a line under one of its word keys. ``places`` packs its words and the key's first and last place.
+KEYED = ["line", "places", "parities"]
+WORD_KEYS = "doc_id long, line long, key long, places long, parities long"
+PLACE_BITS = 21
+# Documents in which common runs of words are counted. They decide only which keys a line gets, not which lines are found.
+COUNTED_DOCS = 10_000
+MOST_COMMON = 100_000
 LINES = "doc_id long, copy long, place int, line long, letters long, own array<long>, probes array<long>"
 
 
@@ -96,39 +100,56 @@ def list_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), _copy().alias("copy"), _text().alias("text")).mapInArrow(split, LINES)
 
 
+def _indexed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[int], str]]:
+    """The distinct lines of a task that are long enough for word keys, some at a time: document ids, hashes, joined texts."""
+    seen: set[int] = set()
+    ids: list[int | None] = []
+    hashes: list[int] = []
+    lines: list[str] = []
+    size = 0
+    for batch in batches:
+        for doc_id, text in zip(*[column.to_pylist() for column in batch.columns]):
+            for line in text.split("\n"):
+                line = line.strip(BLANKS)
+                if len(line) >= FEWEST_LETTERS and (number := line_hash(line)) not in seen:
+                    seen.add(number)
+                    ids.append(doc_id)
+                    hashes.append(number)
+                    lines.append(line)
+                    size += len(line)
+                    if size >= CHUNK:
+                        yield ids, hashes, "\n".join(lines)
+                        ids, hashes, lines, size = [], [], [], 0
+    if lines:
+        yield ids, hashes, "\n".join(lines)
+
+
+def common_runs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of words that several lines have, ascending, and a rank that grows with their number, from about ``COUNTED_DOCS`` documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, text in _indexed_lines(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in count_runs(text)], ["run", "lines"])
+
+    some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count() // COUNTED_DOCS, 1))) == 0)
+    counted = some.select(F.col("doc_id").cast("long"), _text().alias("text")).mapInArrow(count, "run long, lines long")
+    common = counted.groupBy("run").agg(F.sum("lines").alias("lines")).filter("lines > 2").orderBy(F.desc("lines"), "run").limit(MOST_COMMON).toPandas().sort_values("run")
+    return common["run"].to_numpy(np.int64), np.minimum(np.log2(common["lines"].to_numpy(float)), 31).astype(np.int64)
+
+
 def list_word_keys(docs: DataFrame) -> DataFrame:
     """The word keys of each line of ``FEWEST_LETTERS`` or more; each task lists a line once."""
+    common = common_runs(docs)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        ids: list[int | None] = []
-        hashes: list[int] = []
-        lines: list[str] = []
-
-        def flush() -> pa.RecordBatch:
-            line, *found = word_keys("\n".join(lines))
+        for ids, hashes, text in _indexed_lines(batches):
+            line, key, words, first, last, parities = word_keys(text, common)
+            # Where the numbers do not fit, the places rule no line out.
+            top = 2**PLACE_BITS - 1
+            first, last, words = np.where(words > top, 0, first), np.where(words > top, top, last), np.minimum(words, top)
             columns = [pa.array(x, pa.int64()).take(pa.array(line)) for x in (ids, hashes)]
-            columns += [pa.array(x.astype(np.int32)) for x in found]
-            for x in (ids, hashes, lines):
-                x.clear()
-            return pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "words", "first", "last", "parities"])
-
-        size = 0
-        for batch in batches:
-            for doc_id, text in zip(*[column.to_pylist() for column in batch.columns]):
-                for line in text.split("\n"):
-                    line = line.strip(BLANKS)
-                    if len(line) >= FEWEST_LETTERS and (number := line_hash(line)) not in seen:
-                        seen.add(number)
-                        ids.append(doc_id)
-                        hashes.append(number)
-                        lines.append(line)
-                        size += len(line)
-                        if size >= CHUNK:
-                            yield flush()
-                            size = 0
-        if lines:
-            yield flush()
+            columns += [pa.array(key), pa.array((words << PLACE_BITS | first) << PLACE_BITS | last), pa.array(parities)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "places", "parities"])
 
     return docs.select(F.col("doc_id").cast("long"), _text().alias("text")).mapInArrow(index, WORD_KEYS)
 
@@ -156,9 +177,15 @@ def _shared_word_keys(docs: DataFrame) -> DataFrame:
 
 def _close(one: str, other: str) -> Column:
     """Whether few enough word edits can bring the lines to one length, the key to one place and the parities together."""
-    a, b = ({k: F.col(f"{side}.{k}") for k in KEYED} for side in (one, other))
-    most = F.floor(F.greatest(a["words"], b["words"]) / WORDS_PER_EDIT)
-    return (F.abs(a["words"] - b["words"]) <= most) & (a["first"] - b["last"] <= most) & (b["first"] - a["last"] <= most) & (F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= 2 * most)
+
+    def numbers(side: str) -> list[Column]:
+        places = F.col(f"{side}.places")
+        return [F.shiftright(places, PLACE_BITS * i).bitwiseAND(F.lit(2**PLACE_BITS - 1)) for i in (2, 1, 0)]
+
+    (words, first, last), (other_words, other_first, other_last) = numbers(one), numbers(other)
+    most = F.floor(F.greatest(words, other_words) / WORDS_PER_EDIT)
+    apart = F.bit_count(F.col(f"{one}.parities").bitwiseXOR(F.col(f"{other}.parities")))
+    return (F.abs(words - other_words) <= most) & (first - other_last <= most) & (other_first - last <= most) & (apart <= 2 * most)
 
 
 def near_lines(docs: DataFrame, pairs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:

@@ -100,6 +100,15 @@ def test_word_edit_check_and_index_keys_against_the_full_table():
         assert not near or {*key[line == 0]} & {*key[line == 1]}
 
 
+def test_few_word_keys_and_rare_runs_first():
+    words = [f"word{i}" for i in range(90)]
+    _, keys, *_ = word_keys(" ".join(words))
+    assert len(keys) == 21  # ten edits in a partner of 100 words break two runs each
+    # Runs known as common give way to others.
+    ranked = word_keys(" ".join(words), (np.sort(keys), np.full(len(keys), 5)))[1]
+    assert len(ranked) == 21 and not {*ranked} & {*keys}
+
+
 def test_edits_allowed_grow_with_the_line(spark):
     words = [f"word{i * i}" for i in range(40)]
 

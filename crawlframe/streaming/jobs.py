@@ -25,7 +25,7 @@ from crawlframe.functions.udfs import parse_page
 from crawlframe.operators import fetchlog, history, records
 from crawlframe.plans.extraction import page_records
 from crawlframe.profiles import PROFILES
-from crawlframe.session import output_dir, prepare, store_additions_dir
+from crawlframe.session import output_dir, passing_tables, prepare, stash, store_additions_dir
 from crawlframe.sources import sinks
 from crawlframe.sources.tables import tables
 from crawlframe.streaming.gaps import gap_changes
@@ -33,11 +33,13 @@ from crawlframe.streaming.trouble import MARKS, is_troubled, stretch_marks, stre
 
 LATE_ROWS = "1 hour"
 WINDOW = "10 minutes"
+# Each micro-batch has a fixed cost, so its size is bounded in bytes: many small files are read together, by all cores.
+BATCH_BYTES = 256 * 2**20
 # What the attempts of one micro-batch say of a URL.
 OUTCOME_PARTS = "url string, d struct<attempt int, status int, label string>, last struct<attempt int, status int>, highest int"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A crawl table read as a file stream with its stored schema.
 
     The file stream source lists a folder, and a table may be one parquet file
@@ -47,7 +49,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     schema = t.read(name).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{t.folder}/{{{name}.parquet}}")
     )
 
@@ -196,10 +198,15 @@ def stream_ingest_fetch_log(spark: SparkSession, data_dir: str, out_dir: str | N
         # The log is listed anew, as it may have grown since the stream began.
         log = tables(spark, data_dir).responses
         fresh = fetchlog.responses_to_pages(log, won).select("url", "html", "fetched_at")
-        fresh.checkpoint(eager=True).write.mode("overwrite").parquet(f"{additions}/{name}")
+        with passing_tables(spark):
+            stash(fresh, "fresh-pages").write.mode("overwrite").parquet(f"{additions}/{name}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select("url", "d", "seen_until")
+        with passing_tables(spark):
+            # Written down, as each use of the batch would run its part of the stream again.
+            add_outcomes(stash(batch.select("url", "d", "seen_until"), "outcomes"), batch_id)
+
+    def add_outcomes(updated: DataFrame, batch_id: int) -> None:
         previous = pending_of(batch_id - 1)
         if previous is not None:
             kept = previous.join(updated.select("url"), "url", "left_anti")
@@ -210,7 +217,8 @@ def stream_ingest_fetch_log(spark: SparkSession, data_dir: str, out_dir: str | N
             seen = None
         batch_seen = updated.agg(F.max("seen_until")).first()[0]
         horizon = max([s for s in (seen, batch_seen) if s is not None], default=None)
-        candidates = candidates.withColumn("seen_until", F.lit(horizon).cast("timestamp")).checkpoint(eager=True)
+        candidates = candidates.withColumn("seen_until", F.lit(horizon).cast("timestamp"))
+        candidates = stash(candidates, "candidates")
         final = F.unix_micros("d.requested_at") <= F.unix_micros("seen_until") - lateness_us
         store_rows(candidates.where(final), f"batch_id={batch_id}")
         candidates.where(~final).write.mode("overwrite").parquet(f"{pending_root}/batch_id={batch_id}")
@@ -358,7 +366,11 @@ def stream_extract_records(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("url", "p.fetched_at", "p.f")
+        with passing_tables(spark):
+            # Written down, as each use of the batch would parse its pages again.
+            write_records(stash(batch.select("url", "p.fetched_at", "p.f"), "earliest-pages"), batch_id)
+
+    def write_records(rows: DataFrame, batch_id: int) -> None:
         checked = records.check_records(page_records(rows), PROFILES["a"]).select(
             "url",
             F.when(F.size("violations") == 0, "valid").otherwise("invalid").alias("outcome"),
@@ -366,13 +378,13 @@ def stream_extract_records(spark: SparkSession, data_dir: str, out_dir: str | No
             "title",
             "price_text",
         ).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        checked = checked.checkpoint(eager=True)
+        checked = stash(checked, "checked-records")
         for outcome in ("valid", "invalid"):
             checked.where(F.col("outcome") == outcome).write.mode("overwrite").parquet(
                 f"{out_dir}/{outcome}/batch_id={batch_id}"
             )
         # Pages that lost their container to an earlier copy leave both sinks.
-        batch.select("url").join(checked.select("url"), "url", "left_anti").withColumn(
+        rows.select("url").join(checked.select("url"), "url", "left_anti").withColumn(
             "_batch", F.lit(batch_id).cast("bigint")
         ).write.mode("overwrite").parquet(f"{out_dir}/dropped/batch_id={batch_id}")
 

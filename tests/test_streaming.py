@@ -83,3 +83,17 @@ def test_restarts_and_new_files_give_the_result_of_one_run(spark, sf_small, tmp_
             streamed = job(spark, str(tmp_path), str(tmp_path / "out"))
     streamed = job(spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_rows(streamed, job(spark, sf_small).toPandas())
+
+
+def test_small_files_are_read_together(spark, tmp_path):
+    spark.range(40).repartition(20).write.parquet(str(tmp_path / "numbers.parquet"))
+
+    def batches(**size: int) -> list[int]:
+        sizes = []
+        stream = jobs.read_stream(spark, str(tmp_path), "numbers", **size)
+        stream.writeStream.trigger(availableNow=True).foreachBatch(lambda rows, _: sizes.append(rows.count())).start().awaitTermination()
+        return sizes
+
+    assert batches() == [40]
+    small = batches(batch_bytes=1000)
+    assert len(small) > 1 and sum(small) == 40

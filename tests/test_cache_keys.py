@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from crawlframe.functions.columns import canonical_url, page_cache_key
+from crawlframe.sources.cache_files import read_cache_folder
 
 
 def digest(url: str) -> str:
@@ -46,3 +47,13 @@ def test_canonical_url_rules(spark):
     df = spark.createDataFrame(cases, "u string, want string")
     for r in df.select("want", canonical_url("u").alias("got"), canonical_url(canonical_url("u")).alias("twice")).collect():
         assert r.got == r.want and r.twice == r.got, r
+
+
+def test_a_cache_folder_is_listed_with_its_empty_files(spark, tmp_path):
+    # Made up for the test: names with signs that URLs escape, and bytes that are no text.
+    files = {"shop.example/a b+c%20é.html": b"page", "shop.example/books/none.html": b"", "top.json": b"\xff"}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    read = read_cache_folder(spark, str(tmp_path))
+    assert {r.path: (r.content, r.bytes) for r in read.collect()} == {n: (c.decode(errors="replace"), len(c)) for n, c in files.items()}

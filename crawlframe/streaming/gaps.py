@@ -13,6 +13,7 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 GAPS = "url string, attempt int, us long, gap_us long"
@@ -63,18 +64,17 @@ def host_gaps(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: Grou
         state.setTimeoutTimestamp(max(requests[-1][0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
 
 
-def url_gaps(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """New and corrected gaps between one URL's attempts, in order of attempt. A retry may come at any time, so they stay."""
-    known = {attempt: (at, url, attempt) for at, url, attempt in _requests(state)}
-    new = {}
-    for rows in batches:
-        for us, url, attempt in sorted(zip(rows["us"], rows["url"], rows["attempt"])):
-            if attempt not in known:
-                new.setdefault(attempt, (us, url, attempt))
-    if new:
-        requests = [request for _, request in sorted((known | new).items())]
-        yield _gaps(requests, set(new.values()))
-        _keep(state, requests)
+def url_gaps(attempts: DataFrame) -> DataFrame:
+    """The gaps between the attempts of each URL with new ones, in order of attempt. A retry may come at any time, so they stay.
+
+    A URL has few attempts but there are very many URLs, so no Python runs for each of them.
+    """
+    seen = attempts.groupBy("url").agg(F.sort_array(F.collect_set(F.struct("attempt", "us"))).alias("seen"))
+    # Of rows that repeat an attempt the earliest counts.
+    new = F.filter("seen", lambda x, i: (i == 0) | (x["attempt"] != F.get("seen", i - 1)["attempt"]))
+    requests = seen.select("url", new.alias("requests"))
+    pairs = F.transform("requests", lambda x, i: F.struct(x.alias("now"), F.get("requests", i - 1).alias("before")))
+    return requests.select("url", F.inline(pairs)).select("url", "now.attempt", "now.us", (F.col("now.us") - F.col("before.us")).alias("gap_us"))
 
 
 def gap_changes(attempts: DataFrame, key: str) -> DataFrame:
@@ -82,6 +82,6 @@ def gap_changes(attempts: DataFrame, key: str) -> DataFrame:
 
     ``attempts`` is a stream with ``us``, the request time in microseconds, and a watermark on ``requested_at``.
     """
-    by_host = key == "host"
-    timeout = GroupStateTimeout.EventTimeTimeout if by_host else GroupStateTimeout.NoTimeout
-    return attempts.groupBy(key).applyInPandasWithState(host_gaps if by_host else url_gaps, GAPS, STATE, "update", timeout)
+    if key == "url":
+        return url_gaps(attempts)
+    return attempts.groupBy(key).applyInPandasWithState(host_gaps, GAPS, STATE, "update", GroupStateTimeout.EventTimeTimeout)

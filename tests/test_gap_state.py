@@ -6,7 +6,7 @@ import random
 
 import pandas as pd
 
-from crawlframe.streaming.gaps import host_gaps
+from crawlframe.streaming.gaps import gap_changes, host_gaps
 
 
 class State:
@@ -45,3 +45,10 @@ def test_late_requests_correct_the_next_gap_and_old_ones_leave():
         assert gaps == {r[1:]: r[0] - before[0] if before else None for before, r in zip([None, *requests], requests)}
         state.watermark = 10**9
         assert list(host_gaps(("h",), iter([]), state)) == [] and len(state.get[0]) == 1
+
+
+def test_gaps_between_attempts_take_no_python_for_each_url(spark):
+    rows = [("a", 2, 5_000), ("a", 1, 1_000), ("a", 2, 5_000), ("a", 4, 4_000), ("b", 1, 7_000)]
+    gaps = gap_changes(spark.createDataFrame(rows, "url string, attempt int, us long"), "url")
+    assert sorted(tuple(row) for row in gaps.collect()) == [("a", 1, 1_000, None), ("a", 2, 5_000, 4_000), ("a", 4, 4_000, -1_000), ("b", 1, 7_000, None)]
+    assert "Pandas" not in gaps._jdf.queryExecution().toString()

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from crawlframe.functions.columns import host_of
 from crawlframe.functions.udfs import parse_page
 from crawlframe.operators import fetchlog, history, records
+from crawlframe.operators.pages import spread_for_parsing
 from crawlframe.plans.extraction import page_records
 from crawlframe.profiles import PROFILES
 from crawlframe.session import output_dir, passing_tables, prepare, stash, store_additions_dir
@@ -262,7 +263,7 @@ def stream_price_watch(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or output_dir(spark, "stream_price_watch")
     t = tables(spark, data_dir)
     html = F.coalesce(F.make_valid_utf8(F.col("body").cast("string")), F.lit(""))
-    parsed = read_stream(spark, data_dir, "responses").withColumn("f", parse_page("url", html)).drop("body")
+    parsed = spread_for_parsing(read_stream(spark, data_dir, "responses")).withColumn("f", parse_page("url", html)).drop("body")
     state = _outcome_state(parsed, t.sites, priced=True)
     write = _batch_writer(f"{out_dir}/reports")
 
@@ -357,7 +358,7 @@ def stream_extract_records(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     prepare(spark)
     out_dir = out_dir or output_dir(spark, "stream_extract_records")
-    pages = read_stream(spark, data_dir, "page_store").where(F.length("html") > 0)
+    pages = spread_for_parsing(read_stream(spark, data_dir, "page_store").where(F.length("html") > 0))
     parsed = pages.select(
         "url", "fetched_at", F.xxhash64("html").alias("_h"), parse_page("url", "html").alias("f")
     ).withColumn("f", records.record_parse(F.col("f")))  # the state keeps no link lists

@@ -15,6 +15,8 @@ WORDS_PER_EDIT = 10
 # Words in an index key.
 GRAM = 2
 KEY_BITS = 40
+# 64-bit numbers that hold the word parities of a line when pairs are compared.
+MARKS = 8
 BASE = 0x9E3779B97F4A7C15
 
 def _key(length: int, segment: int, piece: str) -> int:
@@ -82,22 +84,39 @@ def within(a: str, b: str, most: int) -> bool:
     return bool(reached[most] >> len(a) - len(b) + most & 1)
 
 
-def _word_runs(text: str) -> tuple[np.ndarray, ...]:
-    """All runs of ``GRAM`` words within the lines of ``text``: line number, hash and place of each; then the words and the
-    word parities of each line: 64 bits of which an edited word changes two at most.
-    """
+def _word_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The line number and a hash of each word of ``text``."""
     codes = np.frombuffer((text + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
     blank, alone = codes <= 32, (codes >= 0x2E80) | (codes >= 0xE00) & (codes < 0xF00)
     opens = ~blank
     opens[1:] &= blank[:-1] | alone[1:] | alone[:-1]
     starts = np.flatnonzero(opens)
-    if len(starts) < GRAM:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     # A word's letters weigh powers of an odd number, which has an inverse modulo 2**64; that takes out where the word starts.
     powers, inverses = (np.cumprod(np.full(len(codes), x, np.uint64)) for x in (BASE, pow(BASE, -1, 2**64)))
     hashes = np.add.reduceat(np.where(blank, np.uint64(0), codes * powers), starts) * inverses[starts]
-    hashes ^= hashes >> np.uint64(29)
-    line = np.cumsum(codes == 10)[starts]
+    return np.cumsum(codes == 10)[starts], hashes ^ hashes >> np.uint64(29)
+
+
+def word_marks(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each line, and whether it has an odd number of the words of each of 64 * ``MARKS`` classes, as rows of
+    ``MARKS`` 64-bit numbers. An edited word changes two bits at most.
+    """
+    line, hashes = _word_hashes("\n".join(lines))
+    classes = (hashes * np.uint64(BASE) >> np.uint64(40)).astype(np.int64) % (64 * MARKS)
+    marks = np.zeros((len(lines), MARKS), np.int64)
+    np.bitwise_xor.at(marks, (line, classes // 64), np.int64(1) << classes % 64)
+    return np.bincount(line, minlength=len(lines)), marks
+
+
+def _word_runs(text: str) -> tuple[np.ndarray, ...]:
+    """All runs of ``GRAM`` words within the lines of ``text``: line number, hash and place of each; then the words and the
+    word parities of each line: 64 bits of which an edited word changes two at most.
+    """
+    line, hashes = _word_hashes(text)
+    if len(hashes) < GRAM:
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     sizes = np.bincount(line)
     begins = np.cumsum(sizes) - sizes
     parities = np.zeros(len(sizes), np.int64)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlframe.llm.edits import WORDS_PER_EDIT, count_runs, own_keys, probe_keys, within, word_keys, words_within
+from crawlframe.llm.edits import MARKS, WORDS_PER_EDIT, count_runs, own_keys, probe_keys, within, word_keys, word_marks, words_within
 from crawlframe.llm.tables import read_table
 from crawlframe.session import passing_tables, stash
 
@@ -194,19 +194,35 @@ def near_lines(docs: DataFrame, pairs: DataFrame, most_edits: int = MOST_EDITS)
         return _near_lines(docs, pairs, most_edits)
 
 
+def _each_once(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+@F.pandas_udf(T.StructType([T.StructField("words", T.IntegerType()), *[T.StructField(f"m{i}", T.LongType()) for i in range(MARKS)]]))
+def _marks(texts: pd.Series) -> pd.DataFrame:
+    words, marks = word_marks(texts.tolist())
+    return pd.DataFrame({"words": words.astype(np.int32), **{f"m{i}": marks[:, i] for i in range(MARKS)}})
+
+
 def _near_lines(docs: DataFrame, pairs: DataFrame, most_edits: int) -> DataFrame:
-    pairs = stash(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    pairs = stash(_each_once(pairs), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = docs.select(F.explode(F.split(_text(), "\n")).alias("text")).select(F.btrim("text", F.lit(BLANKS)).alias("text"))
     texts = texts.filter(F.length("text") >= FEWEST_LETTERS).withColumn("line", F.xxhash64("text"))
-    found = stash(texts.join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
+    found = stash(texts.join(wanted, "line", "left_semi").dropDuplicates(["line"]).withColumn("marks", _marks("text")), "line-texts")
+
+    # Most pairs that are not near differ in their marks, which are much smaller than the texts. An edit of a letter edits three words at most.
+    one, other = (found.select(F.col("line").alias(x), F.col("marks").alias(f"{x}_marks")) for x in "ab")
+    edits = F.greatest(F.floor(F.greatest("a_marks.words", "b_marks.words") / WORDS_PER_EDIT), F.lit(3 * most_edits))
+    apart = sum((F.bit_count(F.col(f"a_marks.m{i}").bitwiseXOR(F.col(f"b_marks.m{i}"))) for i in range(MARKS)), F.lit(0))
+    alike = stash(pairs.join(one, "a").join(other, "b").filter(apart <= 2 * edits).select("a", "b"), "alike-lines")
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([within(x, y, most_edits) or words_within(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    one, other = found.toDF("a", "a_text"), found.toDF("b", "b_text")
-    return stash(pairs.join(one, "a").join(other, "b").filter(near("a_text", "b_text")).select("a", "b"), "near-lines")
+    one, other = (found.select(F.col("line").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+    return stash(alike.join(one, "a").join(other, "b").filter(near("a_text", "b_text")).select("a", "b"), "near-lines")
 
 
 def _earlier_near(links: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -237,12 +253,14 @@ def _line_sources(docs: DataFrame, most_edits: int) -> tuple[DataFrame, DataFram
     lines = stash(list_lines(docs.select("doc_id", "text"), most_edits), "lines")
     here = F.struct("doc_id", "copy", "place")
     firsts = stash(lines.groupBy("line").agg(F.min(here).alias("first"), F.count("*").alias("times")), "first-lines")
-    pairs = _letter_pairs(lines, most_edits).union(keys.filter("near is not null").select("own.line", "near"))
+    pairs = _letter_pairs(lines, most_edits).union(keys.filter("near is not null").select(F.col("own.line").alias("a"), F.col("near").alias("b")))
+    pairs = stash(_each_once(pairs), "first-pairs")
     settled = stash(_earlier_near(near_lines(docs, pairs, most_edits), firsts), "settled-lines")
     rest = keys.filter("rows > 2").select("key", F.col("own").alias("x"))
     unsettled = rest.withColumn("line", F.col("x.line")).join(settled, "line", "left_anti").select("key", "x")
     others = unsettled.join(rest.withColumnRenamed("x", "y"), "key").filter((F.col("x.line") != F.col("y.line")) & _close("x", "y"))
-    late_found = _earlier_near(near_lines(docs, others.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")), most_edits), firsts)
+    others = _each_once(others.select(F.col("x.line").alias("a"), F.col("y.line").alias("b"))).join(pairs, ["a", "b"], "left_anti")
+    late_found = _earlier_near(near_lines(docs, others, most_edits), firsts)
     earlier = settled.union(late_found).groupBy("line").agg(F.min("near_first").alias("near_first"))
     sources = firsts.join(earlier, "line", "left").filter("times > 1 or near_first is not null")
     # Written down, so that the join below stands alone and Spark can split the rows of a very common line.

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from crawlframe.llm.components import connected_components
-from crawlframe.llm.edits import own_keys, probe_keys, within, word_keys, words_within
+from crawlframe.llm.edits import own_keys, probe_keys, within, word_keys, word_marks, words_within
 from crawlframe.llm.lines import remove_repeated_lines
 from crawlframe.llm.simhash import fingerprint, group_near_duplicates, keep_one_of_each, shard_links
 
@@ -96,6 +96,8 @@ def test_word_edit_check_and_index_keys_against_the_full_table():
             b[at : at + rng.randrange(3)] = ["new"] * rng.randrange(2)
         near = distance(a, b) <= max(len(a), len(b)) // 10
         assert words_within(" ".join(a), " ".join(b)) == near
+        _, marks = word_marks([" ".join(a), "", " ".join(b)])
+        assert np.bitwise_count((marks[0] ^ marks[2]).view(np.uint64)).sum() <= 2 * distance(a, b) and not marks[1].any()
         line, key, *_ = word_keys(" ".join(a) + "\n" + " ".join(b))
         assert not near or {*key[line == 0]} & {*key[line == 1]}
 

@@ -25,14 +25,16 @@ def _pack(values: np.ndarray, width: int) -> np.ndarray:
 
 def _select(words: np.ndarray, k: np.ndarray) -> np.ndarray:
     """The place of the k-th one (from 0) in each word, by halving."""
-    words, k, at = words.copy(), k.copy(), np.zeros(len(words), np.int64)
+    # All numbers but the words are below 64, and single bytes are quicker to handle.
+    words, k, at = words.copy(), k.astype(np.uint8), np.zeros(len(words), np.uint8)
     for half in (32, 16, 8, 4, 2, 1):
-        low = np.bitwise_count(words & np.uint64(2**half - 1)).astype(np.int64)
+        low = np.bitwise_count(words & np.uint64(2**half - 1))
         up = k >= low
         k -= low * up
-        at += half * up
-        words >>= (half * up).astype(np.uint64)
-    return at
+        step = np.uint8(half) * up
+        at += step
+        words >>= step
+    return at.astype(np.int64)
 
 
 class EliasFano:
@@ -75,11 +77,22 @@ class EliasFano:
         zero = word * WORD + _select(~self.high[word], np.minimum(k - self.zeros[word], WORD - 1))
         return np.where(high > 0, np.minimum(zero - k, self.n), 0)
 
+    def _alike(self, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of values that have the high part ``high``: the ones in a row from its first value's place on."""
+        first = self._below(high)
+        place = first + high
+        zeros = ~self.high[np.minimum(place // WORD, len(self.high) - 1)] >> (place % WORD).astype(np.uint64)
+        last = first + np.bitwise_count((zeros & -zeros) - np.uint64(1))
+        on = np.flatnonzero(zeros == 0)  # the row goes on in the next word
+        last[on] = self._below(high[on] + 1)
+        return first, np.minimum(last, self.n)
+
     def find(self, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """For each value, its position within ``start`` to ``end``, where the next value not below it is sought; -1 if that is another one."""
         high = np.minimum(values >> self.width, (len(self.high) - 1) * WORD)
         low = values & (2**self.width - 1)
-        first, last = np.maximum(start, self._below(high)), np.minimum(end, self._below(high + 1))
+        first, last = self._alike(high)
+        first, last = np.maximum(start, first), np.minimum(end, last)
         stop, left = last.copy(), np.flatnonzero(first < last)
         while len(left):
             middle = (first[left] + last[left]) // 2

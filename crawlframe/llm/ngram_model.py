@@ -117,7 +117,8 @@ class NgramModel:
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Id and count of each word; -1 and 0 for unknown ones. Letters are compared, not only hashes."""
-        hashes = np.array([xxhash.xxh64_intdigest(w.encode(), 42) for w in words.to_pylist()], np.uint64).view(np.int64)
+        # Arrow makes an array of strings several times faster than a list.
+        hashes = np.array([xxhash.xxh64_intdigest(w.encode(), 42) for w in words.to_numpy(zero_copy_only=False)], np.uint64).view(np.int64)
         ids, counts = np.full(len(words), -1), np.zeros(len(words), np.int64)
         order = np.argsort(hashes)
         cuts = [*np.searchsorted(hashes[order], [first for _, first, _ in self.word_files]), len(words)]
@@ -158,9 +159,10 @@ class NgramModel:
                 continue
             level = _load(self.folder, f"pairs-{file:06d}")
             at, ids = EliasFano(level, "at"), EliasFano(level, "ids")
-            context, back = np.unique(before[start:end], return_inverse=True)
+            new = np.r_[True, before[start + 1 : end] != before[start : end - 1]]
+            context, back = before[start:end][new], np.cumsum(new) - 1
             here = np.minimum(context - low, at.n - 1)
-            first, last = at.get(here), at.get(np.minimum(here + 1, at.n - 1))
+            first, last = np.split(at.get(np.r_[here, np.minimum(here + 1, at.n - 1)]), 2)
             followers[start:end] += (last - first)[back]
             base = np.where(first > 0, ids.get(np.maximum(first - 1, 0)), 0)
             found = ids.find(base[back] + word[start:end], first[back], last[back])
@@ -176,8 +178,8 @@ class NgramModel:
         free = DISCOUNT * self.vocabulary / self.tokens if self.tokens else 1.0
         alone = np.maximum(counts - DISCOUNT, 0) / max(self.tokens, 1) + free / (self.vocabulary + 1)
 
-        rank = np.argsort(np.argsort(ids, kind="stable"), kind="stable")
-        by_rank = np.argsort(rank)
+        by_rank = np.argsort(ids, kind="stable")
+        rank = np.argsort(by_rank)
         before, word = tokens.pairs()
         pairs, back = np.unique(rank[before] * len(ids) + rank[word], return_inverse=True)
         before, word = by_rank[pairs // len(ids)], by_rank[pairs % len(ids)]
@@ -194,6 +196,15 @@ class NgramModel:
         }
 
 
+def add_up_pairs(before: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in ascending order, with their summed counts, from rows in any order."""
+    # One number for each pair: every id has successors, so a file with n rows spans n first words at most.
+    order = np.argsort((before - before.min()) * (word.max() + 1) + word)
+    before, word, count = before[order], word[order], count[order]
+    new = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])])
+    return before[new], word[new], np.add.reduceat(count, new)
+
+
 def _write(rows: DataFrame, write: Callable[[int, pa.Table], dict[str, int]], schema: str) -> list[tuple]:
     """Let each partition that has rows write one file; returns what ``write`` says about each, in order."""
 
@@ -258,9 +269,7 @@ def fit_ngram_model(docs: DataFrame, folder: str) -> NgramModel:
     pairs = stash(texts.mapInArrow(count_pairs, "before long, word long, count long"), "word-pairs")
 
     def write_pairs(file: int, rows: pa.Table) -> dict[str, int]:
-        before, word, count = (rows[c].to_numpy() for c in ("before", "word", "count"))
-        new = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])])
-        before, word, count = before[new], word[new], np.add.reduceat(count, new)
+        before, word, count = add_up_pairs(*(rows[c].to_numpy() for c in ("before", "word", "count")))
         low, most = int(before[0]), int(before[-1])
         starts = np.searchsorted(before, np.arange(low, most + 2))
         # Each range goes on from the last value of the one before, so all ids together ascend.
@@ -273,7 +282,8 @@ def fit_ngram_model(docs: DataFrame, folder: str) -> NgramModel:
         return {"low": low, "low_word": int(word[0])}
 
     files = pairs.count() // PAIRS_PER_FILE + 1
-    model.pair_files = _write(pairs.repartitionByRange(files, "before", "word").sortWithinPartitions("before", "word"), write_pairs, "low long, low_word long")
+    # Each file's rows are sorted where it is written, as numbers in arrays.
+    model.pair_files = _write(pairs.repartitionByRange(files, "before", "word"), write_pairs, "low long, low_word long")
     return model
 
 

@@ -7,10 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from crawlframe.llm import ngram_model
-from crawlframe.llm.ngram_model import DISCOUNT, STEP, fit_ngram_model, score_texts
+from crawlframe.llm.ngram_model import DISCOUNT, STEP, add_up_pairs, fit_ngram_model, score_texts
 
 
 def words(text: str | None) -> list[str]:
@@ -59,3 +60,14 @@ def test_a_model_of_nothing_still_scores(odd_docs, no_docs, out_dir):
     rows = score_texts(odd_docs, model).collect()
     assert len(rows) == odd_docs.count() and {(r.n_known, r.base_score, r.score) for r in rows} == {(0, 0.0, 0.0)}
     assert score_texts(no_docs, fit_ngram_model(odd_docs, f"{out_dir}/odd")).count() == 0
+
+
+@pytest.mark.parametrize("first", [0, 2**42])
+def test_pairs_add_up_in_any_order(first):
+    rng = random.Random(7)
+    rows = [(first + rng.randrange(5), rng.choice([0, 3, 2**42, 2**42 + 1]), rng.randrange(1, 9)) for _ in range(200)]
+    expected = Counter()
+    for before, word, count in rows:
+        expected[before, word] += count
+    found = zip(*[column.tolist() for column in add_up_pairs(*np.array(rows).T)])
+    assert [*found] == [(*pair, count) for pair, count in sorted(expected.items())]
